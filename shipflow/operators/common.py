@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Lookup tables (catalog, ZIP lists, per-date flags) are broadcast only after
 # a bounded count proves them below this many rows; larger ones are joined
@@ -53,37 +54,86 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return out.drop(*["_r_" + k for k in keys])
 
 
-def sequence_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                    name: str, num_partitions: int | None = None) -> DataFrame:
-    """Number the rows of each group 1, 2, 3 ... in ``order``, with no gaps.
+def _sortable(df: DataFrame, name: str) -> Column:
+    """A column whose natural order equals ``name``'s, as a type that has plain literals.
 
-    ``order`` must end in a unique column so the order is total.  Instead of
-    one window per group (which puts a whole group in one task), the rows are
-    range-partitioned on (group, order): a large group spreads over many
-    partitions.  Inside a sorted partition a group's rows are contiguous, so a
-    row's number is its position there plus the rows of the same group in
-    earlier partitions, taken from a small per-(group, partition) count.
+    Dates and timestamps become fixed-width text, which sorts the same way.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_pos"), 33))
+    t = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(t, T.DateType):
+        return F.date_format(c, "yyyy-MM-dd")
+    if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return c
+
+
+def _sort_key(df: DataFrame, cols: Sequence[str]) -> tuple[Column, list]:
+    """Struct ordering rows by ``cols`` ascending, nulls last, plus its field types."""
+    fields, types = [], []
+    for i, c in enumerate(cols):
+        v = _sortable(df, c)
+        fields += [F.col(c).isNull().alias(f"n{i}"), v.alias(f"v{i}")]
+    key = F.struct(*fields)
+    types = df.select(key.alias("k")).schema["k"].dataType
+    return key, types
+
+
+def _literal_key(values, key_type) -> Column:
+    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                      for v, f in zip(values, key_type.fields)])
+
+
+def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Number of ``bounds`` at or below ``key`` (known to lie in [lo, hi]), by binary search."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(key >= bounds[mid - 1], _bucket_of(key, bounds, mid, hi)).otherwise(
+        _bucket_of(key, bounds, lo, mid - 1)
     )
-    counts = ranged.groupBy(*group_cols, "_part").agg(
-        F.min("_pos").alias("_first"), F.count("*").alias("_n")
+
+
+def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                    name: str, buckets: int | None = None, oversample: int = 32) -> DataFrame:
+    """Number the rows of each group 1, 2, 3 ... by ``order_cols`` (ascending, nulls last).
+
+    The last order column must be unique so the order is total.  A window per
+    group would put a whole group, however large, in one task.  Instead the
+    rows are cut into ``buckets`` ranges of the full sort key (group, order),
+    with split keys taken from a small hashed sample: a large group spans many
+    buckets.  Rows are numbered inside each (group, bucket), and each bucket
+    adds the row count of the group's earlier buckets, read from a per-(group,
+    bucket) count table.  Buckets are computed from the row values, so every
+    use of them agrees, whatever the physical partitioning.
+    """
+    spark = df.sparkSession
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*group_cols, *order_cols]
+    key, key_type = _sort_key(df, cols)
+    total = df.count()
+    bounds: list[Column] = []
+    if total > 0 and n > 1:
+        step = max(1, total // (n * oversample))
+        unique = order_cols[-1]
+        sample = df.filter(F.pmod(F.xxhash64(F.col(unique)), F.lit(step)) == 0)
+        keys = [r["k"] for r in sample.select(key.alias("k")).orderBy("k").collect()]
+        picks = sorted({min(len(keys) - 1, (i * len(keys)) // n) for i in range(1, n)}) if keys else []
+        bounds = [_literal_key(tuple(keys[i]), key_type) for i in picks]
+    bucket = _bucket_of(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
+    b = df.withColumn("_bucket", bucket)
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    local = b.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order))
     )
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
+    counts = b.groupBy(*group_cols, "_bucket").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    offsets = offsets.drop("_n")
-    out = join_on_keys(ranged, offsets, [*group_cols, "_part"], "inner", null_safe=group_cols)
-    seq = (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast("int")
-    return out.withColumn(name, seq).drop("_pos", "_part", "_first", "_offset")
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = join_on_keys(local, offsets, [*group_cols, "_bucket"], "inner", null_safe=group_cols)
+    seq = (F.col("_local") + F.col("_offset")).cast("int")
+    return out.withColumn(name, seq).drop("_bucket", "_local", "_offset")
 
 
 def top_k_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,

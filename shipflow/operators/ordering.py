@@ -4,7 +4,7 @@ SKU and order time, nulls last, ties by row_id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
@@ -12,27 +12,21 @@ from shipflow.operators.common import sequence_within, top_k_within
 from shipflow.operators.routing import lane_rank
 
 
-def picking_keys() -> list[Column]:
-    """Sort keys inside a lane: quantity, SKU (code point order), order time, row_id."""
-    return [
-        F.col("quantity").asc_nulls_last(),
-        F.col("sku").asc_nulls_last(),
-        F.col("order_time").asc_nulls_last(),
-        F.col("row_id").asc(),
-    ]
+# Sort keys inside a lane, ascending with nulls last: quantity, SKU (code
+# point order), order time; row_id breaks ties.
+PICKING_KEYS = ("quantity", "sku", "order_time", "row_id")
 
 
 def sort_for_picking(routed: DataFrame) -> DataFrame:
     """``lane_rank``: position of each line inside its (batch date, merchant, lane)."""
-    return sequence_within(routed, ["batch_date", "merchant", "lane"], picking_keys(), "lane_rank")
+    return sequence_within(routed, ["batch_date", "merchant", "lane"], PICKING_KEYS, "lane_rank")
 
 
 def pick_sequence(routed: DataFrame, profile: P.Profile = P.MULTI) -> DataFrame:
     """``pick_seq``: position inside the (batch date, merchant), lane by lane in profile order."""
     ranked = routed.withColumn("_lane_order", lane_rank(profile))
     out = sequence_within(
-        ranked, ["batch_date", "merchant"], [F.col("_lane_order").asc(), *picking_keys()],
-        "pick_seq",
+        ranked, ["batch_date", "merchant"], ["_lane_order", *PICKING_KEYS], "pick_seq",
     )
     return out.drop("_lane_order")
 

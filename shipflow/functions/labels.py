@@ -8,8 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
+from shipflow.functions.memo import cached_column
 
 
+@cached_column
 def item_label(sku: Column, quantity: Column) -> Column:
     """'{sku} x{quantity}' for two or more units, else the SKU; null SKU is null."""
     return (
@@ -29,6 +31,7 @@ def package_dim(dim: Column, quantity: Column) -> Column:
     return F.when(quantity >= 2, F.lit(None)).otherwise(dim)
 
 
+@cached_column
 def destination_country(state: Column, ships_to_canada: bool = True) -> Column:
     """'CA' for a Canadian province code, else 'US' (null state included)."""
     if not ships_to_canada:
@@ -36,6 +39,7 @@ def destination_country(state: Column, ships_to_canada: bool = True) -> Column:
     return F.when(state.isin(*P.CANADIAN_PROVINCES), F.lit("CA")).otherwise(F.lit("US"))
 
 
+@cached_column
 def store_code(store: Column) -> Column:
     """Short store code printed on the rubber stamp; unknown stores unchanged."""
     upper_cases = list(P.STORE_CODES_UPPER.items())
@@ -64,6 +68,7 @@ UPLOAD_SUFFIX = ".xlsx"
 REPLY_SUFFIX = " - Tracking Numbers.xlsx"
 
 
+@cached_column
 def water_rate(label: Column) -> Column:
     """Multi-profile water price of a returned item label; last matching rule wins."""
     expr = None
@@ -84,6 +89,7 @@ def flat_rate(rate: Decimal = P.WATER_FLAT_RATE) -> Column:
     return F.lit(rate).cast("decimal(12,2)")
 
 
+@cached_column
 def unit_handling_fee(cost: Column, merchant: Column, sku: Column, quantity: Column,
                       profile: P.Profile = P.MULTI) -> Column:
     """Cost plus 0.50 x quantity per matching substring rule, for the fee merchant.
@@ -98,6 +104,7 @@ def unit_handling_fee(cost: Column, merchant: Column, sku: Column, quantity: Col
     return (cost + fee).cast("decimal(12,2)")
 
 
+@cached_column
 def flat_handling_fee(cost: Column, merchant: Column, sku: Column,
                       profile: P.Profile = P.SINGLE) -> Column:
     """Cost plus a flat 0.50 per row for the fee merchant's signature models."""

@@ -8,6 +8,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shipflow.functions.memo import cached_column
 from shipflow.profiles import CITY_TOKEN
 
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -18,6 +19,7 @@ def strip_edges(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+@cached_column
 def parse_quantity(text: Column) -> Column:
     """Typed quantity to int, truncating toward zero; junk gives null.
 
@@ -30,40 +32,49 @@ def parse_quantity(text: Column) -> Column:
     return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), whole.try_cast("int"))
 
 
-def _ts(y, mo, d, h, mi, s) -> Column:
-    return F.try_make_timestamp_ntz(
-        y.cast("int"), mo.cast("int"), d.cast("int"),
-        h.cast("int"), mi.cast("int"), s.cast("int"),
+# Typed time layouts as whole-text patterns, in the order they are tried:
+# 'yyyy-MM-dd HH:mm:ss', 'yyyy/M/d H:mm' and 'MM/dd/yyyy HH:mm'.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_SLASH_YMD = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
+_SLASH_MDY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+
+
+def _at(parts: Column, i: int) -> Column:
+    return F.get(parts, i).cast("int")
+
+
+@cached_column
+def time_from_parts(text: Column, parts: Column) -> Column:
+    """Naive timestamp from trimmed typed text and its runs of digits.
+
+    ``parts`` is ``regexp_extract_all(text, '[0-9]+')``; the layout, checked
+    on the whole text, says which run is the year, month and so on.  Built
+    from the parts, so no session time zone is involved, and an impossible
+    date such as 2026-02-30 becomes null instead of failing.
+    """
+    p = parts
+    iso = F.try_make_timestamp_ntz(_at(p, 0), _at(p, 1), _at(p, 2), _at(p, 3), _at(p, 4), _at(p, 5))
+    ymd = F.try_make_timestamp_ntz(_at(p, 0), _at(p, 1), _at(p, 2), _at(p, 3), _at(p, 4), F.lit(0))
+    mdy = F.try_make_timestamp_ntz(_at(p, 2), _at(p, 0), _at(p, 1), _at(p, 3), _at(p, 4), F.lit(0))
+    return (
+        F.when(text.rlike(_ISO), iso)
+        .when(text.rlike(_SLASH_YMD), ymd)
+        .when(text.rlike(_SLASH_MDY), mdy)
     )
 
 
-# Typed time layouts as whole-text patterns, in the order they are tried:
-# 'yyyy-MM-dd HH:mm:ss', 'yyyy/M/d H:mm' and 'MM/dd/yyyy HH:mm'.
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_SLASH_YMD = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})$"
-_SLASH_MDY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+def digit_runs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
 
 
+@cached_column
 def parse_sheet_time(text: Column) -> Column:
     """Typed order or ship-by time to a naive timestamp; other text is null.
 
-    Built from the matched parts, so no session time zone is involved and an
-    impossible date such as 2026-02-30 becomes null instead of failing.
+    As one expression; ``parse_order_times`` trims each value once instead.
     """
     t = strip_edges(text)
-
-    def part(pattern, i):
-        return F.regexp_extract(t, pattern, i)
-
-    iso = _ts(*(part(_ISO, i) for i in range(1, 7)))
-    ymd = _ts(*(part(_SLASH_YMD, i) for i in range(1, 6)), F.lit(0))
-    mdy = _ts(part(_SLASH_MDY, 3), part(_SLASH_MDY, 1), part(_SLASH_MDY, 2),
-              part(_SLASH_MDY, 4), part(_SLASH_MDY, 5), F.lit(0))
-    return (
-        F.when(t.rlike(_ISO), iso)
-        .when(t.rlike(_SLASH_YMD), ymd)
-        .when(t.rlike(_SLASH_MDY), mdy)
-    )
+    return time_from_parts(t, digit_runs(t))
 
 
 def zip5(zip_code: Column) -> Column:
@@ -71,6 +82,7 @@ def zip5(zip_code: Column) -> Column:
     return F.substring(zip_code, 1, 5)
 
 
+@cached_column
 def order_key(order_id: Column) -> Column:
     """Join key of an order ID: trimmed, and a '.0' after pure digits dropped.
 
@@ -81,6 +93,7 @@ def order_key(order_id: Column) -> Column:
     return F.regexp_replace(t, r"^([0-9]+)\.0$", "$1")
 
 
+@cached_column
 def clean_address(address: Column) -> Column:
     """Address with every '.' and '-' deleted; used for checks only."""
     return F.translate(address, ".-", "")
@@ -91,6 +104,7 @@ def has_no_ascii_space(address: Column) -> Column:
     return ~address.contains(" ")
 
 
+@cached_column
 def names_po_box(clean: Column) -> Column:
     """Clean address names a post-office box: 'POBOX' once spaces go."""
     return F.upper(F.replace(clean, F.lit(" "), F.lit(""))).contains("POBOX")
@@ -103,29 +117,29 @@ def _numeral_letters() -> str:
     These are numerals such as '一' and '万', which count as numeric but
     are letters to a regular expression's \\p{N}.
     """
-    out = []
-    for cp in range(0x110000):
-        ch = chr(cp)
-        if ch.isnumeric() and not unicodedata.category(ch).startswith("N"):
-            out.append(ch)
-    return "".join(out)
+    numeric = filter(str.isnumeric, map(chr, range(0x110000)))
+    return "".join(ch for ch in numeric if not unicodedata.category(ch).startswith("N"))
 
 
+@cached_column
 def starts_with_numeral(clean: Column) -> Column:
     """First character has a numeric value (digits of any script, '一' ...)."""
     return clean.rlike("^[\\p{N}" + _numeral_letters() + "]")
 
 
+@cached_column
 def lacks_leading_number(clean: Column) -> Column:
     """Non-empty clean address whose first character is not numeric."""
     return (F.length(clean) > 0) & ~starts_with_numeral(clean)
 
 
+@cached_column
 def lacks_space_after_number(clean: Column) -> Column:
     """Clean address does not begin with decimal digits then a space."""
     return ~clean.rlike(r"^\p{Nd}+ ")
 
 
+@cached_column
 def contains_city_token(clean: Column, token: str | Column = CITY_TOKEN) -> Column:
     """Clean address contains the placeholder word for city."""
     tok = token if isinstance(token, Column) else F.lit(token)

@@ -17,16 +17,21 @@ from pyspark.sql import types as T
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so its cost is bounded
-    whatever the table's size.  Beyond the bound the planner picks a shuffle
-    join (or adaptive execution converts it at run time).
+    whatever the table's size; the answer is remembered per plan, so a lookup
+    used by several steps is counted once.  Beyond the bound the planner picks
+    a shuffle join (or adaptive execution converts it at run time).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def _rename(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
@@ -55,7 +60,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def _sortable(df: DataFrame, name: str) -> Column:
-    """A column whose natural order equals ``name``'s, as a type that has plain literals.
+    """A column whose natural order equals ``name``'s, as a type with plain SQL literals.
 
     Dates and timestamps become fixed-width text, which sorts the same way.
     """
@@ -68,30 +73,39 @@ def _sortable(df: DataFrame, name: str) -> Column:
     return c
 
 
-def _sort_key(df: DataFrame, cols: Sequence[str]) -> tuple[Column, list]:
-    """Struct ordering rows by ``cols`` ascending, nulls last, plus its field types."""
-    fields, types = [], []
+def _sort_key(df: DataFrame, cols: Sequence[str]) -> Column:
+    """Struct ordering rows by ``cols`` ascending with nulls last: (is null, value) pairs."""
+    fields = []
     for i, c in enumerate(cols):
-        v = _sortable(df, c)
-        fields += [F.col(c).isNull().alias(f"n{i}"), v.alias(f"v{i}")]
-    key = F.struct(*fields)
-    types = df.select(key.alias("k")).schema["k"].dataType
-    return key, types
+        fields += [F.col(c).isNull().alias(f"n{i}"), _sortable(df, c).alias(f"v{i}")]
+    return F.struct(*fields)
+
 
+def _sql_literal(v, typ: T.DataType) -> str:
+    """Exact SQL literal of one sort-key value of type ``typ``."""
+    if v is None:
+        return f"CAST(NULL AS {typ.simpleString()})"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, str):
+        return f"CAST(unhex('{v.encode('utf-8').hex()}') AS STRING)"
+    return f"CAST({v!r} AS {typ.simpleString()})"
 
-def _literal_key(values, key_type) -> Column:
-    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                      for v, f in zip(values, key_type.fields)])
 
+def _key_literal(values, key_type: T.StructType) -> str:
+    parts = []
+    for v, f in zip(values, key_type.fields):
+        parts += [f"'{f.name}'", _sql_literal(v, f.dataType)]
+    return f"named_struct({', '.join(parts)})"
 
-def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of ``bounds`` at or below ``key`` (known to lie in [lo, hi]), by binary search."""
+
+def _bucket_sql(col: str, bounds: list[str], lo: int, hi: int) -> str:
+    """Number of ``bounds`` at or below ``col`` (known to lie in [lo, hi]), by binary search."""
     if lo == hi:
-        return F.lit(lo)
+        return str(lo)
     mid = (lo + hi + 1) // 2
-    return F.when(key >= bounds[mid - 1], _bucket_of(key, bounds, mid, hi)).otherwise(
-        _bucket_of(key, bounds, lo, mid - 1)
-    )
+    return (f"CASE WHEN {col} >= {bounds[mid - 1]} THEN {_bucket_sql(col, bounds, mid, hi)} "
+            f"ELSE {_bucket_sql(col, bounds, lo, mid - 1)} END")
 
 
 def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -109,19 +123,19 @@ def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """
     spark = df.sparkSession
     n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [*group_cols, *order_cols]
-    key, key_type = _sort_key(df, cols)
+    keyed = df.withColumn("_key", _sort_key(df, [*group_cols, *order_cols]))
+    key_type = keyed.schema["_key"].dataType
     total = df.count()
-    bounds: list[Column] = []
+    bounds: list[str] = []
     if total > 0 and n > 1:
         step = max(1, total // (n * oversample))
         unique = order_cols[-1]
-        sample = df.filter(F.pmod(F.xxhash64(F.col(unique)), F.lit(step)) == 0)
-        keys = [r["k"] for r in sample.select(key.alias("k")).orderBy("k").collect()]
+        sample = keyed.filter(F.pmod(F.xxhash64(F.col(unique)), F.lit(step)) == 0)
+        keys = [r[0] for r in sample.select("_key").orderBy("_key").collect()]
         picks = sorted({min(len(keys) - 1, (i * len(keys)) // n) for i in range(1, n)}) if keys else []
-        bounds = [_literal_key(tuple(keys[i]), key_type) for i in picks]
-    bucket = _bucket_of(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    b = df.withColumn("_bucket", bucket)
+        bounds = [_key_literal(tuple(keys[i]), key_type) for i in picks]
+    bucket = F.expr(_bucket_sql("_key", bounds, 0, len(bounds))) if bounds else F.lit(0)
+    b = keyed.withColumn("_bucket", bucket).drop("_key")
     order = [F.col(c).asc_nulls_last() for c in order_cols]
     local = b.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order))

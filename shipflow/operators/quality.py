@@ -22,6 +22,7 @@ from shipflow.functions.text import (
     lacks_space_after_number,
     names_po_box,
 )
+from shipflow.functions.memo import cached_column
 from shipflow.operators.common import join_on_keys
 
 ORDER_KEY = ("batch_date", "order_id")
@@ -33,7 +34,8 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
 
 
-def _with_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key (nulls equal) repeats, with the key's ``copies``."""
     nullable = [k for k in keys if k != "batch_date"]
     return join_on_keys(df, repeated_keys(df, keys), keys, "inner", null_safe=nullable)
 
@@ -43,7 +45,7 @@ def duplicate_order_ids(accepted: DataFrame) -> DataFrame:
 
     All copies are reported; null IDs of one date form one group.
     """
-    return _with_copies(accepted, ORDER_KEY)
+    return with_copies(accepted, ORDER_KEY)
 
 
 def drop_repeated_order_ids(accepted: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def duplicate_recipients(accepted: DataFrame) -> DataFrame:
     Runs on the lines left after repeated IDs are removed, so two lines of one
     order are never reported here.
     """
-    return _with_copies(drop_repeated_order_ids(accepted), RECIPIENT_KEY)
+    return with_copies(drop_repeated_order_ids(accepted), RECIPIENT_KEY)
 
 
 def address_no_space(accepted: DataFrame) -> DataFrame:
@@ -93,6 +95,7 @@ def address_city_token(accepted: DataFrame) -> DataFrame:
     return with_clean_address(accepted).filter(contains_city_token(F.col("clean_address")))
 
 
+@cached_column
 def address_findings(address) -> "F.Column":
     """Array of finding codes for one address line, applying the checks as a cascade.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
+from shipflow.functions.memo import cached_column
 from shipflow.functions.text import zip5
 from shipflow.operators.clean import merchant_broker_hint_presence
 from shipflow.operators.common import broadcast_if_small
@@ -51,6 +52,7 @@ def match_surcharge_zips(lines: DataFrame, zips: DataFrame) -> DataFrame:
     return with_surcharge(lines, zips).filter(F.col("surcharge"))
 
 
+@cached_column
 def water_rule(profile: P.Profile = P.MULTI) -> Column:
     """Water merchant, and (island or coastal state and a listed SKU) or an always-water SKU."""
     merchant = F.col("merchant") == profile.water_merchant
@@ -61,6 +63,7 @@ def water_rule(profile: P.Profile = P.MULTI) -> Column:
     return _true(merchant & (by_state | any_state))
 
 
+@cached_column
 def water_hint(profile: P.Profile = P.MULTI, flag: str = "has_broker_hint") -> Column:
     """Water merchant whose sheet's broker column says water, where the column exists."""
     return _true(
@@ -80,6 +83,7 @@ def water_by_hint(accepted: DataFrame, profile: P.Profile = P.MULTI) -> DataFram
     return accepted.filter(water_hint(profile))
 
 
+@cached_column
 def signature_rule(profile: P.Profile = P.SIGNATURE) -> Column:
     return _true(F.col("sku").isin(*profile.signature_lane_skus))
 
@@ -89,6 +93,7 @@ def signature_lane(clean: DataFrame, profile: P.Profile = P.SIGNATURE) -> DataFr
     return clean.filter(signature_rule(profile))
 
 
+@cached_column
 def priority_rule(profile: P.Profile = P.MULTI) -> Column:
     return _true(
         F.col("sku").isin(*profile.signature_skus) & F.col("state").isin(*profile.priority_states)
@@ -100,6 +105,7 @@ def priority_lane(accepted: DataFrame, profile: P.Profile = P.MULTI) -> DataFram
     return accepted.filter(priority_rule(profile))
 
 
+@cached_column
 def postal_rule(profile: P.Profile = P.MULTI) -> Column:
     """Surcharge ZIP, or (where the profile says so) a signature model."""
     rule = F.col("surcharge")
@@ -113,6 +119,7 @@ def postal_lane(accepted: DataFrame, zips: DataFrame, profile: P.Profile = P.MUL
     return with_surcharge(accepted, zips).filter(postal_rule(profile))
 
 
+@cached_column
 def _lane_conditions(profile: P.Profile) -> dict[str, Column]:
     conds: dict[str, Column] = {}
     if profile.hint_mode == "replace":
@@ -127,6 +134,7 @@ def _lane_conditions(profile: P.Profile) -> dict[str, Column]:
     return conds
 
 
+@cached_column
 def lane_rank(profile: P.Profile) -> Column:
     """Position of the line's lane in the profile's order (1-based)."""
     expr = None
@@ -151,13 +159,20 @@ def route(lines: DataFrame, zips: DataFrame, profile: P.Profile = P.MULTI,
         df = df.join(per_merchant, ["batch_date", "merchant"], "left").withColumn(
             "merchant_has_broker_hint", _true(F.col("merchant_has_broker_hint"))
         )
+    lane, broker, carrier = lane_assignment(profile)
+    df = df.withColumn("lane", lane).withColumns({"broker": broker, "carrier": carrier})
+    return df.drop("merchant_has_broker_hint")
+
+
+@cached_column
+def lane_assignment(profile: P.Profile) -> tuple[Column, Column, Column]:
+    """First matching lane in profile order, and that lane's broker and carrier."""
     conds = _lane_conditions(profile)
     lane = None
     for name in profile.lane_names[:-1]:
         cond = conds[name]
         lane = F.when(cond, F.lit(name)) if lane is None else lane.when(cond, F.lit(name))
     lane = lane.otherwise(F.lit(profile.lane_names[-1]))
-    df = df.withColumn("lane", lane)
     broker = carrier = None
     for ln in profile.lanes:
         cond = F.col("lane") == ln.name
@@ -165,5 +180,4 @@ def route(lines: DataFrame, zips: DataFrame, profile: P.Profile = P.MULTI,
         c = F.lit(ln.carrier)
         broker = F.when(cond, b) if broker is None else broker.when(cond, b)
         carrier = F.when(cond, c) if carrier is None else carrier.when(cond, c)
-    df = df.withColumns({"broker": broker, "carrier": carrier})
-    return df.drop("merchant_has_broker_hint")
+    return lane, broker, carrier

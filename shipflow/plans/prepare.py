@@ -10,7 +10,7 @@ exchange reuse shares its shuffles between sinks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,98 +34,174 @@ SORTED_COLUMNS_SIGNATURE = (
 )
 
 
-@dataclass
 class PrepareResult:
-    """Every output of one prepare job, as lazy DataFrames."""
+    """Every output of one prepare job, each built as a lazy DataFrame on first use.
+
+    The outputs share one routed plan; asking for one output does not build
+    the others.
+    """
 
     profile: P.Profile
-    rejects: DataFrame
-    accepted: DataFrame
-    summary: DataFrame | None
-    findings: dict[str, DataFrame]
-    sorted_orders: DataFrame
-    water_manifest: DataFrame | None = None
-    label_manifest: DataFrame | None = None
-    file_index: DataFrame | None = None
-    totals: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __init__(self, sheets: DataFrame, lines: DataFrame, zips: DataFrame,
+                 catalog: DataFrame | None = None):
+        self.sheets, self.lines, self.zips, self.catalog = sheets, lines, zips, catalog
 
-def route_multi(accepted: DataFrame, zips: DataFrame) -> DataFrame:
-    """Multi-profile routing with the blank tracking number the sorted sheet carries."""
-    routed = routing.route(accepted, zips, P.MULTI)
-    return routed.withColumn("tracking_number", F.lit(""))
+    @functools.cached_property
+    def cleaned(self) -> DataFrame:
+        return clean.drop_blank_rows(self.lines)
+
+    @functools.cached_property
+    def rejects(self) -> DataFrame:
+        return clean.order_rejects(self.cleaned)
 
+    @functools.cached_property
+    def accepted(self) -> DataFrame:
+        return clean.accepted_lines(self.lines, self.sheets, self.profile)
 
-def prepare_multi(sheets: DataFrame, lines: DataFrame, catalog: DataFrame,
-                  zips: DataFrame) -> PrepareResult:
+    @functools.cached_property
+    def weighed(self) -> DataFrame:
+        return enrich.join_sku_catalog(self.routed, self.catalog)
+
+    @functools.cached_property
+    def summary(self) -> DataFrame | None:
+        return quality.validation_summary(self.sheets, self.accepted)
+
+    @functools.cached_property
+    def water_manifest(self) -> DataFrame | None:
+        return enrich.water_manifest(self.weighed)
+
+    @functools.cached_property
+    def label_manifest(self) -> DataFrame | None:
+        return enrich.label_manifest(self.weighed, self.profile)
+
+
+class MultiPrepare(PrepareResult):
     """Multi-merchant prepare over all dates.
 
     A date with no accepted lines yields no routed rows and is flagged
     ``is_empty`` in the summary.
     """
+
     profile = P.MULTI
-    cleaned = clean.drop_blank_rows(lines)
-    accepted = clean.accepted_lines(lines, sheets, profile)
-    routed = route_multi(accepted, zips)
-    weighed = enrich.join_sku_catalog(routed, catalog)
-    sequenced = ordering.pick_sequence(weighed, profile)
-    sequenced = enrich.with_item_label(sequenced)
-    label_manifest = enrich.label_manifest(weighed, profile)
-    return PrepareResult(
-        profile=profile,
-        rejects=clean.order_rejects(cleaned),
-        accepted=accepted,
-        summary=quality.validation_summary(sheets, accepted),
-        findings={
-            "duplicate_order_ids": quality.duplicate_order_ids(accepted),
-            "duplicate_recipients": quality.duplicate_recipients(accepted),
-            "audit_addresses": quality.audit_addresses(accepted),
-        },
-        sorted_orders=sequenced.select(*SORTED_COLUMNS_MULTI),
-        water_manifest=enrich.water_manifest(weighed),
-        label_manifest=label_manifest,
-        file_index=enrich.manifest_file_index(label_manifest),
-        totals={
-            "units_by_sku": reports.units_by_sku(accepted),
-            "units_by_merchant_sku": reports.units_by_merchant_sku(accepted),
-            "labels_by_sku_quantity": reports.labels_by_sku_quantity(accepted),
-            "total_units": reports.total_units(sheets, accepted),
-            "usps_units_by_broker": reports.usps_units_by_broker(routed),
-        },
-    )
 
+    @functools.cached_property
+    def routed(self) -> DataFrame:
+        return route_multi(self.accepted, self.zips)
 
-def route_single(accepted: DataFrame, zips: DataFrame, sheets: DataFrame) -> DataFrame:
-    return routing.route(accepted, zips, P.SINGLE, sheets)
+    @functools.cached_property
+    def findings(self) -> dict[str, DataFrame]:
+        return {
+            "duplicate_order_ids": quality.duplicate_order_ids(self.accepted),
+            "duplicate_recipients": quality.duplicate_recipients(self.accepted),
+            "audit_addresses": quality.audit_addresses(self.accepted),
+        }
+
+    @functools.cached_property
+    def sorted_orders(self) -> DataFrame:
+        sequenced = enrich.with_item_label(ordering.pick_sequence(self.weighed, self.profile))
+        return sequenced.select(*SORTED_COLUMNS_MULTI)
+
+    @functools.cached_property
+    def file_index(self) -> DataFrame:
+        return enrich.manifest_file_index(self.label_manifest)
+
+    @functools.cached_property
+    def totals(self) -> dict[str, DataFrame]:
+        acc = self.accepted
+        return {
+            "units_by_sku": reports.units_by_sku(acc),
+            "units_by_merchant_sku": reports.units_by_merchant_sku(acc),
+            "labels_by_sku_quantity": reports.labels_by_sku_quantity(acc),
+            "total_units": reports.total_units(self.sheets, acc),
+            "usps_units_by_broker": reports.usps_units_by_broker(self.routed),
+        }
+
+
+class SinglePrepare(PrepareResult):
+    """Single-merchant prepare: each (batch date, merchant) is its own run.
 
+    Only the no-space address check applies, and duplicate IDs are counted
+    per merchant.
+    """
 
-def prepare_single(sheets: DataFrame, lines: DataFrame, catalog: DataFrame,
-                   zips: DataFrame) -> PrepareResult:
-    """Single-merchant prepare: each (batch date, merchant) is its own run."""
     profile = P.SINGLE
-    cleaned = clean.drop_blank_rows(lines)
-    accepted = clean.accepted_lines(lines, sheets, profile)
-    routed = route_single(accepted, zips, sheets)
-    weighed = enrich.join_sku_catalog(routed, catalog)
-    sequenced = enrich.with_item_label(ordering.pick_sequence(weighed, profile))
-    label_manifest = enrich.label_manifest(weighed, profile)
-    per_merchant = ["batch_date", "merchant", "order_id"]
-    dup_ids = quality._with_copies(accepted, per_merchant)
-    return PrepareResult(
-        profile=profile,
-        rejects=clean.order_rejects(cleaned),
-        accepted=accepted,
-        summary=None,
-        findings={
-            "duplicate_order_ids": dup_ids,
-            "address_no_space": quality.address_no_space(accepted),
-        },
-        sorted_orders=sequenced.select(*SORTED_COLUMNS_SINGLE),
-        water_manifest=enrich.water_manifest(weighed),
-        label_manifest=label_manifest,
-        file_index=enrich.manifest_file_index_single(label_manifest),
-        totals={"units_by_sku": reports.units_by_sku(accepted)},
-    )
+
+    @functools.cached_property
+    def routed(self) -> DataFrame:
+        return route_single(self.accepted, self.zips, self.sheets)
+
+    @functools.cached_property
+    def summary(self) -> DataFrame | None:
+        return None
+
+    @functools.cached_property
+    def findings(self) -> dict[str, DataFrame]:
+        per_merchant = ["batch_date", "merchant", "order_id"]
+        return {
+            "duplicate_order_ids": quality.with_copies(self.accepted, per_merchant),
+            "address_no_space": quality.address_no_space(self.accepted),
+        }
+
+    @functools.cached_property
+    def sorted_orders(self) -> DataFrame:
+        sequenced = enrich.with_item_label(ordering.pick_sequence(self.weighed, self.profile))
+        return sequenced.select(*SORTED_COLUMNS_SINGLE)
+
+    @functools.cached_property
+    def file_index(self) -> DataFrame:
+        return enrich.manifest_file_index_single(self.label_manifest)
+
+    @functools.cached_property
+    def totals(self) -> dict[str, DataFrame]:
+        return {"units_by_sku": reports.units_by_sku(self.accepted)}
+
+
+class SignaturePrepare(PrepareResult):
+    """Signature-profile run: audit, set aside signature models, route by ZIP, sort.
+
+    It works on clean lines with raw SKUs and keeps lines whose quantity does
+    not parse (they sort as null); there is no catalog, manifest or index.
+    """
+
+    profile = P.SIGNATURE
+
+    @functools.cached_property
+    def accepted(self) -> DataFrame:
+        return signature_lines(self.lines)
+
+    @functools.cached_property
+    def routed(self) -> DataFrame:
+        return routing.route(self.accepted, self.zips, self.profile)
+
+    @functools.cached_property
+    def summary(self) -> DataFrame | None:
+        return None
+
+    @functools.cached_property
+    def findings(self) -> dict[str, DataFrame]:
+        return {
+            "duplicate_order_ids": quality.duplicate_order_ids(self.accepted),
+            "duplicate_recipients": quality.duplicate_recipients(self.accepted),
+            "audit_addresses": quality.audit_addresses(self.accepted),
+        }
+
+    @functools.cached_property
+    def sorted_orders(self) -> DataFrame:
+        return ordering.pick_sequence(self.routed, self.profile).select(*SORTED_COLUMNS_SIGNATURE)
+
+    water_manifest = label_manifest = file_index = None
+    totals: dict = {}
+
+
+def route_multi(accepted: DataFrame, zips: DataFrame) -> DataFrame:
+    """Multi-profile routing with the blank tracking number the sorted sheet carries."""
+    routed = routing.route(accepted, zips, P.MULTI)
+    return routed.withColumn("tracking_number", F.lit(""))
+
+
+def route_single(accepted: DataFrame, zips: DataFrame, sheets: DataFrame) -> DataFrame:
+    return routing.route(accepted, zips, P.SINGLE, sheets)
 
 
 def signature_lines(lines: DataFrame) -> DataFrame:
@@ -139,24 +215,16 @@ def route_signature(lines: DataFrame, zips: DataFrame) -> DataFrame:
     return routing.route(signature_lines(lines), zips, P.SIGNATURE)
 
 
-def prepare_signature(sheets: DataFrame, lines: DataFrame, zips: DataFrame) -> PrepareResult:
-    """Signature-profile run: audit, set aside signature models, route by ZIP, sort."""
-    profile = P.SIGNATURE
-    typed = signature_lines(lines)
-    routed = routing.route(typed, zips, profile)
-    sequenced = ordering.pick_sequence(routed, profile)
-    return PrepareResult(
-        profile=profile,
-        rejects=clean.order_rejects(clean.drop_blank_rows(lines)),
-        accepted=typed,
-        summary=None,
-        findings={
-            "duplicate_order_ids": quality.duplicate_order_ids(typed),
-            "duplicate_recipients": quality.duplicate_recipients(typed),
-            "audit_addresses": quality.audit_addresses(typed),
-        },
-        sorted_orders=sequenced.select(*SORTED_COLUMNS_SIGNATURE),
-    )
+def prepare_multi(sheets, lines, catalog, zips) -> MultiPrepare:
+    return MultiPrepare(sheets, lines, zips, catalog)
+
+
+def prepare_single(sheets, lines, catalog, zips) -> SinglePrepare:
+    return SinglePrepare(sheets, lines, zips, catalog)
+
+
+def prepare_signature(sheets, lines, zips) -> SignaturePrepare:
+    return SignaturePrepare(sheets, lines, zips)
 
 
 def escape_path_part(c):

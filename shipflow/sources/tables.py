@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shipflow.schemas import TABLES
 
 
+# Tables that grow with the orders; the rest are lookups or per-sheet rows.
+LARGE_TABLES = ("order_lines", "label_tracking", "water_tracking")
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table of the desk under ``root`` with its declared schema.
 
@@ -18,8 +22,23 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     schema = TABLES[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(f"{root}/{name}.csv")
-    return reader.parquet(f"{root}/{name}.{fmt}")
+        df = reader.option("header", True).csv(f"{root}/{name}.csv")
+    else:
+        df = reader.parquet(f"{root}/{name}.{fmt}")
+    return spread(df) if name in LARGE_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is left alone; a single
+    unsplittable file (one Parquet row group) would otherwise run every
+    narrow step of the job in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)

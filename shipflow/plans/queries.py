@@ -542,3 +542,39 @@ def missing_reply_files(spark, root):
         "batch_date", "reply_name", "lines"
     )
 
+
+
+# ---- exports and reruns ---------------------------------------------------
+
+def workbook_export(spark, root):
+    """Write manifests, sorted and tracked orders as workbooks; list the files written.
+
+    The files go to a new folder under the session's checkpoint folder.
+    """
+    from shipflow.plans.exports import export_workbooks
+    from shipflow.runs import run_folder
+
+    t = _t(spark, root)
+    job = prepare.prepare_multi(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips)
+    tracked = reconcile.reconcile_multi(*_reconcile_inputs(t))
+    return export_workbooks(job, tracked, run_folder(spark, "workbooks"))
+
+
+def rerun_batch_date(spark, root):
+    """Prepare every date, then rerun the earliest date alone; the sorted orders read back.
+
+    With unchanged inputs the rerun must reproduce exactly what the full run
+    wrote, while leaving every other date's files untouched.
+    """
+    from shipflow.plans.rerun import rerun_prepare
+    from shipflow.runs import run_folder
+    from shipflow.sinks.files import read_sorted_orders
+
+    t = _t(spark, root)
+    out = run_folder(spark, "rerun")
+    prepare.write_prepare(
+        prepare.prepare_multi(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips), out)
+    first = t.sheet_files.agg(F.min("batch_date")).first()[0]
+    if first is not None:
+        rerun_prepare(t, [first], out)
+    return read_sorted_orders(spark, f"{out}/sorted_orders")

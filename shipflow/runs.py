@@ -17,3 +17,40 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Steps that run Python on executors (workbook encoding and decoding) need
+    the package there; it is zipped once per Spark application into the
+    shared checkpoint folder and added with ``addPyFile``.
+    """
+    import io
+    import pathlib
+    import zipfile
+
+    import pyarrow.fs as pafs
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = pathlib.Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(pkg.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                z.write(f, f"{pkg.name}/{f.relative_to(pkg)}")
+    target = run_folder(spark, "code") + f"/{pkg.name}.zip"
+    if "://" in target:
+        fs, path = pafs.FileSystem.from_uri(target)
+    else:
+        fs, path = pafs.LocalFileSystem(), target
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

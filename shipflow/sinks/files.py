@@ -47,3 +47,17 @@ def write_replacing_dates(df: DataFrame, dates: DataFrame, path: str,
 def read_present(spark, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a table written by :func:`write_replacing_dates`, without the markers."""
     return spark.read.format(fmt).load(path).filter(F.col("entry_present")).drop("entry_present")
+
+
+SORTED_ORDERS_SCHEMA = (
+    "row_id bigint, order_id string, sku string, quantity int, lane string, broker string, "
+    "carrier string, tracking_number string, pick_seq int, item_label string, "
+    "shipment_weight decimal(21,3), batch_date date, merchant string"
+)
+
+
+def read_sorted_orders(spark, path: str) -> DataFrame:
+    """Sorted orders written per (batch_date, merchant), with their declared types."""
+    cols = ["row_id", "batch_date", "merchant", "order_id", "sku", "quantity", "lane", "broker",
+            "carrier", "tracking_number", "pick_seq", "item_label", "shipment_weight"]
+    return spark.read.schema(SORTED_ORDERS_SCHEMA).parquet(path).select(*cols)

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shipflow.operators import clean
-from shipflow.plans.prepare import SORTED_COLUMNS_MULTI, MultiPrepare
+from shipflow.plans.prepare import MultiPrepare
 from shipflow.schemas import ORDER_LINES, SHEET_FILES
-from shipflow.sinks.files import write_partitioned
+from shipflow.sinks.files import read_sorted_orders, write_partitioned
 
 
 def arrived_sheets(spark: SparkSession, out: str) -> DataFrame:
@@ -80,15 +80,6 @@ def start_sheet_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
     return writer.start()
 
 
-SORTED_SCHEMA = (
-    "row_id bigint, order_id string, sku string, quantity int, lane string, broker string, "
-    "carrier string, tracking_number string, pick_seq int, item_label string, "
-    "shipment_weight decimal(21,3), batch_date date, merchant string"
-)
-
-
 def sorted_orders(spark: SparkSession, out: str) -> DataFrame:
     """The current routed and sorted orders written by the stream."""
-    return spark.read.schema(SORTED_SCHEMA).parquet(f"{out}/sorted_orders").select(
-        *SORTED_COLUMNS_MULTI
-    )
+    return read_sorted_orders(spark, f"{out}/sorted_orders")

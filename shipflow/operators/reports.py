@@ -108,3 +108,18 @@ def duplicate_rate_by_merchant(accepted: DataFrame, dup_ids: DataFrame,
 def address_findings_by_code(findings: DataFrame) -> DataFrame:
     """Lines per batch date, merchant and address finding code."""
     return findings.groupBy("batch_date", "merchant", "finding").agg(F.count("*").alias("lines"))
+
+
+def reject_rate_by_merchant(clean_lines: DataFrame) -> DataFrame:
+    """Clean lines per merchant and day, with those rejected for quantity or missing SKU."""
+    from shipflow.functions.text import parse_quantity
+
+    bad_qty = parse_quantity(F.col("quantity")).isNull()
+    out = clean_lines.groupBy("batch_date", "merchant").agg(
+        F.count("*").alias("lines"),
+        F.count_if(bad_qty).alias("bad_quantity_lines"),
+        F.count_if(F.col("sku").isNull()).alias("null_sku_lines"),
+    )
+    return out.withColumn(
+        "bad_quantity_share", (F.col("bad_quantity_lines") / F.col("lines")).cast("double")
+    )

@@ -188,3 +188,20 @@ def missing_reply_files(index_lines: DataFrame, label_tracking: DataFrame) -> Da
     arrived = label_tracking.select("batch_date", F.col("file_name").alias("reply_name")).distinct()
     return index_lines.join(arrived, ["batch_date", "reply_name"], "left_anti")
 
+
+
+def reply_latency(label_tracking: DataFrame) -> DataFrame:
+    """Per batch date: reply files and rows, and hours after the day ended that they landed.
+
+    Hours are measured from the midnight that ends the batch date to the
+    file's ``arrived_at``; negative values are replies within the day.
+    """
+    end = F.to_timestamp_ntz(F.date_add(F.col("batch_date"), 1).cast("string"))
+    hours = F.timestamp_diff("MICROSECOND", end, F.col("arrived_at")) / F.lit(3.6e9)
+    return label_tracking.withColumn("_h", hours).groupBy("batch_date").agg(
+        F.count_distinct("file_name").alias("files"),
+        F.count("*").alias("rows"),
+        F.min("_h").cast("double").alias("first_hours"),
+        F.max("_h").cast("double").alias("last_hours"),
+        F.count_if(F.col("_h") >= 24).alias("rows_a_day_late"),
+    )

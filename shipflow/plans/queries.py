@@ -578,3 +578,15 @@ def rerun_batch_date(spark, root):
     if first is not None:
         rerun_prepare(t, [first], out)
     return read_sorted_orders(spark, f"{out}/sorted_orders")
+
+
+# ---- further desk reports -------------------------------------------------
+
+def reject_rate_by_merchant(spark, root):
+    """Clean lines per merchant and day, with quantity and SKU rejects and their share."""
+    return reports.reject_rate_by_merchant(_clean(_t(spark, root)))
+
+
+def reply_latency(spark, root):
+    """Per batch date: reply files and rows, and how many hours after the day they landed."""
+    return tracking.reply_latency(_t(spark, root).label_tracking)

@@ -13,6 +13,7 @@ from shipflow import profiles as P
 from shipflow.functions import labels as L
 from shipflow.functions import text as X
 from shipflow.operators import clean, quality, routing, tracking
+from shipflow.operators import sheets as sheet_checks
 from shipflow.schemas import ORDER_LINES, SHEET_FILES
 
 HEADER = list(P.REQUIRED_HEADERS)
@@ -221,3 +222,12 @@ def test_join_tracking_fans_out_and_keeps_unmatched(spark):
     assert got == [(1, "T1"), (1, "T1"), (2, None), (3, None)]
     orphans = sorted(r.tracking_number for r in tracking.orphan_tracking_rows(rep, acc).collect())
     assert orphans == ["T2", "T3"]
+
+
+def test_rows_of_sheets_missing_required_headers_are_held_back(spark):
+    sh = sheets(spark, [{}, {"header": [h for h in HEADER if h != "数量"] + ["备注"]}])
+    df = lines(spark, [{"sheet_id": 1}, {"sheet_id": 2}, {"sheet_id": 2}])
+    checked = {r.sheet_id: (r.ok, r.missing, r.extra)
+               for r in sheet_checks.validate_sheet_headers(sh).collect()}
+    assert checked == {1: (True, [], []), 2: (False, ["数量"], ["备注"])}
+    assert [r.row_id for r in clean.accepted_lines(df, sh).collect()] == [1]

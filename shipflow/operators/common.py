@@ -108,8 +108,14 @@ def _bucket_sql(col: str, bounds: list[str], lo: int, hi: int) -> str:
             f"ELSE {_bucket_sql(col, bounds, lo, mid - 1)} END")
 
 
+# Inputs of at most this many rows are numbered with one window per group: no
+# group can then hold more rows than one task sorts comfortably.
+SMALL_INPUT_ROWS = 2_000_000
+
+
 def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                    name: str, buckets: int | None = None, oversample: int = 32) -> DataFrame:
+                    name: str, buckets: int | None = None, oversample: int = 32,
+                    small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Number the rows of each group 1, 2, 3 ... by ``order_cols`` (ascending, nulls last).
 
     The last order column must be unique so the order is total.  A window per
@@ -119,8 +125,14 @@ def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     buckets.  Rows are numbered inside each (group, bucket), and each bucket
     adds the row count of the group's earlier buckets, read from a per-(group,
     bucket) count table.  Buckets are computed from the row values, so every
-    use of them agrees, whatever the physical partitioning.
+    use of them agrees, whatever the physical partitioning.  An input of at
+    most ``small_rows`` rows (checked with a bounded count) skips the sampling:
+    no group can be larger than that, so one window per group is safe.
     """
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    if df.limit(small_rows + 1).count() <= small_rows:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
     spark = df.sparkSession
     n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_key", _sort_key(df, [*group_cols, *order_cols]))
@@ -136,7 +148,6 @@ def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
         bounds = [_key_literal(tuple(keys[i]), key_type) for i in picks]
     bucket = F.expr(_bucket_sql("_key", bounds, 0, len(bounds))) if bounds else F.lit(0)
     b = keyed.withColumn("_bucket", bucket).drop("_key")
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
     local = b.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order))
     )

@@ -40,9 +40,12 @@ def _brute(rows, k=None):
 def test_sequence_within_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "row_id long, merchant string, day int, quantity int, sku string")
-    out = sequence_within(df, ["merchant", "day"], ["quantity", "sku", "row_id"], "seq", buckets=16)
-    got = {r.row_id: r.seq for r in out.collect()}
-    assert got == _brute(rows)
+    for small in (0, 10**6):
+        # small=0 forces the bucketed path that large inputs take
+        out = sequence_within(df, ["merchant", "day"], ["quantity", "sku", "row_id"], "seq",
+                              buckets=16, small_rows=small)
+        got = {r.row_id: r.seq for r in out.collect()}
+        assert got == _brute(rows)
 
 
 def test_sequence_within_on_empty_input(spark):

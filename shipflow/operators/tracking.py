@@ -5,8 +5,9 @@ water-broker replies are priced from their item label.  Both are stacked in
 one layout and joined to the day's order lines by a normalized order key.
 Nothing is de-duplicated: repeated replies multiply rows and cost, as billed.
 
-Null order keys never match, so they bypass the join instead of all hashing
-to one shuffle partition.
+Null order keys never match.  So that lines with a null key do not all hash
+to one shuffle partition, the joins carry a second key, a salt that spreads
+those lines and is 0 everywhere else.
 """
 
 from __future__ import annotations
@@ -25,6 +26,15 @@ REPLY_COLUMNS = (
 LABEL_BROKER = "pirateship"
 
 
+NULL_SALTS = 1024
+
+
+def with_null_salt(df: DataFrame, spread_col: str, key: str = "order_key") -> DataFrame:
+    """Add ``_salt``: 0 for rows with a key, a hash bucket of ``spread_col`` for null keys."""
+    salt = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(NULL_SALTS)).cast("int")
+    return df.withColumn("_salt", F.when(F.col(key).isNull(), salt).otherwise(F.lit(0)))
+
+
 def cast_order_key(df: DataFrame, col: str = "order_id") -> DataFrame:
     """Add ``order_key``: the trimmed ID, without the '.0' a numeric ID gains as a float."""
     return df.withColumn("order_key", order_key(F.col(col)))
@@ -82,14 +92,12 @@ def join_tracking(lines: DataFrame, replies: DataFrame,
     cost get the ``trk_`` prefix.
     """
     r = cast_order_key(replies).filter(F.col("order_key").isNotNull()).select(
-        *keys, "order_key", "tracking_number", "cost",
+        *keys, "order_key", F.lit(0).alias("_salt"), "tracking_number", "cost",
         *[F.col(c).alias("trk_" + c) for c in reply_cols],
     )
-    keyed = cast_order_key(lines)
-    matchable = keyed.filter(F.col("order_key").isNotNull())
-    unmatchable = keyed.filter(F.col("order_key").isNull())
-    joined = matchable.join(r, [*keys, "order_key"], "left")
-    return joined.unionByName(unmatchable, allowMissingColumns=True).drop("order_key")
+    keyed = with_null_salt(cast_order_key(lines), "row_id")
+    joined = keyed.join(r, [*keys, "order_key", "_salt"], "left")
+    return joined.drop("order_key", "_salt")
 
 
 def unit_handling_fee(tracked: DataFrame, profile: P.Profile = P.MULTI) -> DataFrame:
@@ -114,16 +122,15 @@ def flat_handling_fee(tracked: DataFrame, profile: P.Profile = P.SINGLE) -> Data
 
 
 def orphan_tracking_rows(replies: DataFrame, lines: DataFrame) -> DataFrame:
-    """Reply rows whose order key is null or matches no line of the same batch date."""
+    """Reply rows whose order key is null or matches no line of the same batch date.
+
+    A null key never matches, so the anti-join keeps those rows as orphans.
+    """
     keys = cast_order_key(lines).select("batch_date", "order_key").filter(
         F.col("order_key").isNotNull()
-    ).distinct()
-    r = cast_order_key(replies)
-    nulls = r.filter(F.col("order_key").isNull())
-    unmatched = r.filter(F.col("order_key").isNotNull()).join(
-        keys, ["batch_date", "order_key"], "left_anti"
-    )
-    return nulls.unionByName(unmatched).drop("order_key")
+    ).distinct().withColumn("_salt", F.lit(0))
+    r = with_null_salt(cast_order_key(replies), "tracking_number")
+    return r.join(keys, ["batch_date", "order_key", "_salt"], "left_anti").drop("order_key", "_salt")
 
 
 def multi_label_orders(tracked: DataFrame) -> DataFrame:
@@ -140,14 +147,17 @@ def multi_label_orders(tracked: DataFrame) -> DataFrame:
     )
 
 
-def untracked_orders(tracked: DataFrame) -> DataFrame:
-    """Lines none of whose replies carries a tracking number, with the reason."""
-    per_line = tracked.groupBy("row_id", "batch_date", "merchant", "order_id").agg(
+def untracked_orders(tracked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lines none of whose replies carries a tracking number, with the reason.
+
+    ``extra`` line columns (such as the lane) are carried through.
+    """
+    per_line = tracked.groupBy("row_id", "batch_date", "merchant", "order_id", *extra).agg(
         F.count_if(F.col("trk_file_name").isNotNull()).alias("_replies"),
         F.count_if(F.col("tracking_number").isNotNull()).alias("_numbers"),
     )
     return per_line.filter(F.col("_numbers") == 0).select(
-        "row_id", "batch_date", "merchant", "order_id",
+        "row_id", "batch_date", "merchant", "order_id", *extra,
         F.when(F.col("_replies") == 0, F.lit("no_reply"))
         .otherwise(F.lit("no_tracking_number")).alias("reason"),
     )

@@ -486,10 +486,8 @@ def flat_handling_fee(spark, root):
 
 def untracked_orders(spark, root):
     """Accepted lines without any tracking number back, with lane and reason."""
-    t = _t(spark, root)
-    joined = reconcile.joined_multi(*_reconcile_inputs(t))
-    lanes = _routed_multi(t).select("row_id", "lane")
-    return tracking.untracked_orders(joined).join(lanes, "row_id", "left").select(
+    joined = reconcile.joined_multi(*_reconcile_inputs(_t(spark, root)), with_lanes=True)
+    return tracking.untracked_orders(joined, extra=("lane",)).select(
         "row_id", "batch_date", "merchant", "order_id", "lane", "reason"
     )
 
@@ -516,10 +514,8 @@ def shipping_cost_by_merchant_day(spark, root):
 
 def cost_by_lane(spark, root):
     """Average billed label cost per lane and carrier."""
-    t = _t(spark, root)
-    rec = reconcile.reconcile_multi(*_reconcile_inputs(t))
-    lanes = _routed_multi(t).select("row_id", "lane", "carrier")
-    return tracking.cost_by_lane(rec.join(lanes, "row_id", "inner"))
+    joined = reconcile.joined_multi(*_reconcile_inputs(_t(spark, root)), with_lanes=True)
+    return tracking.cost_by_lane(tracking.unit_handling_fee(joined, P.MULTI))
 
 
 def unindexed_reply_files(spark, root):

@@ -41,12 +41,22 @@ def multi_replies(label_tracking: DataFrame, water_tracking: DataFrame,
     return tracking.union_tracking(label_rows, water_rows)
 
 
-def joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:
-    """Accepted lines with their replies, label cost before fees."""
+def joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking,
+                 with_lanes: bool = False) -> DataFrame:
+    """Accepted lines with their replies, label cost before fees.
+
+    With ``with_lanes`` the lines carry their routing (lane, broker, carrier)
+    through the join, for reports by lane.
+    """
     accepted = clean.accepted_lines(lines, sheets, P.MULTI)
     index = multi_index(accepted, catalog, zips)
     replies = multi_replies(label_tracking, water_tracking, index)
-    return tracking.join_tracking(accepted, replies)
+    left = (
+        prepare.route_multi(accepted, zips).drop("tracking_number")
+        .withColumnRenamed("broker", "lane_broker")
+        if with_lanes else accepted
+    )
+    return tracking.join_tracking(left, replies)
 
 
 def reconcile_multi(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:

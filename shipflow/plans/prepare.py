@@ -267,6 +267,6 @@ def write_prepare(result: PrepareResult, out_root: str, fmt: str = "parquet") ->
             )
         write_partitioned(m, f"{out_root}/label_manifest", ["batch_date", "upload_file"], fmt)
     if result.file_index is not None:
-        write_replacing_dates(result.file_index, result.accepted, f"{out_root}/file_index", fmt)
+        write_replacing_dates(result.file_index, result.sheets, f"{out_root}/file_index", fmt)
     for name, df in result.totals.items():
         write_partitioned(df, f"{out_root}/totals/{name}", ["batch_date"], fmt)

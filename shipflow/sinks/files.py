@@ -13,17 +13,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A partition value (one batch date, say) is written by up to this many tasks,
+# so a date holding a large share of the rows is not written by one task.
+WRITERS_PER_PARTITION = 32
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       fmt: str = "parquet", sort_cols: Sequence[str] = ()) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it has rows for.
 
-    Rows are clustered by the partition columns first, so each task writes few
-    files; ``sort_cols`` orders rows inside each file (the pick order).
+    With ``sort_cols`` (the pick order) rows are range-partitioned on the
+    partition and sort columns and sorted inside each task, so every file
+    holds a contiguous, ordered run and a large partition is split across
+    tasks.  Otherwise rows are spread over (partition columns, a hash salt)
+    so each partition value has a bounded number of writers.  Files are
+    capped at ``MAX_RECORDS_PER_FILE`` rows.
     """
-    out = df.repartition(*[F.col(c) for c in partition_cols]) if partition_cols else df
+    out = df
     if sort_cols:
-        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        keys = [*partition_cols, *sort_cols]
+        out = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
+    elif partition_cols:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITERS_PER_PARTITION))
+        out = df.repartition(*[F.col(c) for c in partition_cols], salt)
+    writer = (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    )
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.format(fmt).save(path)

@@ -85,3 +85,17 @@ def test_rerun_replaces_only_its_date(spark, data_dir, scratch):
     got = sorted(map(tuple, after.filter(F.col("batch_date") == first).collect()))
     assert got == sorted(map(tuple, job.sorted_orders.collect()))
     assert all(r[0] % 2 == 0 for r in got)
+
+
+def test_ingest_writes_orders_and_rejects_per_date(spark, data_dir, scratch):
+    from shipflow.plans.ingest import ingest
+
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    out = f"{scratch}/ingest"
+    accepted = ingest(t.sheet_files, t.order_lines, out)
+    orders = spark.read.parquet(f"{out}/orders")
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert orders.count() == accepted.count()
+    assert sorted(r.row_id for r in orders.select("row_id").collect()) == sorted(
+        r.row_id for r in accepted.select("row_id").collect())
+    assert rejects.filter("reason = 'bad_quantity'").join(orders, "row_id", "left_semi").count() == 0

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shipflow.schemas import TABLES
 
 
-# Tables that grow with the orders; the rest are lookups or per-sheet rows.
-LARGE_TABLES = ("order_lines", "label_tracking", "water_tracking")
+# Tables that grow with the orders, and the columns that spread them evenly;
+# the rest are lookups or per-sheet rows.
+LARGE_TABLES = {
+    "order_lines": ("row_id",),
+    "label_tracking": ("file_name", "order_id", "tracking_number"),
+    "water_tracking": ("file_name", "order_id", "tracking_number"),
+}
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -25,19 +30,21 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         df = reader.option("header", True).csv(f"{root}/{name}.csv")
     else:
         df = reader.parquet(f"{root}/{name}.{fmt}")
-    return spread(df) if name in LARGE_TABLES else df
+    return spread(df, LARGE_TABLES[name]) if name in LARGE_TABLES else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     A large table arrives in many splits and is left alone; a single
     unsplittable file (one Parquet row group) would otherwise run every
-    narrow step of the job in one task.
+    narrow step of the job in one task.  Hashing on ``by`` keeps the spread
+    deterministic across task retries without the sort a round-robin
+    repartition needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *by) if by else df.repartition(cores)
     return df
 
 

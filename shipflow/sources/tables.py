@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shipflow.schemas import TABLES
@@ -18,6 +19,11 @@ LARGE_TABLES = {
 }
 
 
+# Reply tables may be absent (no label bought yet, no water export that day);
+# they then read as empty tables of their schema.
+OPTIONAL_TABLES = ("label_tracking", "water_tracking")
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table of the desk under ``root`` with its declared schema.
 
@@ -26,10 +32,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """
     schema = TABLES[name]
     reader = spark.read.schema(schema)
-    if fmt == "csv":
-        df = reader.option("header", True).csv(f"{root}/{name}.csv")
-    else:
-        df = reader.parquet(f"{root}/{name}.{fmt}")
+    try:
+        if fmt == "csv":
+            df = reader.option("header", True).csv(f"{root}/{name}.csv")
+        else:
+            df = reader.parquet(f"{root}/{name}.{fmt}")
+    except AnalysisException:
+        if name not in OPTIONAL_TABLES:
+            raise
+        return spark.createDataFrame([], schema)
     return spread(df, LARGE_TABLES[name]) if name in LARGE_TABLES else df
 
 

@@ -99,3 +99,47 @@ def test_ingest_writes_orders_and_rejects_per_date(spark, data_dir, scratch):
     assert sorted(r.row_id for r in orders.select("row_id").collect()) == sorted(
         r.row_id for r in accepted.select("row_id").collect())
     assert rejects.filter("reason = 'bad_quantity'").join(orders, "row_id", "left_semi").count() == 0
+
+
+def test_order_sheets_round_trip_through_workbooks(spark, data_dir, scratch):
+    from shipflow import profiles as P
+    from shipflow.schemas import SHEET_COLUMNS
+    from shipflow.sources.workbook_sheets import read_order_workbooks
+
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    lines = t.order_lines.join(t.sheet_files.select("sheet_id", "file_name"), "sheet_id")
+    by_column = {c: h for h, c in P.HEADER_TO_COLUMN.items()}
+    out = f"{scratch}/sheets"
+    write_workbooks(lines, out, "file_name", [(c, by_column[c]) for c in SHEET_COLUMNS],
+                    ["line_no", "row_id"], sheet_name="Sheet1").collect()
+    sheets_back, lines_back = read_order_workbooks(spark, out)
+    names = {r.sheet_id: r.file_name for r in t.sheet_files.collect()}
+    want = sorted((names[r.sheet_id], r.line_no, r.batch_date, r.merchant,
+                   *[r[c] for c in SHEET_COLUMNS]) for r in t.order_lines.collect())
+    file_of = {r.sheet_id: r.file_name for r in sheets_back.collect()}
+    got = sorted((file_of[r.sheet_id], r.line_no, r.batch_date, r.merchant,
+                  *[r[c] for c in SHEET_COLUMNS]) for r in lines_back.collect())
+    assert got == want
+    assert lines_back.select("row_id").distinct().count() == lines_back.count()
+
+
+def test_absent_reply_tables_read_as_empty(spark, data_dir, scratch):
+    import shutil
+
+    from shipflow.plans import reconcile
+
+    folder = f"{scratch}/no_replies"
+    os.makedirs(folder)
+    src = os.path.join(data_dir, "sf0.001")
+    for name in ("sheet_files", "order_lines", "sku_catalog", "surcharge_zips"):
+        path = f"{src}/{name}.parquet"
+        copy = shutil.copytree if os.path.isdir(path) else shutil.copy
+        copy(path, f"{folder}/{name}.parquet")
+    t = Tables(spark, folder)
+    assert t.water_tracking.count() == 0
+    out = reconcile.reconcile_multi(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips,
+                                    t.label_tracking, t.water_tracking)
+    assert out.filter("tracking_number is not null").count() == 0
+    from shipflow.operators.clean import accepted_lines
+
+    assert out.count() == accepted_lines(t.order_lines, t.sheet_files).count()

@@ -17,18 +17,20 @@ from pyspark.sql import types as T
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-_SMALL: dict[tuple[int, int], bool] = {}
+_SMALL: dict[tuple, bool] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so its cost is bounded
-    whatever the table's size; the answer is remembered per plan, so a lookup
-    used by several steps is counted once.  Beyond the bound the planner picks
-    a shuffle join (or adaptive execution converts it at run time).
+    whatever the table's size; the answer is remembered per plan and set of
+    input files, so a lookup used by several steps is counted once, while a
+    table that has gained files is counted again.  Beyond the bound the
+    planner picks a shuffle join (or adaptive execution converts it at run
+    time).
     """
-    key = (df.semanticHash(), max_rows)
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _SMALL:
         _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _SMALL[key] else df

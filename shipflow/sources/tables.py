@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shipflow.schemas import TABLES
 
 
-# Tables that grow with the orders, and the columns that spread them evenly;
-# the rest are lookups or per-sheet rows.
+# Tables that grow with the orders, and the column that spreads them evenly
+# (none: round robin, so a scan reads no extra column); the rest are lookups
+# or per-sheet rows.
 LARGE_TABLES = {
     "order_lines": ("row_id",),
-    "label_tracking": ("file_name", "order_id", "tracking_number"),
-    "water_tracking": ("file_name", "order_id", "tracking_number"),
+    "label_tracking": (),
+    "water_tracking": (),
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import os
 from decimal import Decimal
 
@@ -143,3 +144,31 @@ def test_absent_reply_tables_read_as_empty(spark, data_dir, scratch):
     from shipflow.operators.clean import accepted_lines
 
     assert out.count() == accepted_lines(t.order_lines, t.sheet_files).count()
+
+
+def test_rerun_reconcile_replaces_only_its_date(spark, data_dir, scratch):
+    from shipflow.plans import reconcile
+    from shipflow.plans.rerun import rerun_reconcile
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    out = f"{scratch}/rec"
+    reconcile.write_reconciled(reconcile.reconcile_multi(
+        t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips, t.label_tracking,
+        t.water_tracking), out)
+    before = spark.read.parquet(f"{out}/tracked_orders")
+    first = t.sheet_files.agg(F.min("batch_date")).first()[0]
+    cols = sorted(before.columns)
+    others = Counter(map(tuple, before.filter(F.col("batch_date") != first).select(cols).collect()))
+
+    class NoReplies(Tables):
+        @property
+        def label_tracking(self):
+            # the date's label replies were withdrawn
+            return super().label_tracking.filter("false")
+
+    rerun_reconcile(NoReplies(spark, t.root), [first], out)
+    after = spark.read.parquet(f"{out}/tracked_orders")
+    assert Counter(map(tuple, after.filter(F.col("batch_date") != first).select(cols).collect())) == others
+    day = after.filter(F.col("batch_date") == first)
+    assert day.filter("trk_broker = 'pirateship'").count() == 0
+    assert day.count() > 0

@@ -68,11 +68,11 @@ def reconcile_multi(sheets, lines, catalog, zips, label_tracking, water_tracking
 def joined_single(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:
     """Single-profile reply rows joined to clean lines, before the handling fee.
 
-    Each (batch date, merchant) is its own run.  A run reads the label replies of its own merchant's upload groups and all
-    water replies of its date (flat price, blank address), joins them to its
-    clean lines with raw SKUs.  Water rows are
-    offered to each merchant of their date: a join on batch date against the
-    few merchants of that date.
+    Each (batch date, merchant) is its own run.  A run reads the label
+    replies of its own merchant's upload groups and all water replies of its
+    date (flat price, blank address), and joins them to its clean lines with
+    raw SKUs.  Water rows are offered to each merchant of their date: a join
+    on batch date against the few merchants of that date.
     """
     accepted = clean.accepted_lines(lines, sheets, P.SINGLE)
     routed = prepare.route_single(accepted, zips, sheets)

@@ -4,7 +4,8 @@ suspect addresses.  Flagged lines still ship; the findings go to the clerk.
 Duplicates are found by counting each key (partial aggregation before the
 shuffle, so a hot key such as a null order ID costs one row per task) and
 joining the repeated keys back, rather than by a window that would put a
-whole key group in one task.
+whole key group in one task.  The join back salts hot keys, so their rows
+are spread over many tasks too.
 """
 
 from __future__ import annotations
@@ -34,10 +35,34 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
 
 
+# A key with at least this many rows is hot: its rows are spread over
+# KEY_SALTS join partitions.  At most rows / HOT_KEY_ROWS keys can be hot, a
+# bound small enough to broadcast the list of hot keys.
+HOT_KEY_ROWS = 1_000_000
+KEY_SALTS = 64
+
+
+def _salted_join(df: DataFrame, counts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows to per-key ``counts`` on ``keys`` (nulls equal), salting hot keys.
+
+    Rows of a hot key get a salt from their row_id; the hot key's count row is
+    repeated once per salt, so the key's rows meet it in many tasks.
+    """
+    nullable = [k for k in keys if k != "batch_date"]
+    is_hot = F.col("copies") >= HOT_KEY_ROWS
+    hot = F.broadcast(counts.filter(is_hot).select(*keys).withColumn("_hot", F.lit(True)))
+    tagged = join_on_keys(df, hot, keys, "left", null_safe=nullable)
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col("row_id")), F.lit(KEY_SALTS)))
+    rows = tagged.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int")).drop("_hot")
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(KEY_SALTS - 1))).otherwise(F.array(F.lit(0)))
+    spread = counts.withColumn("_salt", F.explode(salts))
+    out = join_on_keys(rows, spread, [*keys, "_salt"], how, null_safe=nullable)
+    return out.drop("_salt")
+
+
 def with_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key (nulls equal) repeats, with the key's ``copies``."""
-    nullable = [k for k in keys if k != "batch_date"]
-    return join_on_keys(df, repeated_keys(df, keys), keys, "inner", null_safe=nullable)
+    return _salted_join(df, repeated_keys(df, keys), keys, "inner")
 
 
 def duplicate_order_ids(accepted: DataFrame) -> DataFrame:
@@ -50,8 +75,7 @@ def duplicate_order_ids(accepted: DataFrame) -> DataFrame:
 
 def drop_repeated_order_ids(accepted: DataFrame) -> DataFrame:
     """Lines whose order ID occurs exactly once on its date; no copy of a repeat is kept."""
-    rep = repeated_keys(accepted, ORDER_KEY).drop("copies")
-    return join_on_keys(accepted, rep, ORDER_KEY, "left_anti", null_safe=["order_id"])
+    return _salted_join(accepted, repeated_keys(accepted, ORDER_KEY), ORDER_KEY, "left_anti")
 
 
 def duplicate_recipients(accepted: DataFrame) -> DataFrame:

@@ -231,3 +231,15 @@ def test_rows_of_sheets_missing_required_headers_are_held_back(spark):
                for r in sheet_checks.validate_sheet_headers(sh).collect()}
     assert checked == {1: (True, [], []), 2: (False, ["数量"], ["备注"])}
     assert [r.row_id for r in clean.accepted_lines(df, sh).collect()] == [1]
+
+
+def test_hot_keys_are_salted_without_changing_results(spark, monkeypatch):
+    df = lines(spark, [{"order_id": None}] * 30 + [{"order_id": "A"}] * 3 + [{"order_id": "B"}]
+               + [{"order_id": f"U{i}"} for i in range(5)])
+    plain = {r.row_id: r.copies for r in quality.duplicate_order_ids(df).collect()}
+    kept = {r.row_id for r in quality.drop_repeated_order_ids(df).collect()}
+    monkeypatch.setattr(quality, "HOT_KEY_ROWS", 3)
+    salted = {r.row_id: r.copies for r in quality.duplicate_order_ids(df).collect()}
+    assert salted == plain and len(plain) == 33 and set(plain.values()) == {30, 3}
+    assert {r.row_id for r in quality.drop_repeated_order_ids(df).collect()} == kept
+    assert len(kept) == 6

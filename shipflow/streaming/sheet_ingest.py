@@ -1,7 +1,7 @@
 """Continuous ingest of order sheets into routed, sorted orders.
 
 Sheets land in a folder as they are received: each sheet's rows first under
-``{landing}/lines/sheet_id=N/``, then its header record under
+``{landing}/lines/batch_date=D/sheet_id=N/``, then its header record under
 ``{landing}/sheets/``, which is what the stream watches.  Each micro-batch:
 
 1. records the newly arrived sheet records under ``{out}/_state/sheets/``,
@@ -37,7 +37,7 @@ def arrived_sheets(spark: SparkSession, out: str) -> DataFrame:
 
 
 def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Rows of all landed sheets, partitioned on disk by sheet_id."""
+    """Rows of all landed sheets, partitioned on disk by batch date and sheet."""
     return spark.read.schema(ORDER_LINES).parquet(f"{landing}/lines").select(
         *[f.name for f in ORDER_LINES.fields]
     )
@@ -49,15 +49,16 @@ def process_sheet_batch(batch: DataFrame, epoch: int, landing: str, out: str,
     spark = batch.sparkSession
     new = batch.select(*[f.name for f in SHEET_FILES.fields])
     new.write.mode("overwrite").parquet(f"{out}/_state/sheets/epoch={epoch}")
-    new_ids = new.select("sheet_id")
+    new_ids = new.select("batch_date", "sheet_id")
     lines = landed_lines(spark, landing)
-    new_lines = lines.join(new_ids, "sheet_id", "left_semi")
+    new_lines = lines.join(new_ids, ["batch_date", "sheet_id"], "left_semi")
     rejects = clean.order_rejects(clean.drop_blank_rows(new_lines))
     rejects.write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
 
     dates = new.select("batch_date").distinct()
     sheets = arrived_sheets(spark, out).join(dates, "batch_date", "left_semi")
-    date_lines = lines.join(sheets.select("sheet_id"), "sheet_id", "left_semi")
+    date_lines = lines.join(sheets.select("batch_date", "sheet_id"), ["batch_date", "sheet_id"],
+                            "left_semi")
     job = MultiPrepare(sheets, date_lines, zips, catalog)
     write_partitioned(job.sorted_orders, f"{out}/sorted_orders", ["batch_date", "merchant"],
                       sort_cols=["pick_seq"])

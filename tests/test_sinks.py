@@ -7,6 +7,7 @@ from collections import Counter
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shipflow.plans import prepare
@@ -172,3 +173,21 @@ def test_rerun_reconcile_replaces_only_its_date(spark, data_dir, scratch):
     day = after.filter(F.col("batch_date") == first)
     assert day.filter("trk_broker = 'pirateship'").count() == 0
     assert day.count() > 0
+
+
+@pytest.mark.parametrize("profile", ["multi", "single", "signature"])
+def test_prepare_writes_every_output(spark, data_dir, scratch, profile):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    if profile == "signature":
+        job = prepare.prepare_signature(t.sheet_files, t.order_lines, t.surcharge_zips)
+    else:
+        make = prepare.prepare_multi if profile == "multi" else prepare.prepare_single
+        job = make(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips)
+    out = f"{scratch}/{profile}"
+    prepare.write_prepare(job, out)
+    written = set(os.listdir(out))
+    expected = {"rejects", "findings", "sorted_orders"}
+    if profile != "signature":
+        expected |= {"water_manifest", "label_manifest", "file_index", "totals"}
+    assert expected <= written
+    assert read_sorted_orders(spark, f"{out}/sorted_orders").count() == job.sorted_orders.count()

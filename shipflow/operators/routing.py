@@ -22,6 +22,11 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+# The lane predicates below may be null (a null SKU or state); a filter or a
+# CASE branch treats null as false, so they are left unwrapped, which lets
+# the optimizer split them into conjuncts and push those into the scan.
+
+
 def distinct_surcharge_zips(zips: DataFrame) -> DataFrame:
     """One row per five-character ZIP prefix on any surcharge list, with list flags."""
     return zips.groupBy(zip5(F.col("zipcode")).alias("zip5")).agg(
@@ -60,13 +65,13 @@ def water_rule(profile: P.Profile = P.MULTI) -> Column:
         *profile.water_state_skus
     )
     any_state = F.col("sku").isin(*profile.water_any_skus)
-    return _true(merchant & (by_state | any_state))
+    return merchant & (by_state | any_state)
 
 
 @cached_column
 def water_hint(profile: P.Profile = P.MULTI, flag: str = "has_broker_hint") -> Column:
     """Water merchant whose sheet's broker column says water, where the column exists."""
-    return _true(
+    return (
         (F.col("merchant") == profile.water_merchant)
         & F.col(flag)
         & (F.col("broker_hint") == profile.water_hint)
@@ -85,7 +90,7 @@ def water_by_hint(accepted: DataFrame, profile: P.Profile = P.MULTI) -> DataFram
 
 @cached_column
 def signature_rule(profile: P.Profile = P.SIGNATURE) -> Column:
-    return _true(F.col("sku").isin(*profile.signature_lane_skus))
+    return F.col("sku").isin(*profile.signature_lane_skus)
 
 
 def signature_lane(clean: DataFrame, profile: P.Profile = P.SIGNATURE) -> DataFrame:
@@ -95,9 +100,7 @@ def signature_lane(clean: DataFrame, profile: P.Profile = P.SIGNATURE) -> DataFr
 
 @cached_column
 def priority_rule(profile: P.Profile = P.MULTI) -> Column:
-    return _true(
-        F.col("sku").isin(*profile.signature_skus) & F.col("state").isin(*profile.priority_states)
-    )
+    return F.col("sku").isin(*profile.signature_skus) & F.col("state").isin(*profile.priority_states)
 
 
 def priority_lane(accepted: DataFrame, profile: P.Profile = P.MULTI) -> DataFrame:
@@ -110,8 +113,8 @@ def postal_rule(profile: P.Profile = P.MULTI) -> Column:
     """Surcharge ZIP, or (where the profile says so) a signature model."""
     rule = F.col("surcharge")
     if profile.postal_takes_signature_skus:
-        rule = rule | _true(F.col("sku").isin(*profile.signature_skus))
-    return _true(rule)
+        rule = rule | F.col("sku").isin(*profile.signature_skus)
+    return rule
 
 
 def postal_lane(accepted: DataFrame, zips: DataFrame, profile: P.Profile = P.MULTI) -> DataFrame:

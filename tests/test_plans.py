@@ -86,3 +86,8 @@ def test_results_do_not_depend_on_partitioning(spark, root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert again == base
+
+
+def test_lane_filters_reach_the_scan(spark, root):
+    text = plan_text(Q.water_by_hint(spark, root))
+    assert "EqualTo(merchant,Crafty)" in text and "EqualTo(broker_hint,水)" in text

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shipflow import profiles as P
 from shipflow.functions.text import digit_runs, parse_quantity, strip_edges, time_from_parts
+from shipflow.operators.common import broadcast_if_small
 from shipflow.schemas import SHEET_COLUMNS
 
 
@@ -133,7 +134,7 @@ def accepted_lines(lines: DataFrame, sheets: DataFrame,
     per-date flag table holds one row per calendar day, a bound that does not
     grow with the orders, so it is broadcast.
     """
-    from shipflow.operators.common import broadcast_if_small
+    # imported here because the sheets module builds on this one
     from shipflow.operators.sheets import validate_sheet_headers
 
     bad = validate_sheet_headers(sheets).filter(~F.col("ok")).select("sheet_id")

@@ -20,23 +20,24 @@ from shipflow.plans.prepare import SORTED_COLUMNS_MULTI, MultiPrepare, escape_pa
 from shipflow.plans.reconcile import RECONCILED_MULTI
 from shipflow.sinks.workbooks import write_workbooks
 
-_DAY = F.date_format(F.col("batch_date"), "yyyy_MM_dd")
+def _day():
+    return F.date_format(F.col("batch_date"), "yyyy_MM_dd")
 
 
 def export_workbooks(job: MultiPrepare, tracked: DataFrame, root: str) -> DataFrame:
     """Write all workbooks of a prepare job and a reconcile run; list what was written."""
     water = job.water_manifest.withColumn(
-        "_file", F.concat(F.lit("usps_order_"), _DAY, F.lit(".xlsx")))
+        "_file", F.concat(F.lit("usps_order_"), _day(), F.lit(".xlsx")))
     label = job.label_manifest.withColumn(
         "_file",
         F.concat(L.manifest_stem(F.col("batch_date"), escape_path_part(F.col("order_items")),
                                  F.col("shipping"), F.col("country")), F.lit(L.UPLOAD_SUFFIX)),
     )
     sorted_orders = job.sorted_orders.withColumn(
-        "_file", F.concat(_DAY, F.lit("_"), escape_path_part(F.col("merchant")),
+        "_file", F.concat(_day(), F.lit("_"), escape_path_part(F.col("merchant")),
                           F.lit("_sorted.xlsx")))
     tracked = tracked.withColumn(
-        "_file", F.concat(_DAY, F.lit("_"), escape_path_part(F.col("merchant")),
+        "_file", F.concat(_day(), F.lit("_"), escape_path_part(F.col("merchant")),
                           F.lit("_tracked.xlsx")))
     written = [
         ("water_manifest", write_workbooks(water, f"{root}/water_manifest", "_file",

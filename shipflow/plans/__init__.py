@@ -1,0 +1 @@
+"""End-to-end jobs and the named queries built on the operators."""

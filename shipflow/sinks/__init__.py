@@ -1,0 +1 @@
+"""Writers: partitioned tables replaced per date, and workbooks."""

@@ -1,0 +1 @@
+"""Streaming jobs: sheet ingest and reply reconciliation."""

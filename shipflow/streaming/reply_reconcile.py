@@ -111,10 +111,13 @@ def start_reply_reconcile(spark: SparkSession, landing: str, out: str, checkpoin
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    """Whether ``path`` exists, on any file system pyarrow reaches (local, HDFS, object stores)."""
+    import pyarrow.fs as pafs
+
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    fs, p = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
 TRACKED_SCHEMA = (

@@ -33,8 +33,6 @@ def ship_code(spark: SparkSession) -> None:
     import pathlib
     import zipfile
 
-    import pyarrow.fs as pafs
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
@@ -45,12 +43,20 @@ def ship_code(spark: SparkSession) -> None:
             if f.is_file() and "__pycache__" not in f.parts:
                 z.write(f, f"{pkg.name}/{f.relative_to(pkg)}")
     target = run_folder(spark, "code") + f"/{pkg.name}.zip"
-    if "://" in target:
-        fs, path = pafs.FileSystem.from_uri(target)
-    else:
-        fs, path = pafs.LocalFileSystem(), target
+    fs, path = filesystem(target)
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(path) as out:
         out.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def filesystem(path: str):
+    """(pyarrow file system, path inside it) for a local path or a URI such as hdfs://..."""
+    import pyarrow.fs as pafs
+
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    return pafs.LocalFileSystem(), path

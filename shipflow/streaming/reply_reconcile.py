@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shipflow import profiles as P
 from shipflow.operators import tracking
 from shipflow.plans.reconcile import RECONCILED_MULTI
+from shipflow.runs import filesystem
 from shipflow.schemas import LABEL_TRACKING, WATER_TRACKING
 from shipflow.sinks.files import write_partitioned
 
@@ -114,9 +115,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system pyarrow reaches (local, HDFS, object stores)."""
     import pyarrow.fs as pafs
 
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    fs, p = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    fs, p = filesystem(path)
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 

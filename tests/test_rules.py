@@ -243,3 +243,19 @@ def test_hot_keys_are_salted_without_changing_results(spark, monkeypatch):
     assert salted == plain and len(plain) == 33 and set(plain.values()) == {30, 3}
     assert {r.row_id for r in quality.drop_repeated_order_ids(df).collect()} == kept
     assert len(kept) == 6
+
+
+def test_late_sheets_and_the_first_broker_column(spark):
+    midnight = dt.datetime(2026, 3, 3, 0, 0)
+    sh = sheets(spark, [
+        {"received_at": dt.datetime(2026, 3, 2, 23, 59)},                       # on time
+        {"received_at": midnight},                                               # late, 0 h
+        {"received_at": dt.datetime(2026, 3, 4, 6, 0), "header": HEADER + [P.BROKER_HEADER]},
+        {"received_at": dt.datetime(2026, 3, 5, 0, 0), "header": HEADER + [P.BROKER_HEADER]},
+    ])
+    # sheet 2's second row has every sheet cell empty: a blank row, not counted
+    df = lines(spark, [{"sheet_id": 2}, {"sheet_id": 2, **{c: None for c in (
+        "order_id", "sku", "quantity")}}, {"sheet_id": 3}])
+    got = {r.sheet_id: (r.hours_late, r.lines, r.adds_broker_column)
+           for r in sheet_checks.late_order_sheets(sh, df).collect()}
+    assert got == {2: (0.0, 1, False), 3: (30.0, 1, True), 4: (48.0, 0, False)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm import bpe, exact_copies, language_id, language_model, near_copies, toxicity
+from shipflow.llm import bpe, decontamination, exact_copies, language_id, language_model, near_copies, repeated_passages, toxicity
 from shipflow.llm.tables import fold, read_table
 
 
@@ -55,3 +55,15 @@ def score_corpus_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def link_corpus_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and how many other texts it is linked to."""
     return near_copies.link_near_copies(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links", "copies")
+
+
+def find_corpus_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain passages of benchmark items, one row per pair."""
+    leaks = decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return leaks.select("doc_id", "item_id", "overlap_words", "equal_words")
+
+
+def remove_corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once all repeated passages of 200 bytes are cut out."""
+    rest = repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))

@@ -103,8 +103,8 @@ def codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
-    """Each document's doc_id, token_ids and decoded bytes, which equal the text's UTF-8 bytes.
+def encode_and_decode(docs: DataFrame, model: bytes, keep_text: bool = False) -> DataFrame:
+    """Each document's doc_id, token_ids and decoded bytes, which equal the text's UTF-8 bytes; and the text, if wanted.
 
     A null text counts as empty and has no ids; rows are neither dropped nor merged.
     """
@@ -119,6 +119,8 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
                 decoded = pa.array([coder.decode(np.frombuffer(ids, np.int32)).tobytes() for ids in packed], pa.binary())
                 at = pa.array(np.cumsum([0] + [len(ids) // 4 for ids in packed]), pa.int32())
                 ids = pa.ListArray.from_arrays(at, pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.record_batch([part.column("doc_id"), ids, decoded], ["doc_id", "token_ids", "decoded"])
+                yield pa.record_batch([part.column("doc_id"), ids, decoded, *([part.column("text")] * keep_text)], names)
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, "doc_id bigint, token_ids array<int>, decoded binary")
+    names = ["doc_id", "token_ids", "decoded", *(["text"] * keep_text)]
+    schema = "doc_id bigint, token_ids array<int>, decoded binary" + ", text string" * keep_text
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(run, schema)

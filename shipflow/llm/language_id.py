@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipflow.llm.arrays import slices
 from shipflow.llm.tables import text_or_empty
@@ -140,33 +141,32 @@ def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.maximum(np.where(total > 0, own, shorter), 1e-12)
 
 
-def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """Each document's doc_id, lang_pred and score.
+def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None) -> DataFrame:
+    """The documents with lang_pred and score, which replace columns of those names; ``keep`` lists the other columns to return.
 
     The score is the probability of the predicted language if all were equally
     likely beforehand. A text that is null or has no letter is ``und`` with
     score 0, and so is every text if the trees know no language.
     """
     ship_code(docs.sparkSession)
+    keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("lang_pred", "score")]
+    rest = docs.select(*keep)
+    if not trees.langs:
+        return rest.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast((trees.langs, trees.rows, trees.bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ContextTrees(*shared.value)
         names = np.array(model.langs, object)
         for batch in batches:
-            for row, data, at in slices(batch.column("text")):
+            for row, data, at in slices(batch.column("_padded")):
                 part = batch.slice(row, len(at) - 1)
                 lengths = model.code_lengths(data, at)
-                best = lengths.argmin(1)
+                letters = part.column("_letters").to_numpy(zero_copy_only=False)
+                best = np.where(letters, names[lengths.argmin(1)], UNDETERMINED)
                 score = 1 / np.exp2(np.maximum(lengths.min(1, keepdims=True) - lengths, -1000)).sum(1)
-                letters = part.column("letters").to_numpy(zero_copy_only=False)
-                yield pa.record_batch(
-                    [part.column("doc_id"), pa.array(np.where(letters, names[best], UNDETERMINED), pa.string()), pa.array(np.where(letters, score, 0.0))],
-                    ["doc_id", "lang_pred", "score"],
-                )
+                yield pa.record_batch([*part.columns[: len(keep)], pa.array(best, pa.string()), pa.array(np.where(letters, score, 0.0))], [*keep, "lang_pred", "score"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    if not trees.langs:
-        return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), padded_text().alias("text"), letters.alias("letters"))
-    return rows.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+    schema = T.StructType([*rest.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return docs.select(*keep, padded_text().alias("_padded"), letters.alias("_letters")).mapInArrow(run, schema)

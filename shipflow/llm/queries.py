@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm import bpe, decontamination, exact_copies, language_id, language_model, near_copies, repeated_passages, toxicity
+from shipflow.llm import (
+    bpe,
+    decontamination,
+    exact_copies,
+    language_id,
+    language_model,
+    licenses,
+    near_copies,
+    repeated_passages,
+    toxicity,
+)
 from shipflow.llm.tables import fold, read_table
 
 
@@ -34,7 +44,7 @@ def identify_corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     trees = language_id.ContextTrees.fit(docs.where(fold(3) != 1))
     held_out = F.coalesce(fold(3) == 1, F.lit(False))
-    return language_id.identify(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return language_id.identify(docs, trees, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def drop_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +77,8 @@ def remove_corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once all repeated passages of 200 bytes are cut out."""
     rest = repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def find_corpus_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that carry a licence notice, with the licences named."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ LEAST_BYTES = 200
 ANCHOR_BYTES = 32
 #: Bytes of contexts that one task searches at once, about.
 SEARCH_BYTES = 2 << 20
+_BATCH_BYTES = 150_000
 #: Contexts of one anchor that are searched together; beyond that they are cut finer.
 MAX_CONTEXTS = 20_000
 
@@ -105,7 +107,7 @@ def same_prefix_groups(text: np.ndarray, order: np.ndarray, size: int) -> np.nda
     row between their places parted from its neighbour at depth d.
     """
     transform = text[order - 1]
-    back = np.argsort(transform, kind="stable")
+    back = np.argsort(transform, kind="stable").astype(np.int32)
     symbols = transform[back]
     parted = np.concatenate([[True], symbols[1:] != symbols[:-1]])
     new = np.flatnonzero(parted)
@@ -117,7 +119,7 @@ def same_prefix_groups(text: np.ndarray, order: np.ndarray, size: int) -> np.nda
         marks = np.zeros(len(text) + 1, np.int32)
         marks[new + 1] = 1
         np.cumsum(marks, out=marks)
-        hit = marks[after] > marks[before]
+        hit = marks.take(after) > marks.take(before)
         new = open_rows[hit]
         parted[new] = True
         open_rows, before, after = open_rows[~hit], before[~hit], after[~hit]
@@ -132,7 +134,7 @@ def repeated_strings(contexts: pa.Array, times: np.ndarray, size: int = LEAST_BY
     data, at = text_bytes(contexts)
     sizes = np.diff(at)
     shift = np.repeat(np.arange(len(sizes)), sizes)
-    text = np.full(len(data) + len(sizes), 256, np.int64)  # each context ends in a symbol of its own kind
+    text = np.full(len(data) + len(sizes), 256, np.int16)  # each context ends in a symbol that no text has
     place = np.arange(len(data)) + shift
     text[place] = data
     groups = np.empty(len(text), np.int64)
@@ -145,13 +147,27 @@ def repeated_strings(contexts: pa.Array, times: np.ndarray, size: int = LEAST_BY
 
 def _search_task(task: pa.Table, size: int) -> pa.Table:
     """Runs of repeated strings in the contexts of a task: unit, content, and begin and end of each run."""
-    repeated = repeated_strings(task.column("context").combine_chunks(), task.column("times").to_numpy(), size)
-    _, at = text_bytes(task.column("context"))
+    task = task.sort_by("unit").combine_chunks()
+    units = task.column("unit").to_numpy()
+    lengths = np.cumsum(pa.compute.binary_length(task.column("context")).to_numpy())
+    cuts, found = np.append(np.flatnonzero(np.diff(units)) + 1, len(units)), []
+    start = 0
+    while start < len(units):  # whole units, as many as the processor's cache holds
+        fit = np.searchsorted(lengths, (lengths[start - 1] if start else 0) + _BATCH_BYTES)
+        end = cuts[np.searchsorted(cuts, max(fit, start + 1))] if fit < len(units) else len(units)
+        found.append(_search_batch(task.slice(start, end - start), size))
+        start = end
+    return pa.concat_tables(found)
+
+
+def _search_batch(batch: pa.Table, size: int) -> pa.Table:
+    repeated = repeated_strings(batch.column("context").combine_chunks(), batch.column("times").to_numpy(), size)
+    _, at = text_bytes(batch.column("context"))
     # The last bytes of a context begin no string, so no run crosses into the next one.
     change = np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]]))
     begin, end = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     own = np.searchsorted(at, begin, "right") - 1
-    keys = task.select(["unit", "content"]).take(pa.array(own))
+    keys = batch.select(["unit", "content"]).take(pa.array(own))
     return keys.append_column("begin", pa.array((begin - at[own]).astype(np.int32))).append_column("end", pa.array((end - at[own]).astype(np.int32)))
 
 
@@ -166,10 +182,12 @@ def _search(contexts: DataFrame, size: int, most: int, width: int) -> DataFrame:
     """
     units = contexts.groupBy("unit").agg(F.count("*").alias("contexts"), F.sum("times").alias("all_times")).where("all_times > 1")
     contexts = kept(contexts.join(units.select("unit", "contexts"), "unit"), "units")
-    small, large = contexts.where(F.col("contexts") <= most), contexts.where(F.col("contexts") > most)
+    # A context that occurs several times, alone in its unit, repeats as a whole.
+    alone = contexts.where("contexts = 1").select("unit", "content", F.lit(0).alias("begin"), (F.length("context") - size + 1).alias("end"))
+    small, large = contexts.where(F.col("contexts").between(2, most)), contexts.where(F.col("contexts") > most)
     total = small.agg(F.sum(F.length("context"))).first()[0] or 0
     task = F.pmod(F.xxhash64("unit"), F.lit(int(total // SEARCH_BYTES) + 1))
-    runs = small.select("unit", "content", "times", "context").groupBy(task.alias("task")).applyInArrow(lambda t: _search_task(t, size), "unit bigint, content bigint, begin int, end int")
+    runs = small.select("unit", "content", "times", "context").groupBy(task.alias("task")).applyInArrow(lambda t: _search_task(t, size), "unit bigint, content bigint, begin int, end int").unionByName(alone)
     if large.isEmpty():
         return runs
     strings = F.length("context") - size + 1

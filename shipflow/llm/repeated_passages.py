@@ -213,7 +213,9 @@ def find_repeats(docs: DataFrame, size: int = LEAST_BYTES, max_contexts: int = M
     ship_code(docs.sparkSession)
     found = kept(_contexts(docs, size), "contexts")
     again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = kept(found.join(again, "anchor").groupBy("anchor", "content", "digest", "first", "strings", "lead").agg(F.count("*").alias("times")), "shared")
+    # Written before it is grouped, so that Spark may split the join of an anchor that many texts share.
+    shared = kept(found.join(again, "anchor"), "shared-contexts")
+    shared = kept(shared.groupBy("anchor", "content", "digest", "first", "strings", "lead").agg(F.count("*").alias("times")), "shared")
     place = F.min(F.struct("digest", "first", "strings", "lead")).alias("place")
     distinct = shared.groupBy("anchor", "content").agg(F.sum("times").alias("times"), place).select("anchor", "content", "times", "place.*")
     # One text's contexts are cut out of one copy of it.

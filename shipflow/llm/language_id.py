@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipflow.llm.arrays import slices
-from shipflow.llm.tables import text_or_empty
+from shipflow.llm.tables import kept, most_frequent, text_or_empty
 from shipflow.runs import ship_code
 
 #: The most frequent four-symbol strings that a model keeps; bounds its size whatever the corpus.
@@ -99,8 +99,8 @@ class ContextTrees:
     @classmethod
     def fit(cls, docs: DataFrame, max_strings: int = MAX_STRINGS) -> ContextTrees:
         """Learn from text and lang; at most ``max_strings`` counts reach the Spark driver."""
-        counts = count_strings(docs).orderBy(F.desc("n"), "lang", "code").limit(max_strings).toPandas()
-        return cls.from_counts(counts["lang"].to_numpy(), counts["code"].to_numpy(), counts["n"].to_numpy())
+        counts = most_frequent(kept(count_strings(docs), "strings"), "n", max_strings).toArrow()
+        return cls.from_counts(np.array(counts.column("lang").to_pylist(), object), counts.column("code").to_numpy(), counts.column("n").to_numpy())
 
     @classmethod
     def from_counts(cls, lang: np.ndarray, code: np.ndarray, n: np.ndarray) -> ContextTrees:

@@ -28,3 +28,26 @@ def fold(parts: int) -> Column:
 def text_or_empty() -> Column:
     """The document's text, empty where it is null."""
     return F.coalesce(F.col("text"), F.lit(""))
+
+
+def most_frequent(table: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the largest counts, at most ``most``; rows with about the same count are in or out together.
+
+    A histogram of at most some thousand counts gives the least count, so
+    nothing is sorted and no task or driver sees more than the result.
+    """
+    size = F.floor(F.log2(F.col(count).cast("double")) * 16)
+    histogram = table.where(F.col(count) > 0).groupBy(size.alias("size")).count().collect()
+    total, least = 0, float("inf")
+    for row in sorted(histogram, key=lambda r: -r["size"]):
+        total += row["count"]
+        if total > most:
+            break
+        least = row["size"]
+    return table.where((F.col(count) > 0) & (size >= least))
+
+
+def sampled(table: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows, picked by a hash of their key, or all if there are fewer."""
+    share = most / max(table.count(), 1)
+    return table if share >= 1 else table.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))

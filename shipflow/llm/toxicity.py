@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipflow.llm.tables import text_or_empty
+from shipflow.llm.tables import sampled, text_or_empty
 from shipflow.runs import ship_code
 
-#: Labelled documents that the lexicon is learned from, at most; taken by the hash of their id.
+#: Labelled documents that the lexicon is learned from, about; taken by the hash of their id.
 MAX_LABELLED = 20_000
 #: Words and beginnings in the lexicon, at most.
 MAX_ENTRIES = 5_000
@@ -56,7 +56,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     labels and ids are ignored; without toxic documents the lexicon is empty.
     """
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = marked.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    sample = sampled(marked.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_labelled)
     texts = sample.join(docs.select("doc_id", F.lower(text_or_empty()).alias("text")), "doc_id")
     # Copies of one text are no more evidence than one of them; they share their opening.
     opening = F.xxhash64(F.substring("text", 1, 60))

@@ -121,7 +121,7 @@ class ContextTrees:
             np.add.at(longest, (rows[own >> 6], own % _SIZE), weight)
             bits[: len(contexts), :, k] = -np.log2(_with_escape(longest, shorter[contexts % _SIZE**2]))
             bits[len(contexts) :, :, k] = -np.log2(shorter)
-        return cls(langs, rows, bits.reshape(-1, len(langs)))
+        return cls(langs, rows, bits.reshape(len(bits) * _SIZE, len(langs)))
 
     def code_lengths(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Bits of each padded text under each language's tree."""

@@ -115,13 +115,14 @@ def _links_in_unit(unit: pa.Table, similarity: float) -> pa.Table:
         found = words(data, at)
         grams, ends = ngrams(found.hashes, found.rows, SHINGLE_WORDS)
         sets += [np.unique(grams[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-    block = np.array(unit.column("block").to_pylist())
+    block = unit.column("block").to_numpy()
+    low, high = unit.column("low")[0].as_py(), unit.column("high")[0].as_py()
     linked = np.zeros((len(sets), len(sets)), bool)
-    if block.min() == block.max():
+    if low == high:
         linked[:] = _compare(sets, sets, similarity)
         np.fill_diagonal(linked, False)
-    else:
-        first, second = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    elif (block == low).any() and (block == high).any():
+        first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
         found = _compare([sets[i] for i in first], [sets[i] for i in second], similarity)
         linked[np.ix_(first, second)], linked[np.ix_(second, first)] = found, found.T
     digest = unit.column("digest").combine_chunks()

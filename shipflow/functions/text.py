@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shipflow.functions.memo import cached_column
 from shipflow.profiles import CITY_TOKEN
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# (?U) makes \s cover all Unicode white space, such as the full-width space.
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def strip_edges(c: Column) -> Column:
@@ -34,7 +35,7 @@ def parse_quantity(text: Column) -> Column:
 
 # Typed time layouts as whole-text patterns, in the order they are tried:
 # 'yyyy-MM-dd HH:mm:ss', 'yyyy/M/d H:mm' and 'MM/dd/yyyy HH:mm'.
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 _SLASH_YMD = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
 _SLASH_MDY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 

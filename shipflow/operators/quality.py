@@ -65,26 +65,51 @@ def with_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _salted_join(df, repeated_keys(df, keys), keys, "inner")
 
 
-def duplicate_order_ids(accepted: DataFrame) -> DataFrame:
+def duplicate_order_ids(accepted: DataFrame, per_merchant: bool = False) -> DataFrame:
     """Every line whose order ID occurs more than once on its batch date.
 
-    All copies are reported; null IDs of one date form one group.
+    All copies are reported; null IDs of one date form one group.  With
+    ``per_merchant`` each merchant's day is checked on its own.
     """
-    return with_copies(accepted, ORDER_KEY)
+    return with_copies(accepted, _keys(ORDER_KEY, per_merchant))
 
 
-def drop_repeated_order_ids(accepted: DataFrame) -> DataFrame:
+def _keys(keys: Sequence[str], per_merchant: bool) -> tuple[str, ...]:
+    return ("merchant", *keys) if per_merchant else tuple(keys)
+
+
+def drop_repeated_order_ids(accepted: DataFrame, per_merchant: bool = False) -> DataFrame:
     """Lines whose order ID occurs exactly once on its date; no copy of a repeat is kept."""
-    return _salted_join(accepted, repeated_keys(accepted, ORDER_KEY), ORDER_KEY, "left_anti")
+    keys = _keys(ORDER_KEY, per_merchant)
+    return _salted_join(accepted, repeated_keys(accepted, keys), keys, "left_anti")
 
 
-def duplicate_recipients(accepted: DataFrame) -> DataFrame:
+def duplicate_recipients(accepted: DataFrame, per_merchant: bool = False) -> DataFrame:
     """Distinct orders of one store to the same recipient and address on one day.
 
     Runs on the lines left after repeated IDs are removed, so two lines of one
     order are never reported here.
     """
-    return with_copies(drop_repeated_order_ids(accepted), RECIPIENT_KEY)
+    once = drop_repeated_order_ids(accepted, per_merchant)
+    return with_copies(once, _keys(RECIPIENT_KEY, per_merchant))
+
+
+def run_findings(accepted: DataFrame) -> DataFrame:
+    """What one merchant's day reports before labels are bought: one row per line and finding.
+
+    Repeated order IDs, repeated recipients among the other lines, and
+    addresses without a space; ``copies`` is the size of the repeated group.
+    """
+    found = {
+        "duplicate_order_id": duplicate_order_ids(accepted, per_merchant=True),
+        "duplicate_recipient": duplicate_recipients(accepted, per_merchant=True),
+        "address_no_space": address_no_space(accepted).withColumn("copies", F.lit(None).cast("bigint")),
+    }
+    rows = [
+        df.select("row_id", F.lit(code).alias("finding"), "batch_date", "merchant", "order_id", "copies")
+        for code, df in found.items()
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
 def address_no_space(accepted: DataFrame) -> DataFrame:

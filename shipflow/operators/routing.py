@@ -158,7 +158,7 @@ def route(lines: DataFrame, zips: DataFrame, profile: P.Profile = P.MULTI,
     if profile.hint_mode == "or":
         if sheets is None:
             raise ValueError("the single profile needs the sheets to read per-merchant headers")
-        per_merchant = F.broadcast(merchant_broker_hint_presence(sheets))
+        per_merchant = merchant_broker_hint_presence(sheets)
         df = df.join(per_merchant, ["batch_date", "merchant"], "left").withColumn(
             "merchant_has_broker_hint", _true(F.col("merchant_has_broker_hint"))
         )

@@ -19,7 +19,7 @@ def validate_sheet_headers(sheets: DataFrame) -> DataFrame:
     required = F.array(*[F.lit(h) for h in P.REQUIRED_HEADERS])
     known = F.array(*[F.lit(h) for h in P.REQUIRED_HEADERS + P.OPTIONAL_HEADERS])
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    missing = F.filter(required, lambda h: ~F.array_contains(header, h))
+    missing = F.filter(required, lambda h: ~F.coalesce(F.array_contains(header, h), F.lit(False)))
     extra = F.filter(header, lambda h: ~F.coalesce(F.array_contains(known, h), F.lit(False)))
     return sheets.select(
         "sheet_id", "batch_date", "merchant", "file_name",
@@ -28,11 +28,6 @@ def validate_sheet_headers(sheets: DataFrame) -> DataFrame:
     )
 
 
-def accepted_sheets(sheets: DataFrame) -> DataFrame:
-    """Sheets whose header row has every required column; only their rows load."""
-    return validate_sheet_headers(sheets).filter("ok").select("sheet_id")
-
-
 def late_order_sheets(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     """Sheets received at or after the midnight that ends their batch date.
 

@@ -100,6 +100,23 @@ def join_tracking(lines: DataFrame, replies: DataFrame,
     return joined.drop("order_key", "_salt")
 
 
+def join_tracking_of_merchant(lines: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each line with the replies of its date and order key that name its merchant or none.
+
+    The join is on date and order key alone, so a reply without a merchant is
+    not copied for each merchant of its date.
+    """
+    r = cast_order_key(replies).filter(F.col("order_key").isNotNull()).select(
+        F.col("batch_date").alias("_date"), F.col("order_key").alias("_key"), F.lit(0).alias("_zero"),
+        F.col("merchant").alias("_merchant"), "tracking_number", "cost",
+    )
+    keyed = with_null_salt(cast_order_key(lines), "row_id")
+    same = (F.col("batch_date") == F.col("_date")) & (F.col("order_key") == F.col("_key"))
+    own = F.col("_merchant").isNull() | (F.col("_merchant") == F.col("merchant"))
+    joined = keyed.join(r, same & (F.col("_salt") == F.col("_zero")) & own, "left")
+    return joined.drop("order_key", "_salt", "_date", "_key", "_zero", "_merchant")
+
+
 def unit_handling_fee(tracked: DataFrame, profile: P.Profile = P.MULTI) -> DataFrame:
     """Keep the label cost as ``label_cost`` and add the per-unit handling fee to ``cost``."""
     return tracked.withColumns(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shipflow import profiles as P
 from shipflow.functions import labels as L
 from shipflow.operators import clean, enrich, ordering, quality, reports, routing
-from shipflow.sinks.files import write_partitioned, write_replacing_dates
+from shipflow.sinks.files import write_replacing_dates
 
 SORTED_COLUMNS_MULTI = (
     "row_id", "batch_date", "merchant", "order_id", "sku", "quantity", "lane", "broker",
@@ -121,8 +121,8 @@ class MultiPrepare(PrepareResult):
 class SinglePrepare(PrepareResult):
     """Single-merchant prepare: each (batch date, merchant) is its own run.
 
-    Only the no-space address check applies, and duplicate IDs are counted
-    per merchant.
+    Only the no-space address check applies, and repeated order IDs and
+    recipients are counted per merchant.
     """
 
     profile = P.SINGLE
@@ -137,9 +137,9 @@ class SinglePrepare(PrepareResult):
 
     @functools.cached_property
     def findings(self) -> dict[str, DataFrame]:
-        per_merchant = ["batch_date", "merchant", "order_id"]
         return {
-            "duplicate_order_ids": quality.with_copies(self.accepted, per_merchant),
+            "duplicate_order_ids": quality.duplicate_order_ids(self.accepted, per_merchant=True),
+            "duplicate_recipients": quality.duplicate_recipients(self.accepted, per_merchant=True),
             "address_no_space": quality.address_no_space(self.accepted),
         }
 
@@ -181,8 +181,8 @@ class SignaturePrepare(PrepareResult):
     @functools.cached_property
     def findings(self) -> dict[str, DataFrame]:
         return {
-            "duplicate_order_ids": quality.duplicate_order_ids(self.accepted),
-            "duplicate_recipients": quality.duplicate_recipients(self.accepted),
+            "duplicate_order_ids": quality.duplicate_order_ids(self.accepted, per_merchant=True),
+            "duplicate_recipients": quality.duplicate_recipients(self.accepted, per_merchant=True),
             "audit_addresses": quality.audit_addresses(self.accepted),
         }
 
@@ -234,22 +234,27 @@ def escape_path_part(c):
 
 
 def write_prepare(result: PrepareResult, out_root: str, fmt: str = "parquet") -> None:
-    """Write every output of a prepare job under ``out_root``, replacing its dates.
+    """Write every output of a prepare job under ``out_root``, replacing the dates of its sheets.
+
+    A merchant, upload group or finding that the new run no longer has is gone
+    from the outputs, which are read with ``read_present``.
 
     Layout: ``rejects/``, ``findings/{name}/``, ``summary/``, ``water_manifest/``,
     ``label_manifest/`` (one folder per upload group), ``file_index/``,
     ``sorted_orders/`` (per date and merchant, in pick order) and
     ``totals/{name}/``.
     """
-    write_partitioned(result.rejects, f"{out_root}/rejects", ["batch_date"], fmt)
+    def write(df: DataFrame, name: str, partition_cols=("batch_date",), sort_cols=()) -> None:
+        write_replacing_dates(df, result.sheets, f"{out_root}/{name}", fmt, partition_cols, sort_cols)
+
+    write(result.rejects, "rejects")
     for name, df in result.findings.items():
-        write_partitioned(df, f"{out_root}/findings/{name}", ["batch_date"], fmt)
+        write(df, f"findings/{name}")
     if result.summary is not None:
-        write_partitioned(result.summary, f"{out_root}/summary", ["batch_date"], fmt)
-    write_partitioned(result.sorted_orders, f"{out_root}/sorted_orders",
-                      ["batch_date", "merchant"], fmt, sort_cols=["pick_seq"])
+        write(result.summary, "summary")
+    write(result.sorted_orders, "sorted_orders", ["batch_date", "merchant"], ["pick_seq"])
     if result.water_manifest is not None:
-        write_partitioned(result.water_manifest, f"{out_root}/water_manifest", ["batch_date"], fmt)
+        write(result.water_manifest, "water_manifest")
     if result.label_manifest is not None:
         if result.profile.name == "multi":
             m = result.label_manifest.withColumn(
@@ -265,8 +270,8 @@ def write_prepare(result: PrepareResult, out_root: str, fmt: str = "parquet") ->
                                          escape_path_part(F.col("order_items")), F.col("shipping")),
                          F.lit(L.UPLOAD_SUFFIX)),
             )
-        write_partitioned(m, f"{out_root}/label_manifest", ["batch_date", "upload_file"], fmt)
+        write(m, "label_manifest", ["batch_date", "upload_file"])
     if result.file_index is not None:
-        write_replacing_dates(result.file_index, result.sheets, f"{out_root}/file_index", fmt)
+        write(result.file_index, "file_index")
     for name, df in result.totals.items():
-        write_partitioned(df, f"{out_root}/totals/{name}", ["batch_date"], fmt)
+        write(df, f"totals/{name}")

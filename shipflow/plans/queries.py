@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shipflow import profiles as P
 from shipflow.functions.labels import destination_country
-from shipflow.operators import clean, enrich, ordering, quality, reports, routing, sheets, tracking
+from shipflow.operators import clean, costs, enrich, ordering, quality, reports, routing, sheets, tracking
 from shipflow.plans import prepare, reconcile
 from shipflow.plans.exports import export_workbooks
 from shipflow.plans.rerun import rerun_prepare
@@ -542,6 +542,27 @@ def missing_reply_files(spark, root):
     )
 
 
+def single_run_findings(spark, root):
+    """What each merchant's day reports before labels are bought, checked on its own."""
+    return quality.run_findings(_accepted(_t(spark, root), P.SINGLE))
+
+
+def assign_labels_to_orders(spark, root):
+    """Every label with its order line and merchant, even if it was filed late."""
+    t = _t(spark, root)
+    return costs.assign_labels_to_orders(t.label_tracking, t.water_tracking, _accepted(t))
+
+
+def voided_label_refunds(spark, root):
+    """Voided and failed labels per merchant and day, so that they are not billed."""
+    return costs.voided_label_refunds(assign_labels_to_orders(spark, root))
+
+
+def carrier_cost_by_zone(spark, root):
+    """What labels cost per carrier, service and zone, to check the lane rules against."""
+    t = _t(spark, root)
+    return costs.carrier_cost_by_zone(t.label_tracking, t.surcharge_zips)
+
 
 # ---- exports and reruns ---------------------------------------------------
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shipflow import profiles as P
 from shipflow.operators import clean, enrich, tracking
 from shipflow.plans import prepare
-from shipflow.sinks.files import write_partitioned
+from shipflow.sinks.files import write_replacing_dates
 
 RECONCILED_MULTI = (
     "row_id", "batch_date", "merchant", "order_id", "sku", "quantity", "tracking_number",
@@ -71,8 +71,7 @@ def joined_single(sheets, lines, catalog, zips, label_tracking, water_tracking)
     Each (batch date, merchant) is its own run.  A run reads the label
     replies of its own merchant's upload groups and all water replies of its
     date (flat price, blank address), and joins them to its clean lines with
-    raw SKUs.  Water rows are offered to each merchant of their date: a join
-    on batch date against the few merchants of that date.
+    raw SKUs.  Water rows name no merchant and match any merchant's line.
     """
     accepted = clean.accepted_lines(lines, sheets, P.SINGLE)
     routed = prepare.route_single(accepted, zips, sheets)
@@ -83,15 +82,10 @@ def joined_single(sheets, lines, catalog, zips, label_tracking, water_tracking)
         "batch_date", "merchant", "order_id", "tracking_number", "cost"
     )
     clean_lines = clean.drop_blank_rows(lines)
-    merchants_of_date = clean_lines.select("batch_date", "merchant").distinct()
-    water_rows = (
-        tracking.water_flat_cost(water_tracking)
-        .select("batch_date", "order_id", "tracking_number", "cost")
-        .join(merchants_of_date, "batch_date", "inner")
+    water_rows = tracking.water_flat_cost(water_tracking).select(
+        "batch_date", F.lit(None).cast("string").alias("merchant"), "order_id", "tracking_number", "cost"
     )
-    replies = label_rows.unionByName(water_rows)
-    return tracking.join_tracking(clean_lines, replies, reply_cols=(),
-                                  keys=("batch_date", "merchant"))
+    return tracking.join_tracking_of_merchant(clean_lines, label_rows.unionByName(water_rows))
 
 
 def reconcile_single(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:
@@ -100,6 +94,6 @@ def reconcile_single(sheets, lines, catalog, zips, label_tracking, water_trackin
     return tracking.flat_handling_fee(joined, P.SINGLE).select(*RECONCILED_SINGLE)
 
 
-def write_reconciled(df: DataFrame, out_root: str, fmt: str = "parquet") -> None:
-    """Write tracked orders per batch date and merchant, replacing those partitions."""
-    write_partitioned(df, f"{out_root}/tracked_orders", ["batch_date", "merchant"], fmt)
+def write_reconciled(df: DataFrame, dates: DataFrame, out_root: str, fmt: str = "parquet") -> None:
+    """Write tracked orders per batch date and merchant, replacing every date in ``dates``."""
+    write_replacing_dates(df, dates, f"{out_root}/tracked_orders", fmt, ["batch_date", "merchant"])

@@ -4,7 +4,7 @@ When a date's sheets or replies change (a late sheet, a corrected file), the
 jobs run again over that date's inputs only, read with a batch-date filter
 that prunes everything else, and their outputs replace that date's
 partitions; other dates' outputs stay as they are.  The file index of a
-rerun date is replaced even when it becomes empty.
+rerun date is replaced even when it becomes empty, and so is every other output.
 """
 
 from __future__ import annotations
@@ -37,5 +37,5 @@ def rerun_reconcile(t: Tables, dates: Sequence[date], out_root: str) -> DataFram
         _on(t.sheet_files, dates), _on(t.order_lines, dates), t.sku_catalog, t.surcharge_zips,
         _on(t.label_tracking, dates), _on(t.water_tracking, dates),
     )
-    reconcile.write_reconciled(tracked, out_root)
+    reconcile.write_reconciled(tracked, _on(t.sheet_files, dates), out_root)
     return tracked

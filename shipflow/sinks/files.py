@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,19 +48,41 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     writer.format(fmt).save(path)
 
 
-def write_replacing_dates(df: DataFrame, dates: DataFrame, path: str,
-                          fmt: str = "parquet") -> None:
-    """Write a per-date table so that every date in ``dates`` is replaced, even when empty.
+def write_replacing_dates(df: DataFrame, dates: DataFrame, path: str, fmt: str = "parquet",
+                          partition_cols: Sequence[str] = ("batch_date",),
+                          sort_cols: Sequence[str] = ()) -> None:
+    """Write a table so that every date in ``dates`` is replaced as a whole.
 
-    A dynamic overwrite only touches partitions that receive rows, so a date
-    whose new content is empty would keep its old rows.  Each date of the run
-    therefore also gets one marker row with ``entry_present`` false; readers
-    keep rows where it is true.
+    A dynamic overwrite only touches partitions that receive rows, so a
+    merchant or upload group that was withdrawn would keep its old rows.  Each
+    stored partition of the dates, and each date itself where the table is cut
+    by date alone, therefore gets one marker row with ``entry_present`` false;
+    :func:`read_present` leaves the markers out.
     """
-    present = df.withColumn("entry_present", F.lit(True))
-    markers = dates.select("batch_date").distinct().withColumn("entry_present", F.lit(False))
-    both = present.unionByName(markers, allowMissingColumns=True)
-    write_partitioned(both, path, ["batch_date"], fmt)
+    spark, days = df.sparkSession, dates.select("batch_date").distinct()
+    markers = days
+    if len(partition_cols) > 1:
+        stored = _read_stored(spark, path, fmt)
+        markers = None if stored is None else (
+            stored.select(*partition_cols).distinct().join(days, "batch_date", "left_semi")
+        )
+    out = df.withColumn("entry_present", F.lit(True))
+    if markers is not None:
+        # The stored partitions are listed before any of them is replaced.
+        listed = markers.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in partition_cols])
+        listed = spark.createDataFrame(listed.toArrow())
+        out = out.unionByName(listed.withColumn("entry_present", F.lit(False)), allowMissingColumns=True)
+    write_partitioned(out, path, partition_cols, fmt, sort_cols)
+
+
+def _read_stored(spark, path: str, fmt: str) -> DataFrame | None:
+    """The table as stored, or None where nothing has been written yet."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_present(spark, path: str, fmt: str = "parquet") -> DataFrame:
@@ -70,7 +93,7 @@ def read_present(spark, path: str, fmt: str = "parquet") -> DataFrame:
 SORTED_ORDERS_SCHEMA = (
     "row_id bigint, order_id string, sku string, quantity int, lane string, broker string, "
     "carrier string, tracking_number string, pick_seq int, item_label string, "
-    "shipment_weight decimal(21,3), batch_date date, merchant string"
+    "shipment_weight decimal(21,3), entry_present boolean, batch_date date, merchant string"
 )
 
 
@@ -78,4 +101,5 @@ def read_sorted_orders(spark, path: str) -> DataFrame:
     """Sorted orders written per (batch_date, merchant), with their declared types."""
     cols = ["row_id", "batch_date", "merchant", "order_id", "sku", "quantity", "lane", "broker",
             "carrier", "tracking_number", "pick_seq", "item_label", "shipment_weight"]
-    return spark.read.schema(SORTED_ORDERS_SCHEMA).parquet(path).select(*cols)
+    stored = spark.read.schema(SORTED_ORDERS_SCHEMA).parquet(path)
+    return stored.filter(F.coalesce("entry_present", F.lit(True))).select(*cols)

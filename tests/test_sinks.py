@@ -89,6 +89,38 @@ def test_rerun_replaces_only_its_date(spark, data_dir, scratch):
     assert all(r[0] % 2 == 0 for r in got)
 
 
+def test_rerun_drops_what_was_withdrawn(spark, data_dir, scratch):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    out = f"{scratch}/prep"
+    job = prepare.prepare_multi(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips)
+    prepare.write_prepare(job, out)
+    day = job.water_manifest.select("batch_date").first()[0]
+    merchant = t.order_lines.where(F.col("batch_date") == day).select("merchant").first()[0]
+    outputs = ["rejects", "water_manifest", "label_manifest", "sorted_orders", "file_index", "findings/duplicate_order_ids", "totals/units_by_sku"]
+
+    def stored():
+        rows = {name: read_present(spark, f"{out}/{name}").collect() for name in outputs}
+        on_day = {name: [r for r in found if r.batch_date == day] for name, found in rows.items()}
+        return on_day, {name: sorted(str(r) for r in found if r.batch_date != day) for name, found in rows.items()}
+
+    before, others = stored()
+    assert before["water_manifest"] and before["label_manifest"] and before["sorted_orders"]
+
+    class Withdrawn(Tables):
+        @property
+        def order_lines(self):
+            # the day keeps one line of one merchant; everything else is withdrawn
+            lines = super().order_lines
+            kept = job.sorted_orders.where((F.col("batch_date") == day) & (F.col("lane") != "water")).agg(F.min("row_id")).first()[0]
+            return lines.where((F.col("batch_date") != day) | (F.col("row_id") == kept))
+
+    rerun_prepare(Withdrawn(spark, t.root), [day], out)
+    after, others_after = stored()
+    assert others_after == others and merchant
+    assert not after["rejects"] and not after["water_manifest"] and not after["findings/duplicate_order_ids"]
+    assert len(after["sorted_orders"]) == 1 and len(after["label_manifest"]) <= 1 and len(after["file_index"]) <= 1
+
+
 def test_ingest_writes_orders_and_rejects_per_date(spark, data_dir, scratch):
     from shipflow.plans.ingest import ingest
 
@@ -155,7 +187,7 @@ def test_rerun_reconcile_replaces_only_its_date(spark, data_dir, scratch):
     out = f"{scratch}/rec"
     reconcile.write_reconciled(reconcile.reconcile_multi(
         t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips, t.label_tracking,
-        t.water_tracking), out)
+        t.water_tracking), t.sheet_files, out)
     before = spark.read.parquet(f"{out}/tracked_orders")
     first = t.sheet_files.agg(F.min("batch_date")).first()[0]
     cols = sorted(before.columns)

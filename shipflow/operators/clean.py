@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shipflow import profiles as P
 from shipflow.functions.text import digit_runs, parse_quantity, strip_edges, time_from_parts
-from shipflow.operators.common import broadcast_if_small
 from shipflow.schemas import SHEET_COLUMNS
 
 
@@ -129,8 +128,7 @@ def accepted_lines(lines: DataFrame, sheets: DataFrame,
     does so; times parsed; ``has_broker_hint`` of the line's batch date.
     Other text is left exactly as typed.  Repeats are kept: they are reported,
     not removed.  Rows of sheets whose header row lacks a required column are
-    held back (their cells cannot be trusted to sit under the right header);
-    such sheets are few, so they are broadcast after a size check.  The
+    held back (their cells cannot be trusted to sit under the right header).  The
     per-date flag table holds one row per calendar day, a bound that does not
     grow with the orders, so it is broadcast.
     """
@@ -138,7 +136,7 @@ def accepted_lines(lines: DataFrame, sheets: DataFrame,
     from shipflow.operators.sheets import validate_sheet_headers
 
     bad = validate_sheet_headers(sheets).filter(~F.col("ok")).select("sheet_id")
-    lines = lines.join(broadcast_if_small(bad), "sheet_id", "left_anti")
+    lines = lines.join(bad, "sheet_id", "left_anti")
     clean = drop_blank_rows(lines)
     typed = clean.withColumn("quantity", parse_quantity(F.col("quantity"))).filter(
         F.col("quantity").isNotNull()

@@ -1,5 +1,4 @@
-"""Building blocks shared by the operators: size-checked broadcast, null-safe
-key joins, and numbering and top-k inside groups that stay balanced when one
+"""Building blocks shared by the operators: null-safe key joins, and numbering and top-k inside groups that stay balanced when one
 group holds a large share of all rows.
 """
 
@@ -9,32 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Lookup tables (catalog, ZIP lists, per-date flags) are broadcast only after
-# a bounded count proves them below this many rows; larger ones are joined
-# with a shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_SMALL: dict[tuple, bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so its cost is bounded
-    whatever the table's size; the answer is remembered per plan and set of
-    input files, so a lookup used by several steps is counted once, while a
-    table that has gained files is counted again.  Beyond the bound the
-    planner picks a shuffle join (or adaptive execution converts it at run
-    time).
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
 
+from shipflow.runs import kept
 
 def _rename(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     return df.withColumnsRenamed({k: prefix + k for k in keys})
@@ -61,106 +36,36 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return out.drop(*["_r_" + k for k in keys])
 
 
-def _sortable(df: DataFrame, name: str) -> Column:
-    """A column whose natural order equals ``name``'s, as a type with plain SQL literals.
-
-    Dates and timestamps become fixed-width text, which sorts the same way.
-    """
-    t = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(t, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
-    if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return c
-
-
-def _sort_key(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Struct ordering rows by ``cols`` ascending with nulls last: (is null, value) pairs."""
-    fields = []
-    for i, c in enumerate(cols):
-        fields += [F.col(c).isNull().alias(f"n{i}"), _sortable(df, c).alias(f"v{i}")]
-    return F.struct(*fields)
-
-
-def _sql_literal(v, typ: T.DataType) -> str:
-    """Exact SQL literal of one sort-key value of type ``typ``."""
-    if v is None:
-        return f"CAST(NULL AS {typ.simpleString()})"
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, str):
-        return f"CAST(unhex('{v.encode('utf-8').hex()}') AS STRING)"
-    return f"CAST({v!r} AS {typ.simpleString()})"
-
-
-def _key_literal(values, key_type: T.StructType) -> str:
-    parts = []
-    for v, f in zip(values, key_type.fields):
-        parts += [f"'{f.name}'", _sql_literal(v, f.dataType)]
-    return f"named_struct({', '.join(parts)})"
-
-
-def _bucket_sql(col: str, bounds: list[str], lo: int, hi: int) -> str:
-    """Number of ``bounds`` at or below ``col`` (known to lie in [lo, hi]), by binary search."""
-    if lo == hi:
-        return str(lo)
-    mid = (lo + hi + 1) // 2
-    return (f"CASE WHEN {col} >= {bounds[mid - 1]} THEN {_bucket_sql(col, bounds, mid, hi)} "
-            f"ELSE {_bucket_sql(col, bounds, lo, mid - 1)} END")
-
-
-# Inputs of at most this many rows are numbered with one window per group: no
-# group can then hold more rows than one task sorts comfortably.
-SMALL_INPUT_ROWS = 2_000_000
-
-
 def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                    name: str, buckets: int | None = None, oversample: int = 32,
-                    small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+                    name: str) -> DataFrame:
     """Number the rows of each group 1, 2, 3 ... by ``order_cols`` (ascending, nulls last).
 
-    The last order column must be unique so the order is total.  A window per
-    group would put a whole group, however large, in one task.  Instead the
-    rows are cut into ``buckets`` ranges of the full sort key (group, order),
-    with split keys taken from a small hashed sample: a large group spans many
-    buckets.  Rows are numbered inside each (group, bucket), and each bucket
-    adds the row count of the group's earlier buckets, read from a per-(group,
-    bucket) count table.  Buckets are computed from the row values, so every
-    use of them agrees, whatever the physical partitioning.  An input of at
-    most ``small_rows`` rows (checked with a bounded count) skips the sampling:
-    no group can be larger than that, so one window per group is safe.
+    A window per group would put a whole group, however large, in one task.
+    Instead the rows are range-partitioned and sorted by (group, order), so a
+    large group spans many tasks, and each row's place in that order is
+    written down with it.  A group's part in one task is consecutive, so a
+    row's number is its distance from the part's first row plus the rows in the
+    group's earlier parts.  There is one such count per group and task.
+
+    The placed rows are kept in the run folder: the numbers then come from one
+    fixed order, even where a lost executor makes Spark repeat a step.  Select
+    the columns that are needed before numbering.
     """
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
-    if df.limit(small_rows + 1).count() <= small_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
-    spark = df.sparkSession
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_key", _sort_key(df, [*group_cols, *order_cols]))
-    key_type = keyed.schema["_key"].dataType
-    total = df.count()
-    bounds: list[str] = []
-    if total > 0 and n > 1:
-        step = max(1, total // (n * oversample))
-        unique = order_cols[-1]
-        sample = keyed.filter(F.pmod(F.xxhash64(F.col(unique)), F.lit(step)) == 0)
-        keys = [r[0] for r in sample.select("_key").orderBy("_key").collect()]
-        picks = sorted({min(len(keys) - 1, (i * len(keys)) // n) for i in range(1, n)}) if keys else []
-        bounds = [_key_literal(tuple(keys[i]), key_type) for i in picks]
-    bucket = F.expr(_bucket_sql("_key", bounds, 0, len(bounds))) if bounds else F.lit(0)
-    b = keyed.withColumn("_bucket", bucket).drop("_key")
-    local = b.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order))
+    keys = [F.col(c).asc_nulls_last() for c in [*group_cols, *order_cols]]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = kept(ordered.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    # The upper bits of a place are the task's number, the lower 33 the row's.
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    parts = placed.groupBy(*group_cols, "_part").agg(
+        F.min("_place").alias("_first"), F.count("*").alias("_rows")
     )
-    counts = b.groupBy(*group_cols, "_bucket").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = join_on_keys(local, offsets, [*group_cols, "_bucket"], "inner", null_safe=group_cols)
-    seq = (F.col("_local") + F.col("_offset")).cast("int")
-    return out.withColumn(name, seq).drop("_bucket", "_local", "_offset")
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    out = join_on_keys(placed, parts, [*group_cols, "_part"], "inner", null_safe=group_cols)
+    number = F.col("_place") - F.col("_first") + F.col("_before") + 1
+    return out.withColumn(name, number.cast("int")).drop("_place", "_part", "_first", "_before")
 
 
 def top_k_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from shipflow import profiles as P
 from shipflow.functions import labels as L
-from shipflow.operators.common import broadcast_if_small
 
 
 def join_sku_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add unit weight, dimensions and ``shipment_weight`` by exact SKU match.
 
     Unknown and null SKUs keep the line with null weight.  The catalog is a
-    fixed lookup with unique keys, broadcast after a size check, so the join
-    neither shuffles the lines nor multiplies them.
+    lookup with unique keys, so the join never multiplies lines; Spark
+    broadcasts it as long as it is small.
     """
-    cat = broadcast_if_small(catalog.select("sku", "weight", "length", "width", "height"))
+    cat = catalog.select("sku", "weight", "length", "width", "height")
     out = lines.join(cat, "sku", "left")
     return out.withColumn("shipment_weight", L.shipment_weight(F.col("weight"), F.col("quantity")))
 
@@ -158,10 +157,9 @@ def manifest_file_index_single(manifest: DataFrame) -> DataFrame:
 def catalog_gaps(accepted: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ordered SKUs that match no catalog key exactly, with their volume.
 
-    The anti-join runs against the broadcast catalog; the aggregate is
-    partial per task before its shuffle.
+    The aggregate is partial per task before its shuffle.
     """
-    keys = broadcast_if_small(catalog.select("sku"))
+    keys = catalog.select("sku")
     missing = accepted.filter(F.col("sku").isNotNull()).join(keys, "sku", "left_anti")
     return missing.groupBy("sku").agg(
         F.count("*").alias("lines"),

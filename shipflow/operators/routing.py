@@ -15,7 +15,6 @@ from shipflow import profiles as P
 from shipflow.functions.memo import cached_column
 from shipflow.functions.text import zip5
 from shipflow.operators.clean import merchant_broker_hint_presence
-from shipflow.operators.common import broadcast_if_small
 
 
 def _true(c: Column) -> Column:
@@ -39,9 +38,9 @@ def with_surcharge(lines: DataFrame, zips: DataFrame) -> DataFrame:
     """Add ``zip5``, ``on_remote``, ``on_das`` and ``surcharge`` to each line.
 
     The prefix table has unique keys, so the left join never multiplies
-    lines; it is a fixed lookup list, broadcast after a size check.
+    lines.
     """
-    flags = broadcast_if_small(distinct_surcharge_zips(zips))
+    flags = distinct_surcharge_zips(zips)
     out = lines.withColumn("zip5", zip5(F.col("zip"))).join(flags, "zip5", "left")
     return out.withColumns(
         {

@@ -1,8 +1,8 @@
 """Ingest job: order sheets into a typed orders table, rejects quarantined.
 
 Orders are written per (batch_date, merchant) and rejects per batch_date,
-both with dynamic partition overwrite, so ingesting a date again (after a
-late or corrected sheet) replaces only that date's partitions.
+so ingesting a date again (after a late or corrected sheet) replaces that date
+as a whole and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 
 from shipflow import profiles as P
 from shipflow.operators import clean
-from shipflow.sinks.files import write_partitioned
+from shipflow.sinks.files import write_replacing_dates
 
 
 def ingest(sheets: DataFrame, lines: DataFrame, out_root: str,
            profile: P.Profile = P.MULTI) -> DataFrame:
-    """Write the accepted lines and the rejects under ``out_root``; return the accepted lines."""
+    """Write the accepted lines and the rejects under ``out_root``; return the accepted lines.
+
+    The outputs are read with ``read_present``.
+    """
     accepted = clean.accepted_lines(lines, sheets, profile)
     rejects = clean.order_rejects(clean.drop_blank_rows(lines))
-    write_partitioned(rejects, f"{out_root}/rejects", ["batch_date"])
-    write_partitioned(accepted, f"{out_root}/orders", ["batch_date", "merchant"])
+    write_replacing_dates(rejects, sheets, f"{out_root}/rejects")
+    write_replacing_dates(accepted, sheets, f"{out_root}/orders", partition_cols=["batch_date", "merchant"])
     return accepted

@@ -4,8 +4,8 @@ orders, the file index and pick-list totals.
 One job covers every batch date and merchant at once: each rule is a column
 expression or a keyed aggregate, so dates never interfere with each other and
 the result does not depend on which dates run together.  The routed frame
-feeds several sinks; it is built once per job as a lazy plan and Spark's
-exchange reuse shares its shuffles between sinks.
+feeds several sinks; a job that writes them all keeps that frame in the run
+folder first, so the orders are cleaned and routed once.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shipflow import profiles as P
 from shipflow.functions import labels as L
 from shipflow.operators import clean, enrich, ordering, quality, reports, routing
+from shipflow.runs import kept
 from shipflow.sinks.files import write_replacing_dates
 
 SORTED_COLUMNS_MULTI = (
@@ -63,6 +64,17 @@ class PrepareResult:
     def weighed(self) -> DataFrame:
         return enrich.join_sku_catalog(self.routed, self.catalog)
 
+    def keep_lines(self) -> None:
+        """Write the routed lines (weighed, where there is a catalog) once; all later outputs read them."""
+        columns = self.accepted.columns
+        lines = kept(self.routed if self.catalog is None else self.weighed, "lines")
+        self.accepted, self.routed, self.weighed = lines.select(*columns), lines, lines
+
+    def in_pick_order(self, lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        """The lines numbered by ``pick_seq``, with those of ``columns`` that they have."""
+        needed = lines.select(*[c for c in lines.columns if c in (*columns, *ordering.PICKING_KEYS)])
+        return ordering.pick_sequence(needed, self.profile)
+
     @functools.cached_property
     def summary(self) -> DataFrame | None:
         return quality.validation_summary(self.sheets, self.accepted)
@@ -99,8 +111,8 @@ class MultiPrepare(PrepareResult):
 
     @functools.cached_property
     def sorted_orders(self) -> DataFrame:
-        sequenced = enrich.with_item_label(ordering.pick_sequence(self.weighed, self.profile))
-        return sequenced.select(*SORTED_COLUMNS_MULTI)
+        sequenced = self.in_pick_order(self.weighed, SORTED_COLUMNS_MULTI)
+        return enrich.with_item_label(sequenced).select(*SORTED_COLUMNS_MULTI)
 
     @functools.cached_property
     def file_index(self) -> DataFrame:
@@ -145,8 +157,8 @@ class SinglePrepare(PrepareResult):
 
     @functools.cached_property
     def sorted_orders(self) -> DataFrame:
-        sequenced = enrich.with_item_label(ordering.pick_sequence(self.weighed, self.profile))
-        return sequenced.select(*SORTED_COLUMNS_SINGLE)
+        sequenced = self.in_pick_order(self.weighed, SORTED_COLUMNS_SINGLE)
+        return enrich.with_item_label(sequenced).select(*SORTED_COLUMNS_SINGLE)
 
     @functools.cached_property
     def file_index(self) -> DataFrame:
@@ -188,7 +200,7 @@ class SignaturePrepare(PrepareResult):
 
     @functools.cached_property
     def sorted_orders(self) -> DataFrame:
-        return ordering.pick_sequence(self.routed, self.profile).select(*SORTED_COLUMNS_SIGNATURE)
+        return self.in_pick_order(self.routed, SORTED_COLUMNS_SIGNATURE).select(*SORTED_COLUMNS_SIGNATURE)
 
     water_manifest = label_manifest = file_index = None
     totals: dict = {}
@@ -240,12 +252,14 @@ def write_prepare(result: PrepareResult, out_root: str, fmt: str = "parquet") ->
     from the outputs, which are read with ``read_present``.
 
     Layout: ``rejects/``, ``findings/{name}/``, ``summary/``, ``water_manifest/``,
-    ``label_manifest/`` (one folder per upload group), ``file_index/``,
+    ``label_manifest/`` (one file per upload group), ``file_index/``,
     ``sorted_orders/`` (per date and merchant, in pick order) and
     ``totals/{name}/``.
     """
-    def write(df: DataFrame, name: str, partition_cols=("batch_date",), sort_cols=()) -> None:
-        write_replacing_dates(df, result.sheets, f"{out_root}/{name}", fmt, partition_cols, sort_cols)
+    result.keep_lines()
+
+    def write(df: DataFrame, name: str, partition_cols=("batch_date",), sort_cols=(), one_file=False) -> None:
+        write_replacing_dates(df, result.sheets, f"{out_root}/{name}", fmt, partition_cols, sort_cols, one_file)
 
     write(result.rejects, "rejects")
     for name, df in result.findings.items():
@@ -270,7 +284,7 @@ def write_prepare(result: PrepareResult, out_root: str, fmt: str = "parquet") ->
                                          escape_path_part(F.col("order_items")), F.col("shipping")),
                          F.lit(L.UPLOAD_SUFFIX)),
             )
-        write(m, "label_manifest", ["batch_date", "upload_file"])
+        write(m, "label_manifest", ["batch_date", "upload_file"], one_file=True)
     if result.file_index is not None:
         write(result.file_index, "file_index")
     for name, df in result.totals.items():

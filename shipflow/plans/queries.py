@@ -15,9 +15,10 @@ from shipflow.functions.labels import destination_country
 from shipflow.operators import clean, costs, enrich, ordering, quality, reports, routing, sheets, tracking
 from shipflow.plans import prepare, reconcile
 from shipflow.plans.exports import export_workbooks
+from shipflow.plans.ingest import ingest
 from shipflow.plans.rerun import rerun_prepare
 from shipflow.runs import run_folder
-from shipflow.sinks.files import read_sorted_orders
+from shipflow.sinks.files import read_present, read_sorted_orders
 from shipflow.sources.tables import Tables
 
 
@@ -89,8 +90,13 @@ def distinct_surcharge_zips(spark, root):
 
 
 def ingest_order_sheets(spark, root):
-    """Accepted lines: clean, numeric quantity, normalized SKU, parsed times."""
-    return _accepted(_t(spark, root))
+    """Accepted lines: clean, numeric quantity, normalized SKU, parsed times.
+
+    The lines and the rejects are written to a new run folder; the lines are read back.
+    """
+    t, out = _t(spark, root), run_folder(spark, "ingest")
+    accepted = ingest(t.sheet_files, t.order_lines, out)
+    return read_present(spark, f"{out}/orders", like=accepted)
 
 
 def validate_sheet_headers(spark, root):
@@ -267,15 +273,20 @@ def _routed_multi(t: Tables) -> DataFrame:
     return prepare.route_multi(_accepted(t), t.surcharge_zips)
 
 
+def _to_number(t: Tables) -> DataFrame:
+    """Routed lines with only the columns of a pick list."""
+    return _routed_multi(t).select("batch_date", "merchant", "lane", "broker", "carrier", *ordering.PICKING_KEYS)
+
+
 def sort_for_picking(spark, root):
     """Rank of each line inside its merchant's day and lane."""
-    r = ordering.sort_for_picking(_routed_multi(_t(spark, root)))
+    r = ordering.sort_for_picking(_to_number(_t(spark, root)))
     return r.select("row_id", "batch_date", "merchant", "lane", "lane_rank")
 
 
 def pick_sequence(spark, root):
     """Pick-list position of each line inside its merchant's day, lane by lane."""
-    r = ordering.pick_sequence(_routed_multi(_t(spark, root)), P.MULTI)
+    r = ordering.pick_sequence(_to_number(_t(spark, root)), P.MULTI)
     return r.select("row_id", "batch_date", "merchant", "pick_seq", "lane", "broker", "carrier")
 
 
@@ -380,24 +391,29 @@ def daily_lane_load(spark, root):
 
 # ---- jobs ----------------------------------------------------------------
 
+def _prepared(spark, job: prepare.PrepareResult) -> DataFrame:
+    """Write all outputs of a prepare job to a new run folder; the sorted orders, read back."""
+    out = run_folder(spark, "prepare")
+    prepare.write_prepare(job, out)
+    return read_present(spark, f"{out}/sorted_orders", like=job.sorted_orders)
+
+
 def prepare_shipments_multi(spark, root):
-    """Sorted orders of the multi-profile prepare job."""
+    """Run the multi-profile prepare job; its sorted orders."""
     t = _t(spark, root)
-    return prepare.prepare_multi(t.sheet_files, t.order_lines, t.sku_catalog,
-                                 t.surcharge_zips).sorted_orders
+    return _prepared(spark, prepare.prepare_multi(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips))
 
 
 def prepare_shipments_single(spark, root):
-    """Sorted orders of the single-profile prepare job."""
+    """Run the single-profile prepare job; its sorted orders."""
     t = _t(spark, root)
-    return prepare.prepare_single(t.sheet_files, t.order_lines, t.sku_catalog,
-                                  t.surcharge_zips).sorted_orders
+    return _prepared(spark, prepare.prepare_single(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips))
 
 
 def prepare_signature_orders(spark, root):
-    """Sorted sheet of the signature-profile job."""
+    """Run the signature-profile job; its sorted sheet."""
     t = _t(spark, root)
-    return prepare.prepare_signature(t.sheet_files, t.order_lines, t.surcharge_zips).sorted_orders
+    return _prepared(spark, prepare.prepare_signature(t.sheet_files, t.order_lines, t.surcharge_zips))
 
 
 def _reconcile_inputs(t: Tables):
@@ -405,14 +421,23 @@ def _reconcile_inputs(t: Tables):
             t.water_tracking)
 
 
+def _reconciled(spark, t: Tables, tracked: DataFrame) -> DataFrame:
+    """Write tracked orders to a new run folder and read them back."""
+    out = run_folder(spark, "reconcile")
+    reconcile.write_reconciled(tracked, t.sheet_files, out)
+    return read_present(spark, f"{out}/tracked_orders", like=tracked)
+
+
 def reconcile_tracking_multi(spark, root):
-    """Tracked orders of the multi-profile reconcile job."""
-    return reconcile.reconcile_multi(*_reconcile_inputs(_t(spark, root)))
+    """Run the multi-profile reconcile job; its tracked orders."""
+    t = _t(spark, root)
+    return _reconciled(spark, t, reconcile.reconcile_multi(*_reconcile_inputs(t)))
 
 
 def reconcile_tracking_single(spark, root):
-    """Tracked orders of the single-profile reconcile job."""
-    return reconcile.reconcile_single(*_reconcile_inputs(_t(spark, root)))
+    """Run the single-profile reconcile job; its tracked orders."""
+    t = _t(spark, root)
+    return _reconciled(spark, t, reconcile.reconcile_single(*_reconcile_inputs(t)))
 
 
 # ---- tracking ------------------------------------------------------------

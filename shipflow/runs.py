@@ -1,10 +1,10 @@
-"""Fresh output folders for one run, under the session's shared checkpoint folder."""
+"""Fresh output folders for one run, and tables kept there between steps, under the session's shared checkpoint folder."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -19,6 +19,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def kept(table: DataFrame, name: str) -> DataFrame:
+    """The table, written to a new shared folder and read again, so that later steps never recompute it."""
+    path = run_folder(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -21,18 +21,22 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      fmt: str = "parquet", sort_cols: Sequence[str] = ()) -> None:
+                      fmt: str = "parquet", sort_cols: Sequence[str] = (), one_file: bool = False) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it has rows for.
 
     With ``sort_cols`` (the pick order) rows are range-partitioned on the
     partition and sort columns and sorted inside each task, so every file
     holds a contiguous, ordered run and a large partition is split across
     tasks.  Otherwise rows are spread over (partition columns, a hash salt)
-    so each partition value has a bounded number of writers.  Files are
+    so each partition value has a bounded number of writers.  With ``one_file``
+    each partition has one writer, for files that leave the desk as a whole;
+    it streams its rows, so its memory does not grow with them.  Files are
     capped at ``MAX_RECORDS_PER_FILE`` rows.
     """
     out = df
-    if sort_cols:
+    if one_file:
+        out = df.repartition(*[F.col(c) for c in partition_cols])
+    elif sort_cols:
         keys = [*partition_cols, *sort_cols]
         out = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     elif partition_cols:
@@ -50,7 +54,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
 
 def write_replacing_dates(df: DataFrame, dates: DataFrame, path: str, fmt: str = "parquet",
                           partition_cols: Sequence[str] = ("batch_date",),
-                          sort_cols: Sequence[str] = ()) -> None:
+                          sort_cols: Sequence[str] = (), one_file: bool = False) -> None:
     """Write a table so that every date in ``dates`` is replaced as a whole.
 
     A dynamic overwrite only touches partitions that receive rows, so a
@@ -72,7 +76,7 @@ def write_replacing_dates(df: DataFrame, dates: DataFrame, path: str, fmt: str =
         listed = markers.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in partition_cols])
         listed = spark.createDataFrame(listed.toArrow())
         out = out.unionByName(listed.withColumn("entry_present", F.lit(False)), allowMissingColumns=True)
-    write_partitioned(out, path, partition_cols, fmt, sort_cols)
+    write_partitioned(out, path, partition_cols, fmt, sort_cols, one_file)
 
 
 def _read_stored(spark, path: str, fmt: str) -> DataFrame | None:
@@ -85,9 +89,16 @@ def _read_stored(spark, path: str, fmt: str) -> DataFrame | None:
         return None
 
 
-def read_present(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_replacing_dates`, without the markers."""
-    return spark.read.format(fmt).load(path).filter(F.col("entry_present")).drop("entry_present")
+def read_present(spark, path: str, fmt: str = "parquet", like: DataFrame | None = None) -> DataFrame:
+    """Read a table written by :func:`write_replacing_dates`, without the markers.
+
+    With ``like`` the result has that table's columns, in its order and with its types.
+    """
+    reader = spark.read.format(fmt)
+    if like is None:
+        return reader.load(path).filter(F.col("entry_present")).drop("entry_present")
+    stored = reader.schema(like.withColumn("entry_present", F.lit(True)).schema).load(path)
+    return stored.filter(F.col("entry_present")).select(*like.columns)
 
 
 SORTED_ORDERS_SCHEMA = (

@@ -10,16 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shipflow.schemas import TABLES
 
 
-# Tables that grow with the orders, and the column that spreads them evenly
-# (none: round robin, so a scan reads no extra column); the rest are lookups
-# or per-sheet rows.
-LARGE_TABLES = {
-    "order_lines": ("row_id",),
-    "label_tracking": (),
-    "water_tracking": (),
-}
-
-
 # Reply tables may be absent (no label bought yet, no water export that day);
 # they then read as empty tables of their schema.
 OPTIONAL_TABLES = ("label_tracking", "water_tracking")
@@ -35,29 +25,12 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     reader = spark.read.schema(schema)
     try:
         if fmt == "csv":
-            df = reader.option("header", True).csv(f"{root}/{name}.csv")
-        else:
-            df = reader.parquet(f"{root}/{name}.{fmt}")
-    except AnalysisException:
-        if name not in OPTIONAL_TABLES:
+            return reader.option("header", True).csv(f"{root}/{name}.csv")
+        return reader.parquet(f"{root}/{name}.{fmt}")
+    except AnalysisException as e:
+        if name not in OPTIONAL_TABLES or e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return spread(df, LARGE_TABLES[name]) if name in LARGE_TABLES else df
-
-
-def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large table arrives in many splits and is left alone; a single
-    unsplittable file (one Parquet row group) would otherwise run every
-    narrow step of the job in one task.  Hashing on ``by`` keeps the spread
-    deterministic across task retries without the sort a round-robin
-    repartition needs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *by) if by else df.repartition(cores)
-    return df
 
 
 @dataclass(frozen=True)

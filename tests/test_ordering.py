@@ -40,12 +40,23 @@ def _brute(rows, k=None):
 def test_sequence_within_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "row_id long, merchant string, day int, quantity int, sku string")
-    for small in (0, 10**6):
-        # small=0 forces the bucketed path that large inputs take
-        out = sequence_within(df, ["merchant", "day"], ["quantity", "sku", "row_id"], "seq",
-                              buckets=16, small_rows=small)
-        got = {r.row_id: r.seq for r in out.collect()}
-        assert got == _brute(rows)
+    out = sequence_within(df, ["merchant", "day"], ["quantity", "sku", "row_id"], "seq")
+    assert {r.row_id: r.seq for r in out.collect()} == _brute(rows)
+
+
+def test_one_large_group_is_numbered_by_many_tasks(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "row_id long, merchant string, day int, quantity int, sku string")
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")  # these few rows would otherwise be merged into one task
+    try:
+        out = sequence_within(df, ["merchant", "day"], ["quantity", "sku", "row_id"], "seq")
+        placed = spark.read.parquet(*set(out.inputFiles()))
+        files = placed.where("merchant = 'hot'").select(F.input_file_name()).distinct().count()
+    finally:
+        spark.conf.unset(merged)
+    assert {r.row_id: r.seq for r in out.collect()} == _brute(rows)
+    assert files >= 4
 
 
 def test_sequence_within_on_empty_input(spark):

@@ -31,7 +31,7 @@ def test_lookups_are_broadcast(spark, root):
     assert text.count("BroadcastHashJoin") >= 3  # per-date flags, ZIP prefixes, catalog
 
 
-@pytest.mark.parametrize("name", ["prepare_shipments_multi", "reconcile_tracking_multi",
+@pytest.mark.parametrize("name", ["label_manifest_multi", "manifest_file_index", "unit_handling_fee", "flat_handling_fee",
                                   "audit_addresses", "duplicate_recipients", "preview_orders"])
 def test_no_python_in_the_hot_path(spark, root, name):
     text = plan_text(getattr(Q, name)(spark, root))

@@ -127,8 +127,8 @@ def test_ingest_writes_orders_and_rejects_per_date(spark, data_dir, scratch):
     t = Tables(spark, os.path.join(data_dir, "odd"))
     out = f"{scratch}/ingest"
     accepted = ingest(t.sheet_files, t.order_lines, out)
-    orders = spark.read.parquet(f"{out}/orders")
-    rejects = spark.read.parquet(f"{out}/rejects")
+    orders = read_present(spark, f"{out}/orders")
+    rejects = read_present(spark, f"{out}/rejects")
     assert orders.count() == accepted.count()
     assert sorted(r.row_id for r in orders.select("row_id").collect()) == sorted(
         r.row_id for r in accepted.select("row_id").collect())

@@ -29,6 +29,7 @@ from shipflow.runs import ship_code
 MAX_STRINGS = 400_000
 UNDETERMINED = "und"
 _SIZE = 64
+_SLICE_BYTES = 1 << 20  # text worked on at once; the trees need some bytes per language for each
 _PAD = "   "  # a text's first symbols follow three spaces
 
 
@@ -64,27 +65,26 @@ def _strings(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def count_strings(docs: DataFrame) -> DataFrame:
     """How often each four-symbol string occurs in each language: lang, code, n.
 
-    ``docs`` has text and lang; rows with a null lang are ignored. Each task
-    adds up its own counts before anything is shuffled.
+    ``docs`` has text and lang; rows with a null lang are ignored. A task counts
+    one language of a batch at a time, so its memory does not grow with the
+    number of languages, and Spark adds up each task's counts before the shuffle.
     """
     ship_code(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        counts = np.zeros(_SIZE**4, np.int32)
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs):
                 texts = batch.column("text").filter(pa.array(langs == lang))
-                for _, data, at in slices(texts):
+                for _, data, at in slices(texts, _SLICE_BYTES):
                     codes, own = _strings(data, at)
-                    if lang not in totals:
-                        totals[lang] = np.zeros(_SIZE**4, np.int32)
-                    np.add.at(totals[lang], codes[own], 1)
-        for lang, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            for a in range(0, len(seen), 100_000):
-                part = seen[a : a + 100_000]
-                yield pa.record_batch([pa.array([lang] * len(part)), pa.array(part, pa.int32()), pa.array(counts[part], pa.int64())], ["lang", "code", "n"])
+                    np.add.at(counts, codes[own], 1)
+                seen = np.flatnonzero(counts)
+                for a in range(0, len(seen), 100_000):
+                    part = seen[a : a + 100_000]
+                    yield pa.record_batch([pa.array([lang] * len(part), pa.string()), pa.array(part, pa.int32()), pa.array(counts[part], pa.int64())], ["lang", "code", "n"])
+                counts[seen] = 0
 
     known = docs.where("lang is not null").select("lang", padded_text().alias("text"))
     return known.mapInArrow(run, "lang string, code int, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
@@ -159,7 +159,7 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None
         model = ContextTrees(*shared.value)
         names = np.array(model.langs, object)
         for batch in batches:
-            for row, data, at in slices(batch.column("_padded")):
+            for row, data, at in slices(batch.column("_padded"), _SLICE_BYTES):
                 part = batch.slice(row, len(at) - 1)
                 lengths = model.code_lengths(data, at)
                 letters = part.column("_letters").to_numpy(zero_copy_only=False)

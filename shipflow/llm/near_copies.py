@@ -180,10 +180,16 @@ def _with_roots(found: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each group of near copies, with its columns as they were: the one with the smallest text digest.
+    """One document of each group of near copies, with its columns as they were.
 
-    Documents with exactly the same text share that digest and all stay or go together.
+    The text with the smallest digest stays. Of the documents that have it, in
+    whatever case, the one with the smallest doc_id stays; null ids come last,
+    and rows that repeat both id and text leave one row.
     """
-    stay = link_near_copies(docs, similarity).where("digest = class_digest").select(F.col("digest").alias("_digest")).distinct()
-    own = F.unhex(F.md5(F.lower(text_or_empty()).cast("binary")))
-    return docs.withColumn("_own_digest", own).join(stay, F.col("_own_digest") == F.col("_digest"), "left_semi").select(*[docs[c] for c in docs.columns])
+    heads = link_near_copies(docs, similarity).where("digest = class_digest").groupBy("digest", "doc_id").agg(F.count("*").alias("n"))
+    first = heads.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "n")).alias("first"))
+    first = kept(first.select(F.col("digest").alias("_digest"), F.col("first.doc_id").alias("_id"), F.col("first.n").alias("_repeats")), "near-firsts")
+    marked = docs.withColumn("_own_digest", F.unhex(F.md5(F.lower(text_or_empty()).cast("binary"))))
+    stay = marked.join(first, (F.col("_own_digest") == F.col("_digest")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")))
+    again = stay.where("_repeats > 1").dropDuplicates(["_digest"])
+    return stay.where("_repeats = 1").unionByName(again).select(*[docs[c] for c in docs.columns])

@@ -89,6 +89,14 @@ def test_dropping_near_copies_leaves_one_of_a_group(spark, odd, none):
     assert near_copies.drop_near_copies(none).count() == 0
 
 
+def test_near_copies_that_differ_only_in_the_case_of_accented_letters_leave_one(spark):
+    text = "Élan über Ñandú " + prose(22, 40)
+    rows = [(3, text), (2, text.upper()), (2, text.upper()), (4, text), (None, text), (None, "é"), (None, "É"), (9, prose(23, 40))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = near_copies.drop_near_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in left) == [(0, "é"), (2, text.lower()), (9, prose(23, 40))]
+
+
 def test_more_bands_are_chosen_for_more_recall():
     for recall in (0.9, 0.99, 0.999):
         bands, rows = near_copies.choose_bands(0.8, recall)

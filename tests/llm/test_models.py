@@ -103,6 +103,22 @@ def test_licences_need_all_their_sentences_in_order(spark, odd, none):
     assert licenses.find_licenses(odd).count() == licenses.find_licenses(none).count() == 0
 
 
+def test_licences_are_found_on_lines_and_wrapped_over_lines_of_one_text(spark):
+    s = licenses.SENTENCES
+    wrapped = s["gpl_free"] + " " + s["gpl3_terms"].replace(" as ", "\nas ")
+    texts = [f"Intro\n{s['mit_release']}\n\n{wrapped}", "Intro\nReleased under\nthe MIT License.\nMore"]
+    found = {r.doc_id: (r.licenses, r.sentences) for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert found == {0: (["MIT", "GPL-3.0"], ["mit_release", "gpl_free", "gpl3_terms"]), 1: (["MIT"], ["mit_release"])}
+
+
+def test_every_known_licence_is_found_by_each_of_its_rules(spark):
+    rules = [(name, rule) for name, options in licenses.RULES.items() for rule in options]
+    texts = [(i, "Intro\n * " + "\n * ".join(licenses.SENTENCES[s] for s in rule)) for i, (_, rule) in enumerate(rules)]
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    assert [name for i, (name, _) in enumerate(rules) if name not in found.get(i, [])] == []
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "CC0-1.0", "Unlicense"} <= set(licenses.RULES)
+
+
 @pytest.mark.parametrize("block", [2, 6, 64, 1 << 20])
 def test_documents_are_found_across_blocks(spark, scratch, block):
     files = {"a": [5, 5, 0, 7, 0, 0, 1, 2, 3], "b": [0], "c": [], "d": [1, 2, 3, 4, 5, 6, 7, 8, 9, 0], "e": list(range(1, 40)) + [0]}

@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipflow.llm.arrays import slices
-from shipflow.llm.tables import kept, most_frequent, text_or_empty
+from shipflow.llm.tables import kept, text_or_empty
 from shipflow.runs import ship_code
 
-#: The most frequent four-symbol strings that a model keeps; bounds its size whatever the corpus.
-MAX_STRINGS = 400_000
 UNDETERMINED = "und"
 _SIZE = 64
 _SLICE_BYTES = 1 << 20  # text worked on at once; the trees need some bytes per language for each
@@ -97,10 +95,19 @@ class ContextTrees:
         self.langs, self.rows, self.bits = langs, rows, bits
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_strings: int = MAX_STRINGS) -> ContextTrees:
-        """Learn from text and lang; at most ``max_strings`` counts reach the Spark driver."""
-        counts = most_frequent(kept(count_strings(docs), "strings"), "n", max_strings).toArrow()
-        return cls.from_counts(np.array(counts.column("lang").to_pylist(), object), counts.column("code").to_numpy(), counts.column("n").to_numpy())
+    def fit(cls, docs: DataFrame) -> ContextTrees:
+        """Learn from text and lang.
+
+        Every count is used, so a rare language has its whole tree beside large
+        ones. There are at most 64^4 strings, whatever the corpus, and a tree
+        takes at most 67 MB.
+        """
+        counts = kept(count_strings(docs), "strings").toArrow()
+        lang = counts.column("lang").combine_chunks().dictionary_encode()
+        if isinstance(lang, pa.ChunkedArray):
+            lang = lang.combine_chunks()
+        names = np.array(lang.dictionary.to_pylist(), object)
+        return cls.from_counts(names[lang.indices.to_numpy()], counts.column("code").to_numpy(), counts.column("n").to_numpy())
 
     @classmethod
     def from_counts(cls, lang: np.ndarray, code: np.ndarray, n: np.ndarray) -> ContextTrees:

@@ -38,6 +38,14 @@ def test_languages_of_unseen_texts_are_told_apart(spark, odd, none):
     assert language_id.identify(none, trees).count() == 0
 
 
+def test_a_rare_language_keeps_its_tree_beside_a_large_one(spark):
+    letters = np.frombuffer(b" abcdefghijklmnopqrstuvwxyz", np.uint8)[np.random.default_rng(3).integers(0, 27, (40, 100_000))]
+    rows = [(row.tobytes().decode(), "large") for row in letters] + [("ñandú ñoño", "rare")]
+    trees = language_id.ContextTrees.fit(spark.createDataFrame(rows, "text string, lang string"))
+    new = spark.createDataFrame([(1, "ñoño ñandú")], "doc_id bigint, text string")
+    assert trees.langs == ["large", "rare"] and language_id.identify(new, trees).first().lang_pred == "rare"
+
+
 def test_a_tree_gives_probabilities_that_add_up_to_one():
     rng = np.random.default_rng(1)
     code = np.unique(rng.integers(0, 64**4, 500))

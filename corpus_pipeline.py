@@ -14,8 +14,15 @@ from shipflow.llm.tables import kept, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told, because they have no letters."""
-    known = language_id.identify(docs, language_id.ContextTrees.fit(docs))
+    """Drop documents without letters, and those that fit none of the corpus's languages.
+
+    A text fits a language whose tree codes it in fewer bits than its bytes need
+    without one. If no document names its language, all with letters stay.
+    """
+    trees = language_id.ContextTrees.fit(docs)
+    if not trees.langs:
+        return docs.where(language_id.has_letters())
+    known = language_id.identify(docs, trees, most_bits=language_id.PLAIN_BITS)
     return known.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 

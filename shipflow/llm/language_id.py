@@ -27,6 +27,8 @@ from shipflow.runs import ship_code
 
 UNDETERMINED = "und"
 _SIZE = 64
+#: Bits per byte that symbols take without any knowledge of a language.
+PLAIN_BITS = 6.0
 _SLICE_BYTES = 1 << 20  # text worked on at once; the trees need some bytes per language for each
 _PAD = "   "  # a text's first symbols follow three spaces
 
@@ -148,12 +150,18 @@ def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.maximum(np.where(total > 0, own, shorter), 1e-12)
 
 
-def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None) -> DataFrame:
+def has_letters() -> Column:
+    """Whether the text has a letter of any script."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
+def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None, most_bits: float = float("inf")) -> DataFrame:
     """The documents with lang_pred and score, which replace columns of those names; ``keep`` lists the other columns to return.
 
     The score is the probability of the predicted language if all were equally
     likely beforehand. A text that is null or has no letter is ``und`` with
-    score 0, and so is every text if the trees know no language.
+    score 0, and so is every text if the trees know no language, and a text that
+    even the best tree codes in more than ``most_bits`` per byte.
     """
     ship_code(docs.sparkSession)
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("lang_pred", "score")]
@@ -169,11 +177,11 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None
             for row, data, at in slices(batch.column("_padded"), _SLICE_BYTES):
                 part = batch.slice(row, len(at) - 1)
                 lengths = model.code_lengths(data, at)
-                letters = part.column("_letters").to_numpy(zero_copy_only=False)
+                fits = lengths.min(1) <= most_bits * np.maximum(np.diff(at) - len(_PAD), 1)
+                letters = part.column("_letters").to_numpy(zero_copy_only=False) & fits
                 best = np.where(letters, names[lengths.argmin(1)], UNDETERMINED)
                 score = 1 / np.exp2(np.maximum(lengths.min(1, keepdims=True) - lengths, -1000)).sum(1)
                 yield pa.record_batch([*part.columns[: len(keep)], pa.array(best, pa.string()), pa.array(np.where(letters, score, 0.0))], [*keep, "lang_pred", "score"])
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     schema = T.StructType([*rest.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.select(*keep, padded_text().alias("_padded"), letters.alias("_letters")).mapInArrow(run, schema)
+    return docs.select(*keep, padded_text().alias("_padded"), has_letters().alias("_letters")).mapInArrow(run, schema)

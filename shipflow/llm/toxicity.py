@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipflow.llm.tables import sampled, text_or_empty
+from shipflow.llm.tables import kept, sampled, text_or_empty
 from shipflow.runs import ship_code
 
 #: Labelled documents that the lexicon is learned from, about; taken by the hash of their id.
@@ -58,13 +58,13 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = sampled(marked.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_labelled)
     texts = sample.join(docs.select("doc_id", F.lower(text_or_empty()).alias("text")), "doc_id")
-    # Copies of one text are no more evidence than one of them; they share their opening.
-    opening = F.xxhash64(F.substring("text", 1, 60))
+    # Copies of one text are no more evidence than one of them.
+    texts = kept(texts.groupBy(F.sha2("text", 256).alias("digest")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text")), "labelled")
     word = F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{N}_']+")))
-    words = texts.select(opening.alias("opening"), "toxic", word.alias("word"))
+    words = texts.select("digest", "toxic", word.alias("word"))
     beginnings = [F.when(F.length("word") > k, F.concat(F.substring("word", 1, k), F.lit("*"))) for k in PREFIX_SIZES]
-    entries = words.select("opening", "toxic", F.explode(F.array(F.col("word"), *beginnings)).alias("entry")).where("entry <> ''")
-    entries = entries.groupBy("entry", "opening").agg(F.max("toxic").alias("toxic")).groupBy("entry").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
+    entries = words.select("digest", "toxic", F.explode(F.array(F.col("word"), *beginnings)).alias("entry")).where("entry <> ''").distinct()
+    entries = entries.groupBy("entry").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
     totals = texts.agg(F.sum("toxic"), F.count("*")).first()
     toxic, clean = float(totals[0] or 0), float(totals[1] - (totals[0] or 0))
     odds = F.log((F.col("n_toxic") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("n_toxic") + 0.5) / (clean + 1))

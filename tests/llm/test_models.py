@@ -100,6 +100,12 @@ def test_toxic_words_are_learned_from_labels(spark, odd, none):
     assert toxicity.score_toxicity(none, toxicity.learn_grammar(none, labels)).count() == 0
 
 
+def test_pages_with_the_same_header_are_evidence_each(spark):
+    rows = [(i, "The same long header stands on top of every page of this source. " + prose(i, 30) + (" vilething" if i % 4 == 0 else "")) for i in range(120)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id bigint, toxic int")
+    assert "vilething" in toxicity.learn_grammar(spark.createDataFrame(rows, "doc_id bigint, text string"), labels).weights
+
+
 def test_licences_need_all_their_sentences_in_order(spark, odd, none):
     s = licenses.SENTENCES
     texts = [

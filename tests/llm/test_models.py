@@ -100,6 +100,21 @@ def test_toxic_words_are_learned_from_labels(spark, odd, none):
     assert toxicity.score_toxicity(none, toxicity.learn_grammar(none, labels)).count() == 0
 
 
+def test_a_threat_needs_a_target():
+    reader = toxicity.Reader(toxicity.Grammar({}))
+    assert reader.score("the attack began at dawn. they left")[0] < 0.5 < reader.score("i will hurt you")[0]
+
+
+def test_negation_and_reports_turn_a_verdict(spark):
+    # Labelled texts made up for the test.
+    says = ["a vilething", "this is not a vilething", "the paper quoted vilething", "nothing"]
+    rows = [(i, f"{prose(i, 20)}. {says[i % 4]}. {prose(i + 500, 20)}") for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id bigint, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_grammar(docs, labels)).collect()
+    assert [r.doc_id for r in scored if (r.score >= 0.5) != (r.doc_id % 4 == 0)] == []
+
+
 def test_pages_with_the_same_header_are_evidence_each(spark):
     rows = [(i, "The same long header stands on top of every page of this source. " + prose(i, 30) + (" vilething" if i % 4 == 0 else "")) for i in range(120)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id bigint, toxic int")

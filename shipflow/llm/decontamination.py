@@ -5,15 +5,21 @@ a replaced word under a gap of the mask does not matter. Seeds of the benchmark
 go into a filter of fixed size that every task holds; document stretches that
 pass it are joined with the benchmark's seeds. A hit counts once the words
 around it agree with the item, position by position, but for a fifth of them.
+
+Items of fewer than 13 words have masks of their own length, so that every
+allowed choice of replaced words leaves a seed. Items of fewer than seven words
+must be there word for word. In scripts without spaces each character is a word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipflow.llm.arrays import POSITION_VALUES, mix, slices, words
@@ -21,25 +27,52 @@ from shipflow.llm.tables import kept, text_or_empty
 from shipflow.runs import ship_code
 
 #: Word positions that each mask looks at; the others may differ.
-MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 3, 5, 7, 8), (0, 1, 4, 6, 9, 10))
+MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 3, 5, 7, 8), (0, 1, 4, 6, 9, 10), (0, 6, 7, 8, 9, 10))
 #: Words in a row that have to agree, and the share of them that must be equal. A shorter item must agree as a whole.
 OVERLAP_WORDS = 13
 AGREEMENT = 0.8
+EXACT_WORDS = 7  # items of fewer words must agree in all of them
+#: Characters of scripts without spaces, and the punctuation used with them.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]"
 _MARGIN = 32  # words kept on each side of a hit
 _FILTER_BITS = 24
 
 
-def _seeds(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All seeds of all rows and the words that they begin at, in order of the words."""
+def equal_words_needed(size: int) -> int:
+    """How many words of a stretch of ``size`` must be equal."""
+    return size if size < EXACT_WORDS else math.ceil(AGREEMENT * size - 1e-9)
+
+
+def short_masks(size: int) -> list[tuple[int, ...]]:
+    """Masks for an item of ``size`` words: wherever the allowed number of words is replaced, one mask avoids them all."""
+    replaced = size - equal_words_needed(size)
+    groups = np.array_split(np.arange(size), replaced + 3)
+    return [tuple(int(i) for k, group in enumerate(groups) if k not in left_out for i in group) for left_out in itertools.combinations(range(len(groups)), replaced)]
+
+
+def separate_words() -> Column:
+    """The text in lower case, with spaces around each character of a script without spaces."""
+    text = F.lower(text_or_empty())
+    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+
+
+def _seeds(hashes: np.ndarray, rows: np.ndarray, sizes: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All seeds of all rows, the words that they begin at, in order of the words, and the item size that they are for.
+
+    ``sizes`` are the sizes of short items to look for; the size of seeds for longer items is given as 13.
+    """
+    masks = [(OVERLAP_WORDS, mask, mask[-1] + 1, 50 + k) for k, mask in enumerate(MASKS)]
+    masks += [(size, mask, size, 100 + 12 * size + k) for size in sizes for k, mask in enumerate(short_masks(size))]
     ends = np.repeat(rows[1:], np.diff(rows))
-    seeds, places = [], []
-    for k, mask in enumerate(MASKS):
-        place = np.flatnonzero(np.arange(len(hashes)) + mask[-1] < ends)
-        seeds.append(mix(sum(hashes[place + offset] * POSITION_VALUES[offset] for offset in mask) + POSITION_VALUES[50 + k]))
+    seeds, places, kinds = [], [], []
+    for size, mask, span, salt in masks:
+        place = np.flatnonzero(np.arange(len(hashes)) + span <= ends)
+        seeds.append(mix(sum(hashes[place + offset] * POSITION_VALUES[offset] for offset in mask) + POSITION_VALUES[salt]))
         places.append(place)
+        kinds.append(np.full(len(place), size, np.int8))
     place = np.concatenate(places)
     order = np.argsort(place, kind="stable")
-    return np.concatenate(seeds)[order], place[order]
+    return np.concatenate(seeds)[order], place[order], np.concatenate(kinds)[order]
 
 
 def _lists(flat: np.ndarray, at: np.ndarray) -> pa.ListArray:
@@ -54,13 +87,16 @@ def seed_items(benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             for row, data, at in slices(batch.column("text")):
                 found = words(data, at)
-                seeds, places = _seeds(found.hashes, found.rows)
+                seeds, places, kinds = _seeds(found.hashes, found.rows, range(1, OVERLAP_WORDS))
+                sizes = np.repeat(np.diff(found.rows), np.diff(np.searchsorted(places, found.rows)))
+                own = kinds == np.minimum(sizes, OVERLAP_WORDS)
+                seeds, places = seeds[own], places[own]
                 cuts = np.searchsorted(places, found.rows)
                 own = places - np.repeat(found.rows[:-1], np.diff(cuts))
                 ids = batch.column("item_id").slice(row, len(at) - 1)
                 yield pa.record_batch([ids, _lists(found.hashes.view(np.int64), found.rows), _lists(seeds.view(np.int64), cuts), _lists(own.astype(np.int32), cuts)], ["item_id", "words", "seeds", "places"])
 
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.lower(text_or_empty()).alias("text"))
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), separate_words().alias("text"))
     return items.mapInArrow(run, "item_id bigint, words array<bigint>, seeds array<bigint>, places array<int>")
 
 
@@ -75,7 +111,7 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return bits
 
 
-def _stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+def _stretches(docs: DataFrame, bits: np.ndarray, sizes: list[int]) -> DataFrame:
     """Parts of documents around seeds that pass the filter: doc_id, digest, words, seeds and their places."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
     names = ["doc_id", "digest", "words", "seeds", "places"]
@@ -85,7 +121,7 @@ def _stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
         for batch in batches:
             for row, data, at in slices(batch.column("text")):
                 found = words(data, at)
-                seeds, places = _seeds(found.hashes, found.rows)
+                seeds, places, _ = _seeds(found.hashes, found.rows, sizes)
                 hit = np.flatnonzero(known[seeds >> np.uint64(64 - _FILTER_BITS)])
                 hit = hit[known[seeds[hit] & np.uint64((1 << _FILTER_BITS) - 1)]]
                 if not len(hit):
@@ -104,7 +140,7 @@ def _stretches(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                     [batch.column("doc_id").take(rows), batch.column("digest").take(rows), _lists(near.view(np.int64), size), _lists(seeds.view(np.int64), cuts), _lists(own.astype(np.int32), cuts)], names
                 )
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_digest().alias("digest"), F.lower(text_or_empty()).alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_digest().alias("digest"), separate_words().alias("text"))
     return rows.mapInArrow(run, "doc_id bigint, digest binary, words array<bigint>, seeds array<bigint>, places array<int>")
 
 
@@ -121,7 +157,7 @@ def overlap(own: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
     if len(equal) < size:
         return 0, 0
     sums = np.concatenate([[0], np.cumsum(equal)])
-    good = np.flatnonzero(sums[size:] - sums[:-size] >= AGREEMENT * size)
+    good = np.flatnonzero(sums[size:] - sums[:-size] >= equal_words_needed(size))
     if not len(good):
         return 0, 0
     covered = np.zeros(len(equal) + 1, int)
@@ -135,15 +171,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item whose passages overlap.
 
     Returns doc_id, digest, item_id, overlap_words and equal_words, for the
-    best alignment of each pair. Case and punctuation do not matter. Items of
-    fewer than seven words have no seed and are never found; null texts have no
-    words, and nulls in ids are carried along.
+    best alignment of each pair. Case and punctuation do not matter. An item
+    of one or two words is found in every document that has them. Null texts
+    have no words, and nulls in ids are carried along.
     """
     ship_code(docs.sparkSession)
     items = kept(seed_items(benchmark), "items")
     place = F.explode(F.arrays_zip("seeds", "places")).alias("s")
     item_seeds = items.select("item_id", "words", place).select("item_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("item_place"))
-    near = kept(_stretches(docs, _seed_filter(item_seeds.select("seed"))).withColumn("stretch", F.monotonically_increasing_id()), "stretches")
+    short = items.select(F.size("words").alias("size")).where(F.col("size").between(1, OVERLAP_WORDS - 1)).distinct().collect()
+    near = kept(_stretches(docs, _seed_filter(item_seeds.select("seed")), sorted(r["size"] for r in short)).withColumn("stretch", F.monotonically_increasing_id()), "stretches")
     seeds = near.select("stretch", place).select("stretch", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))
     lined_up = seeds.join(item_seeds, "seed").select("stretch", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
 

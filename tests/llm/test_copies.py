@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import re
 
 from shipflow.llm import components, decontamination, exact_copies, near_copies, repeated_passages
@@ -118,6 +119,22 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, odd, none):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_allowed_choice_of_replaced_words_leaves_a_seed():
+    for size in range(1, 14):
+        masks = decontamination.short_masks(size) if size < 13 else [tuple(i + a for i in m) for m in decontamination.MASKS for a in range(13 - m[-1])]
+        for replaced in itertools.combinations(range(size), size - decontamination.equal_words_needed(size)):
+            assert any(not set(mask) & set(replaced) for mask in masks), (size, replaced)
+
+
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    seven, chinese = "one two three four five six seven".split(), "今天天气很好我们一起去公园散步吧"
+    texts = ["So: what is the capital of France? Paris.", "What is the capital of Spain?", f"他说，{chinese}。然后走了"]
+    texts += ["before " + " ".join(seven[:i] + ["new"] + seven[i + 1 :]) + " after" for i in range(7)]
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, chinese), (3, " ".join(seven))], "item_id bigint, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (2, 2), *((i, 3) for i in range(3, 10))}
+
+
 def without_repeats(rows, size):
     texts = [(t or "").encode() for _, t in rows]
     seen = collections.Counter(t[i : i + size] for t in texts for i in range(len(t) - size + 1))

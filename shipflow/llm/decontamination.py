@@ -53,7 +53,9 @@ def short_masks(size: int) -> list[tuple[int, ...]]:
 def separate_words() -> Column:
     """The text in lower case, with spaces around each character of a script without spaces."""
     text = F.lower(text_or_empty())
-    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    # Most texts are told by their length in bytes or by a short range, without the long pattern.
+    maybe = (F.octet_length(text) > F.length(text)) & text.rlike(r"[\u0e00-\u1fff\u2e80-\x{10ffff}]")
+    return F.when(maybe, F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
 
 
 def _seeds(hashes: np.ndarray, rows: np.ndarray, sizes: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

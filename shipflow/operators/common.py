@@ -37,7 +37,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                    name: str) -> DataFrame:
+                    name: str, kind: str = "int") -> DataFrame:
     """Number the rows of each group 1, 2, 3 ... by ``order_cols`` (ascending, nulls last).
 
     A window per group would put a whole group, however large, in one task.
@@ -49,7 +49,8 @@ def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
 
     The placed rows are kept in the run folder: the numbers then come from one
     fixed order, even where a lost executor makes Spark repeat a step.  Select
-    the columns that are needed before numbering.
+    the columns that are needed before numbering, and take ``kind`` bigint where
+    a group may have more than two billion rows.
     """
     keys = [F.col(c).asc_nulls_last() for c in [*group_cols, *order_cols]]
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -65,7 +66,7 @@ def sequence_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     parts = parts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
     out = join_on_keys(placed, parts, [*group_cols, "_part"], "inner", null_safe=group_cols)
     number = F.col("_place") - F.col("_first") + F.col("_before") + 1
-    return out.withColumn(name, number.cast("int")).drop("_place", "_part", "_first", "_before")
+    return out.withColumn(name, number.cast(kind)).drop("_place", "_part", "_first", "_before")
 
 
 def top_k_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,

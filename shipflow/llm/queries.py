@@ -14,6 +14,8 @@ from shipflow.llm import (
     licenses,
     near_copies,
     repeated_passages,
+    shared_shingles,
+    source_audit,
     toxicity,
 )
 from shipflow.llm.tables import fold, read_table
@@ -82,3 +84,15 @@ def remove_corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def find_corpus_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that carry a licence notice, with the licences named."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def link_corpus_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """The group that each document belongs to by shared three-word shingles; the group's first document is kept."""
+    linked = shared_shingles.link_by_shingles(read_table(spark, folder, "documents"))
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return linked.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def audit_corpus_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words diverge from those of the other sources and of its language."""
+    return source_audit.audit_sources(read_table(spark, folder, "documents"))

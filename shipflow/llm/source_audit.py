@@ -29,6 +29,7 @@ SCALE = 1_000_000_000
 #: Terms are made of ASCII letters and all characters beyond ASCII.
 TERM_BYTES = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+_HELD_ROWS = 1 << 20
 _BLOCK_TERMS = 1024
 _BLOCK_CELLS = 1 << 20
 
@@ -57,13 +58,36 @@ def _codes(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
 
 
+def _summed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the last column over rows that are otherwise equal, as far as they fit in memory."""
+    held, size = [], 0
+    for batch in rows:
+        held.append(batch)
+        size += len(batch)
+        if size >= _HELD_ROWS:
+            held = [_sum(held)]
+            size = len(held[0])
+            if size >= _HELD_ROWS // 2:
+                yield from held[0].to_batches()
+                held, size = [], 0
+    if held:
+        yield from _sum(held).to_batches()
+
+
+def _sum(batches: list[pa.RecordBatch | pa.Table]) -> pa.Table:
+    table = pa.concat_tables([b if isinstance(b, pa.Table) else pa.Table.from_batches([b]) for b in batches])
+    *keys, count = table.column_names
+    return table.group_by(keys).aggregate([(count, "sum")]).rename_columns([*keys, count])
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents of a batch each language's terms occur."""
     for batch in batches:
         names, lang = _codes(batch.column("lang"))
         for first, found in _terms(batch.column("text")):
             size = max(len(found.starts), 1)
-            pairs = np.unique(found.row * size + found.number)
+            pairs = np.sort(found.row * size + found.number)
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
             keys, documents = np.unique(lang[first + pairs // size].astype(np.int64) * size + pairs % size, return_counts=True)
             term = spans(found.data, found.starts[keys % size], found.ends[keys % size]).cast(pa.string())
             yield pa.record_batch([names.take(pa.array(keys // size)), term, pa.array(documents, pa.int64())], ["lang", "term", "documents"])
@@ -71,7 +95,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Terms that at least ``min_documents`` documents of a language use: lang, term."""
-    counted = docs.select("lang", "text").mapInArrow(_document_counts, "lang string, term string, documents bigint")
+    counted = docs.select("lang", "text").mapInArrow(lambda batches: _summed(_document_counts(batches)), "lang string, term string, documents bigint")
     return counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents).select("lang", "term")
 
 
@@ -96,11 +120,11 @@ def recount(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
                             hit = ordinal >= 0
                             source_name = sources.take(pa.array(group[own][hit] % len(sources)))
                             yield pa.record_batch(
-                                [pa.array([name] * int(hit.sum()), pa.string()), source_name, pa.array(ordinal[hit] + start), pa.array(counts[own][hit], pa.int64())],
+                                [langs.take(pa.array(np.full(hit.sum(), code))), source_name, pa.array(ordinal[hit] + start), pa.array(counts[own][hit], pa.int64())],
                                 ["lang", "source", "ordinal", "count"],
                             )
 
-        part = docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, ordinal bigint, count bigint")
+        part = docs.select("lang", "source", "text").mapInArrow(lambda batches, run=run: _summed(run(batches)), "lang string, source string, ordinal bigint, count bigint")
         part = kept(part.groupBy("lang", "source", "ordinal").agg(F.sum("count").alias("count")), "recounted")
         counted = part if counted is None else counted.unionByName(part)
     return counted if counted is not None else docs.sparkSession.createDataFrame([], "lang string, source string, ordinal bigint, count bigint")

@@ -29,7 +29,7 @@ SCALE = 1_000_000_000
 #: Terms are made of ASCII letters and all characters beyond ASCII.
 TERM_BYTES = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_HELD_ROWS = 1 << 20
+_HELD_ROWS = 1 << 19
 _BLOCK_TERMS = 1024
 _BLOCK_CELLS = 1 << 20
 
@@ -100,34 +100,34 @@ def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
 
 
 def recount(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Occurrences of the vocabulary's terms per language and source: lang, source, ordinal, count."""
-    counted = None
+    """Occurrences of the vocabulary's terms per group of documents: group, ordinal, count.
+
+    ``docs`` has columns lang, group (a number) and text.
+    """
+    counted = docs.sparkSession.createDataFrame([], "group bigint, ordinal bigint, count bigint")
     for transducers in passes(vocabulary):
 
         def run(batches: Iterator[pa.RecordBatch], transducers=transducers) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 langs, lang = _codes(batch.column("lang"))
-                sources, source = _codes(batch.column("source"))
+                groups, group = _codes(batch.column("group"))
                 for first, found in _terms(batch.column("text")):
                     size = max(len(found.starts), 1)
-                    group = lang[first + found.row].astype(np.int64) * len(sources) + source[first + found.row]
-                    keys, counts = np.unique(group * size + found.number, return_counts=True)
-                    group, term = keys // size, keys % size
+                    pairs, counts = np.unique(group[first + found.row].astype(np.int64) * size + found.number, return_counts=True)
+                    term = pairs % size
+                    lang_of = np.zeros(len(groups), np.int64)
+                    lang_of[group] = lang
                     for code, name in enumerate(langs.to_pylist()):
-                        own = group // len(sources) == code
-                        for start, transducer in transducers.get(name, ()) if own.any() else ():
+                        own = np.flatnonzero(lang_of[pairs // size] == code)
+                        for start, transducer in transducers.get(name, ()) if len(own) else ():
                             ordinal = transducer.ordinals(found.data, found.starts[term[own]], found.ends[term[own]])
                             hit = ordinal >= 0
-                            source_name = sources.take(pa.array(group[own][hit] % len(sources)))
-                            yield pa.record_batch(
-                                [langs.take(pa.array(np.full(hit.sum(), code))), source_name, pa.array(ordinal[hit] + start), pa.array(counts[own][hit], pa.int64())],
-                                ["lang", "source", "ordinal", "count"],
-                            )
+                            columns = [groups.take(pa.array(pairs[own[hit]] // size)), pa.array(ordinal[hit] + start), pa.array(counts[own[hit]], pa.int64())]
+                            yield pa.record_batch(columns, ["group", "ordinal", "count"])
 
-        part = docs.select("lang", "source", "text").mapInArrow(lambda batches, run=run: _summed(run(batches)), "lang string, source string, ordinal bigint, count bigint")
-        part = kept(part.groupBy("lang", "source", "ordinal").agg(F.sum("count").alias("count")), "recounted")
-        counted = part if counted is None else counted.unionByName(part)
-    return counted if counted is not None else docs.sparkSession.createDataFrame([], "lang string, source string, ordinal bigint, count bigint")
+        part = docs.select("lang", "group", "text").mapInArrow(lambda batches, run=run: _summed(run(batches)), counted.schema)
+        counted = counted.unionByName(kept(part.groupBy("group", "ordinal").agg(F.sum("count").alias("count")), "recounted"))
+    return counted
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -185,12 +185,14 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int
     ship_code(docs.sparkSession)
     blank = F.lit("")
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), blank).alias(c) for c in ("lang", "source")], text_or_empty().alias("text"))
+    docs = docs.withColumn("group", F.xxhash64("lang", "source"))
     terms = kept(number_terms(kept_terms(docs, min_documents)), "terms")
-    counts = recount(docs, build_vocabulary(terms))
+    names = kept(docs.select("lang", "source", "group").distinct(), "groups")
+    counts = recount(docs, build_vocabulary(terms)).join(names, "group").drop("group")
 
     sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
+    groups = names.drop("group").join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
     groups = kept(groups.fillna(0, ["total", "terms"]), "sources")
     shares = counts.join(groups, ["lang", "source"]).withColumn("p", share(F.col("count"), F.col("total"), F.col("terms")))
     shares = kept(shares.select("lang", "source", "ordinal", "count", "p"), "shares")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipflow.functions.labels import unit_handling_fee
 from shipflow.functions.text import order_key, strip_edges, zip5
 from shipflow.operators import tracking
+from shipflow.operators.common import sequence_within
 from shipflow.operators.enrich import with_item_label
 from shipflow.operators.routing import distinct_surcharge_zips
+from shipflow.operators.timeline import nearest_day
 
 VOIDED, ERROR = "Voided", "Error"
 LABEL_COLUMNS = ("batch_date", "file_name", "order_id", "tracking_number", "cost", "status", "broker")
@@ -55,14 +58,83 @@ def assign_labels_to_orders(label_tracking: DataFrame, water_tracking: DataFrame
     lines = lines.groupBy("key", "order_date", "item").agg(F.min(F.struct("row_id", "merchant")).alias("line"))
     wanted = labels.select("broker", "label_key", F.col("batch_date").alias("day"), strip_edges(F.col("label_text")).alias("text"),
                            order_key(F.col("order_id")).alias("key")).where("key is not null")
+    order_days = nearest_day(wanted, lines.select("key", F.col("order_date").alias("day"), "order_date"), "order_date")
     same_item = F.coalesce(F.col("item") == F.col("text"), F.lit(False))
     best = F.max(F.struct("order_date", same_item.alias("same"), (-F.col("line.row_id")).alias("r"), F.col("line.merchant").alias("merchant")))
-    met = wanted.join(lines, "key").where("order_date <= day").groupBy("broker", "label_key").agg(best.alias("best"))
+    met = wanted.join(order_days, ["key", "day"]).join(lines, ["key", "order_date"]).groupBy("broker", "label_key").agg(best.alias("best"))
     return labels.join(met, ["broker", "label_key"], "left").select(
         *LABEL_COLUMNS, (-F.col("best.r")).alias("row_id"), F.col("best.order_date").alias("order_date"), F.col("best.merchant").alias("merchant")
     )
 
 
+def usable() -> Column:
+    """Whether a label was neither voided nor failed; labels without a status count as usable."""
+    return ~F.coalesce(F.col("status").isin(VOIDED, ERROR), F.lit(False))
+
+
+def merchant_invoice(assigned: DataFrame, accepted: DataFrame) -> DataFrame:
+    """What each merchant owes per month: every usable label once, and one handling fee per order line.
+
+    A line with several labels pays its fee with the first of them.  Labels
+    without an order are billed to no merchant and have no fee.
+    """
+    money = "decimal(22,2)"
+    charged = assigned.where(usable() & F.col("tracking_number").isNotNull() & F.col("cost").isNotNull())
+    month = F.trunc("batch_date", "month").alias("month")
+    labels = charged.select(month, "merchant", F.lit(1).alias("labels"), F.col("cost").cast(money).alias("label_cost"))
+
+    first = charged.where("row_id is not null").groupBy("row_id").agg(F.min("batch_date").alias("batch_date"))
+    lines = accepted.select("row_id", "merchant", "sku", "quantity").join(first, "row_id")
+    fee = unit_handling_fee(F.lit(0).cast("decimal(12,2)"), F.col("merchant"), F.col("sku"), F.col("quantity"))
+    fees = lines.select(month, "merchant", fee.alias("handling_fee"))
+
+    totals = labels.unionByName(fees, allowMissingColumns=True).groupBy("month", "merchant").agg(
+        F.sum("labels").cast("bigint").alias("labels"), F.sum("label_cost").cast(money).alias("label_cost"),
+        F.coalesce(F.sum("handling_fee"), F.lit(0)).cast(money).alias("handling_fee"),
+    )
+    return totals.withColumn("total", (F.col("label_cost") + F.col("handling_fee")).cast(money))
+
+
+def on_time_shipping(accepted: DataFrame, label_tracking: DataFrame) -> DataFrame:
+    """Per merchant's day, how many lines with a deadline shipped by it, after it or not at all.
+
+    A line ships with the earliest usable label for its order that was filed on
+    its day or later; an order ID that repeats on other days does not mix them up.
+    """
+    due = accepted.where("ship_by_time is not null").select("row_id", "batch_date", "merchant", "ship_by_time", order_key(F.col("order_id")).alias("key"))
+    shipped = label_tracking.where(usable() & F.col("ship_date").isNotNull())
+    events = shipped.select(order_key(F.col("order_id")).alias("key"), F.col("batch_date").alias("day"), "ship_date")
+    first = nearest_day(due.select("key", F.col("batch_date").alias("day")), events, "ship_date", later=True)
+    first = first.select("key", F.col("day").alias("batch_date"), "ship_date", F.lit(0).alias("_salt"))
+    lines = tracking.with_null_salt(due, "row_id", "key").join(first, ["key", "batch_date", "_salt"], "left")
+    return lines.groupBy("batch_date", "merchant").agg(
+        F.count("*").alias("due_lines"), F.count_if(F.col("ship_date") <= F.col("ship_by_time")).alias("on_time"),
+        F.count_if(F.col("ship_date") > F.col("ship_by_time")).alias("late"), F.count_if(F.col("ship_date").isNull()).alias("no_ship_date"),
+    )
+
+
+def catalog_weight_check(accepted: DataFrame, label_tracking: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The median unit weight that carriers billed for each SKU, beside the catalog's.
+
+    Only labels whose order has a single line on their day tell what one SKU
+    weighs.  The median is exact and comes from numbering the labels by weight, so
+    no task holds all labels of a SKU.
+    """
+    lines = accepted.select("batch_date", order_key(F.col("order_id")).alias("key"), "sku", "quantity").where("key is not null")
+    single = lines.groupBy("batch_date", "key").agg(F.count("*").alias("n"), F.first("sku").alias("sku"), F.first("quantity").alias("quantity"))
+    single = single.where("n = 1 and sku is not null and quantity >= 1").drop("n")
+    billed = label_tracking.distinct().where("cost is not null and weight_oz > 0").withColumn("key", order_key(F.col("order_id")))
+    weights = billed.join(single, ["batch_date", "key"]).select("sku", (F.col("weight_oz") / 16 / F.col("quantity")).alias("unit"))
+
+    ranked = sequence_within(weights, ["sku"], ["unit"], "place", "bigint")
+    middle = ranked.join(ranked.groupBy("sku").agg(F.count("*").alias("labels")), "sku")
+    middle = middle.where(F.col("place").isin(F.floor((F.col("labels") + 1) / 2), F.floor(F.col("labels") / 2) + 1))
+    median = middle.groupBy("sku", "labels").agg(F.avg("unit").alias("billed_weight"))
+    known = median.join(catalog.select("sku", F.col("weight").alias("catalog_weight")), "sku", "left")
+    ratio = F.when(F.col("catalog_weight") != 0, F.col("billed_weight") / F.col("catalog_weight").cast("double"))
+    return known.select("sku", "labels", "billed_weight", "catalog_weight", ratio.alias("ratio"))
+
+
 def voided_label_refunds(assigned: DataFrame) -> DataFrame:
     """Voided and failed labels per day and merchant with their cost, which must not be billed."""
     def total(status: str) -> list[Column]:

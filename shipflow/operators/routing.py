@@ -161,9 +161,13 @@ def route(lines: DataFrame, zips: DataFrame, profile: P.Profile = P.MULTI,
         df = df.join(per_merchant, ["batch_date", "merchant"], "left").withColumn(
             "merchant_has_broker_hint", _true(F.col("merchant_has_broker_hint"))
         )
+    return assign_lanes(df, profile).drop("merchant_has_broker_hint")
+
+
+def assign_lanes(flagged: DataFrame, profile: P.Profile = P.MULTI) -> DataFrame:
+    """Add ``lane``, ``broker`` and ``carrier`` to lines that already carry the flag ``surcharge``."""
     lane, broker, carrier = lane_assignment(profile)
-    df = df.withColumn("lane", lane).withColumns({"broker": broker, "carrier": carrier})
-    return df.drop("merchant_has_broker_hint")
+    return flagged.withColumn("lane", lane).withColumns({"broker": broker, "carrier": carrier})
 
 
 @cached_column

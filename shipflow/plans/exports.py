@@ -1,12 +1,12 @@
-"""Workbook exports of a day's outputs, named as the desk files them.
+"""The workbooks that leave the desk, named as their readers expect them.
 
 * water manifest: ``usps_order_{yyyy_MM_dd}.xlsx`` per batch date;
-* label uploads: ``{yyyy_MM_dd}_{item label}_{carrier}_{country}.xlsx`` per group;
-* sorted orders: ``{yyyy_MM_dd}_{merchant}_sorted.xlsx`` in pick order;
-* tracked orders: ``{yyyy_MM_dd}_{merchant}_tracked.xlsx``.
+* label uploads: one per upload group, under the index's ``upload_name``;
+* sorted orders: ``{yyyy_MM_dd}_{merchant}_订单排序.xlsx`` in pick order;
+* tracked orders: ``{yyyy_MM_dd}_{merchant}_订单_with_tracking.xlsx``.
 
-Each sheet is named ``output`` and carries its layout's header row.  Path
-separators in item labels are escaped in file names only.
+A '/' in a name is written as %2F.  Every run replaces all files of its dates
+(see :func:`shipflow.sinks.workbooks.publish_workbooks`).
 """
 
 from __future__ import annotations
@@ -14,44 +14,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipflow import profiles as P
 from shipflow.functions import labels as L
-from shipflow.operators.enrich import LABEL_HEADERS_MULTI, WATER_HEADERS
-from shipflow.plans.prepare import SORTED_COLUMNS_MULTI, MultiPrepare, escape_path_part
-from shipflow.plans.reconcile import RECONCILED_MULTI
-from shipflow.sinks.workbooks import write_workbooks
-
-def _day():
-    return F.date_format(F.col("batch_date"), "yyyy_MM_dd")
-
-
-def export_workbooks(job: MultiPrepare, tracked: DataFrame, root: str) -> DataFrame:
-    """Write all workbooks of a prepare job and a reconcile run; list what was written."""
-    water = job.water_manifest.withColumn(
-        "_file", F.concat(F.lit("usps_order_"), _day(), F.lit(".xlsx")))
-    label = job.label_manifest.withColumn(
-        "_file",
-        F.concat(L.manifest_stem(F.col("batch_date"), escape_path_part(F.col("order_items")),
-                                 F.col("shipping"), F.col("country")), F.lit(L.UPLOAD_SUFFIX)),
-    )
-    sorted_orders = job.sorted_orders.withColumn(
-        "_file", F.concat(_day(), F.lit("_"), escape_path_part(F.col("merchant")),
-                          F.lit("_sorted.xlsx")))
-    tracked = tracked.withColumn(
-        "_file", F.concat(_day(), F.lit("_"), escape_path_part(F.col("merchant")),
-                          F.lit("_tracked.xlsx")))
-    written = [
-        ("water_manifest", write_workbooks(water, f"{root}/water_manifest", "_file",
-                                           WATER_HEADERS, ["row_id"])),
-        ("label_manifest", write_workbooks(label, f"{root}/label_manifest", "_file",
-                                           LABEL_HEADERS_MULTI, ["row_id"])),
-        ("sorted_orders", write_workbooks(sorted_orders, f"{root}/sorted_orders", "_file",
-                                          [(c, c) for c in SORTED_COLUMNS_MULTI], ["pick_seq"])),
-        ("tracked_orders", write_workbooks(tracked, f"{root}/tracked_orders", "_file",
-                                           [(c, c) for c in RECONCILED_MULTI],
-                                           ["row_id", "tracking_number"])),
-    ]
-    out = None
-    for kind, df in written:
-        df = df.withColumn("kind", F.lit(kind)).select("kind", "file_name", "rows", "bytes")
-        out = df if out is None else out.unionByName(df)
-    return out
+from shipflow.operators.enrich import LABEL_HEADERS_MULTI, LABEL_HEADERS_SINGLE, WATER_HEADERS
+from shipflow.sinks.workbooks import file_part, publish_workbooks
+
+# The order columns under their original headers; the typed broker hint gives way to what was assigned.
+ORDER_HEADERS = tuple((column, title) for title, column in P.HEADER_TO_COLUMN.items() if column != "broker_hint")
+SORTED_HEADERS = (*ORDER_HEADERS, ("broker", "承运中介"), ("carrier", "承运物流"), ("tracking_number", "快递单号"), ("merchant", "merchant_name"))
+TRACKED_HEADERS = (*ORDER_HEADERS, ("tracking_number", "快递单号"), ("cost", "cost"), ("trk_broker", "broker"),
+                   ("trk_rubber_stamp_1", "Rubber Stamp 1"), ("trk_file_name", "file_name"), ("merchant", "merchant_name"))
+
+
+def publish_water_manifest(manifest: DataFrame, dates: DataFrame, root: str) -> None:
+    """One upload file for the water broker per date that has water lines."""
+    name = F.concat(F.lit("usps_order_"), F.date_format("batch_date", "yyyy_MM_dd"), F.lit(L.UPLOAD_SUFFIX))
+    publish_workbooks(manifest.withColumn("_name", name), dates, root, "_name", WATER_HEADERS, ["row_id"])
+
+
+def publish_label_uploads(manifest: DataFrame, dates: DataFrame, root: str, profile: P.Profile) -> None:
+    """One upload file for the label service per upload group."""
+    multi = profile.name == "multi"
+    group = ("order_items", "shipping", "country") if multi else ("merchant", "order_items", "shipping")
+    name = F.concat(L.manifest_stem(F.col("batch_date"), *[F.col(c) for c in group]), F.lit(L.UPLOAD_SUFFIX))
+    headers = LABEL_HEADERS_MULTI if multi else LABEL_HEADERS_SINGLE
+    publish_workbooks(manifest.withColumn("_name", file_part(name)), dates, root, "_name", headers, ["row_id"])
+
+
+def _per_merchant(suffix: str):
+    day = F.date_format("batch_date", "yyyy_MM_dd")
+    return file_part(F.concat(day, F.lit("_"), F.coalesce("merchant", F.lit("")), F.lit(suffix)))
+
+
+def publish_sorted_orders(lines: DataFrame, dates: DataFrame, root: str) -> None:
+    """The clerk's sorted orders per date and merchant, from lines numbered by ``pick_seq``."""
+    # An empty text is an empty cell, and no label has been bought yet.
+    lines = lines.withColumn("tracking_number", F.lit(None).cast("string"))
+    texts = [c for c, t in lines.dtypes if t == "string" and c != "merchant"]
+    lines = lines.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
+    publish_workbooks(lines.withColumn("_name", _per_merchant("_订单排序.xlsx")), dates, root, "_name", SORTED_HEADERS, ["pick_seq"])
+
+
+def publish_tracked_orders(tracked: DataFrame, dates: DataFrame, root: str) -> None:
+    """Orders with their tracking numbers and costs per date and merchant, with every order column."""
+    named = tracked.withColumn("_name", _per_merchant("_订单_with_tracking.xlsx"))
+    publish_workbooks(named, dates, root, "_name", TRACKED_HEADERS, ["row_id", "tracking_number"])

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
-from shipflow.functions import labels as L
 from shipflow.operators import clean, enrich, ordering, quality, reports, routing
-from shipflow.runs import kept
+from shipflow.plans import exports
+from shipflow.runs import in_parallel, kept
 from shipflow.sinks.files import write_replacing_dates
 
 SORTED_COLUMNS_MULTI = (
@@ -43,6 +43,7 @@ class PrepareResult:
     """
 
     profile: P.Profile
+    sorted_columns: tuple[str, ...]
 
     def __init__(self, sheets: DataFrame, lines: DataFrame, zips: DataFrame,
                  catalog: DataFrame | None = None):
@@ -70,10 +71,19 @@ class PrepareResult:
         lines = kept(self.routed if self.catalog is None else self.weighed, "lines")
         self.accepted, self.routed, self.weighed = lines.select(*columns), lines, lines
 
-    def in_pick_order(self, lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        """The lines numbered by ``pick_seq``, with those of ``columns`` that they have."""
-        needed = lines.select(*[c for c in lines.columns if c in (*columns, *ordering.PICKING_KEYS)])
-        return ordering.pick_sequence(needed, self.profile)
+    @functools.cached_property
+    def sorted_lines(self) -> DataFrame:
+        """The routed lines with all their order columns, numbered by ``pick_seq``."""
+        lines = self.routed if self.catalog is None else self.weighed
+        columns = {*clean.ACCEPTED_COLUMNS, *self.sorted_columns, *ordering.PICKING_KEYS}
+        return ordering.pick_sequence(lines.select(*[c for c in lines.columns if c in columns]), self.profile)
+
+    @functools.cached_property
+    def sorted_orders(self) -> DataFrame:
+        lines = self.sorted_lines
+        if "item_label" in self.sorted_columns:
+            lines = enrich.with_item_label(lines)
+        return lines.select(*self.sorted_columns)
 
     @functools.cached_property
     def summary(self) -> DataFrame | None:
@@ -96,6 +106,7 @@ class MultiPrepare(PrepareResult):
     """
 
     profile = P.MULTI
+    sorted_columns = SORTED_COLUMNS_MULTI
 
     @functools.cached_property
     def routed(self) -> DataFrame:
@@ -109,11 +120,6 @@ class MultiPrepare(PrepareResult):
             "audit_addresses": quality.audit_addresses(self.accepted),
         }
 
-    @functools.cached_property
-    def sorted_orders(self) -> DataFrame:
-        sequenced = self.in_pick_order(self.weighed, SORTED_COLUMNS_MULTI)
-        return enrich.with_item_label(sequenced).select(*SORTED_COLUMNS_MULTI)
-
     @functools.cached_property
     def file_index(self) -> DataFrame:
         return enrich.manifest_file_index(self.label_manifest)
@@ -138,6 +144,7 @@ class SinglePrepare(PrepareResult):
     """
 
     profile = P.SINGLE
+    sorted_columns = SORTED_COLUMNS_SINGLE
 
     @functools.cached_property
     def routed(self) -> DataFrame:
@@ -155,11 +162,6 @@ class SinglePrepare(PrepareResult):
             "address_no_space": quality.address_no_space(self.accepted),
         }
 
-    @functools.cached_property
-    def sorted_orders(self) -> DataFrame:
-        sequenced = self.in_pick_order(self.weighed, SORTED_COLUMNS_SINGLE)
-        return enrich.with_item_label(sequenced).select(*SORTED_COLUMNS_SINGLE)
-
     @functools.cached_property
     def file_index(self) -> DataFrame:
         return enrich.manifest_file_index_single(self.label_manifest)
@@ -177,6 +179,7 @@ class SignaturePrepare(PrepareResult):
     """
 
     profile = P.SIGNATURE
+    sorted_columns = SORTED_COLUMNS_SIGNATURE
 
     @functools.cached_property
     def accepted(self) -> DataFrame:
@@ -198,10 +201,6 @@ class SignaturePrepare(PrepareResult):
             "audit_addresses": quality.audit_addresses(self.accepted),
         }
 
-    @functools.cached_property
-    def sorted_orders(self) -> DataFrame:
-        return self.in_pick_order(self.routed, SORTED_COLUMNS_SIGNATURE).select(*SORTED_COLUMNS_SIGNATURE)
-
     water_manifest = label_manifest = file_index = None
     totals: dict = {}
 
@@ -239,53 +238,41 @@ def prepare_signature(sheets, lines, zips) -> SignaturePrepare:
     return SignaturePrepare(sheets, lines, zips)
 
 
-def escape_path_part(c):
-    """Escape path separators in a file name part ('/' and '\\' as %2F and %5C)."""
-    return F.replace(F.replace(F.replace(c, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F")),
-                     F.lit("\\"), F.lit("%5C"))
-
-
 def write_prepare(result: PrepareResult, out_root: str, fmt: str = "parquet") -> None:
     """Write every output of a prepare job under ``out_root``, replacing the dates of its sheets.
 
     A merchant, upload group or finding that the new run no longer has is gone
-    from the outputs, which are read with ``read_present``.
+    from the outputs.
 
-    Layout: ``rejects/``, ``findings/{name}/``, ``summary/``, ``water_manifest/``,
-    ``label_manifest/`` (one file per upload group), ``file_index/``,
+    Tables, read with ``read_present``: ``rejects/``, ``findings/{name}/``,
+    ``summary/``, ``water_manifest/``, ``label_manifest/``, ``file_index/``,
     ``sorted_orders/`` (per date and merchant, in pick order) and
-    ``totals/{name}/``.
+    ``totals/{name}/``.  Workbooks, listed by ``current_workbooks``:
+    ``uploads/water/``, ``uploads/labels/`` and ``sorted_workbooks/``.  The
+    outputs do not depend on each other and are written side by side.
     """
+    spark = result.sheets.sparkSession
     result.keep_lines()
+    dates = kept(result.sheets.select("batch_date").distinct(), "dates")
+
+    def table(df: DataFrame, name: str, partition_cols=("batch_date",), sort_cols=()) -> None:
+        write_replacing_dates(df, dates, f"{out_root}/{name}", fmt, partition_cols, sort_cols)
+
+    def in_order() -> None:
+        orders = result.sorted_orders  # numbering the lines takes jobs of its own
+        in_parallel(spark, [
+            lambda: table(orders, "sorted_orders", ["batch_date", "merchant"], ["pick_seq"]),
+            lambda: exports.publish_sorted_orders(result.sorted_lines, dates, f"{out_root}/sorted_workbooks"),
+        ])
 
-    def write(df: DataFrame, name: str, partition_cols=("batch_date",), sort_cols=(), one_file=False) -> None:
-        write_replacing_dates(df, result.sheets, f"{out_root}/{name}", fmt, partition_cols, sort_cols, one_file)
-
-    write(result.rejects, "rejects")
-    for name, df in result.findings.items():
-        write(df, f"findings/{name}")
-    if result.summary is not None:
-        write(result.summary, "summary")
-    write(result.sorted_orders, "sorted_orders", ["batch_date", "merchant"], ["pick_seq"])
-    if result.water_manifest is not None:
-        write(result.water_manifest, "water_manifest")
+    jobs = [in_order, lambda: table(result.rejects, "rejects")]
     if result.label_manifest is not None:
-        if result.profile.name == "multi":
-            m = result.label_manifest.withColumn(
-                "upload_file",
-                F.concat(L.manifest_stem(F.col("batch_date"), escape_path_part(F.col("order_items")),
-                                         F.col("shipping"), F.col("country")),
-                         F.lit(L.UPLOAD_SUFFIX)),
-            )
-        else:
-            m = result.label_manifest.withColumn(
-                "upload_file",
-                F.concat(L.manifest_stem(F.col("batch_date"), F.col("merchant"),
-                                         escape_path_part(F.col("order_items")), F.col("shipping")),
-                         F.lit(L.UPLOAD_SUFFIX)),
-            )
-        write(m, "label_manifest", ["batch_date", "upload_file"], one_file=True)
-    if result.file_index is not None:
-        write(result.file_index, "file_index")
-    for name, df in result.totals.items():
-        write(df, f"totals/{name}")
+        jobs += [
+            lambda: exports.publish_label_uploads(result.label_manifest, dates, f"{out_root}/uploads/labels", result.profile),
+            lambda: exports.publish_water_manifest(result.water_manifest, dates, f"{out_root}/uploads/water"),
+        ]
+    tables = {f"findings/{name}": df for name, df in result.findings.items()}
+    tables |= {name: getattr(result, name) for name in ("summary", "water_manifest", "label_manifest", "file_index")}
+    tables |= {f"totals/{name}": df for name, df in result.totals.items()}
+    jobs += [functools.partial(table, df, name) for name, df in tables.items() if df is not None]
+    in_parallel(spark, jobs)

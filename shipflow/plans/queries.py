@@ -7,18 +7,20 @@ fixed column list; nothing is collected.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
 from shipflow.functions.labels import destination_country
 from shipflow.operators import clean, costs, enrich, ordering, quality, reports, routing, sheets, tracking
-from shipflow.plans import prepare, reconcile
-from shipflow.plans.exports import export_workbooks
+from shipflow.plans import exports, prepare, reconcile, replay
 from shipflow.plans.ingest import ingest
 from shipflow.plans.rerun import rerun_prepare
-from shipflow.runs import run_folder
+from shipflow.runs import in_parallel, run_folder
 from shipflow.sinks.files import read_present, read_sorted_orders
+from shipflow.sinks.workbooks import current_workbooks
 from shipflow.sources.tables import Tables
 
 
@@ -589,17 +591,49 @@ def carrier_cost_by_zone(spark, root):
     return costs.carrier_cost_by_zone(t.label_tracking, t.surcharge_zips)
 
 
+def merchant_invoice(spark, root):
+    """Monthly invoice per merchant: each usable label once, plus handling."""
+    return costs.merchant_invoice(assign_labels_to_orders(spark, root), _accepted(_t(spark, root)))
+
+
+def on_time_shipping(spark, root):
+    """How many order lines of each merchant's day shipped by their deadline."""
+    t = _t(spark, root)
+    return costs.on_time_shipping(_accepted(t), t.label_tracking)
+
+
+def catalog_weight_check(spark, root):
+    """Unit weight of each SKU as carriers billed it, to correct the catalog and fill its gaps."""
+    t = _t(spark, root)
+    return costs.catalog_weight_check(_accepted(t), t.label_tracking, t.sku_catalog)
+
+
+def replay_past_dates(spark, root):
+    """Every line prepared with the ZIP lists and weights of its own date, beside today's result."""
+    t = _t(spark, root)
+    return replay.replay_past_dates(_accepted(t), t.sku_catalog, t.surcharge_zips, t.sku_catalog_periods, t.surcharge_zip_periods)
+
+
 # ---- exports and reruns ---------------------------------------------------
 
 def workbook_export(spark, root):
-    """Write manifests, sorted and tracked orders as workbooks; list the files written.
+    """Write manifests, sorted and tracked orders as workbooks; list the current files.
 
     The files go to a new folder under the session's checkpoint folder.
     """
-    t = _t(spark, root)
+    t, out = _t(spark, root), run_folder(spark, "workbooks")
     job = prepare.prepare_multi(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips)
-    tracked = reconcile.reconcile_multi(*_reconcile_inputs(t))
-    return export_workbooks(job, tracked, run_folder(spark, "workbooks"))
+    job.keep_lines()
+    dates = t.sheet_files.select("batch_date").distinct()
+    kinds = {
+        "water_manifest": lambda to: exports.publish_water_manifest(job.water_manifest, dates, to),
+        "label_manifest": lambda to: exports.publish_label_uploads(job.label_manifest, dates, to, P.MULTI),
+        "sorted_orders": lambda to: exports.publish_sorted_orders(job.sorted_lines, dates, to),
+        "tracked_orders": lambda to: exports.publish_tracked_orders(reconcile.tracked_lines_multi(*_reconcile_inputs(t)), dates, to),
+    }
+    in_parallel(spark, [functools.partial(write, f"{out}/{kind}") for kind, write in kinds.items()])
+    listed = [current_workbooks(spark, f"{out}/{kind}").select(F.lit(kind).alias("kind"), "file_name", "rows", "bytes") for kind in kinds]
+    return functools.reduce(DataFrame.unionByName, listed)
 
 
 def rerun_batch_date(spark, root):

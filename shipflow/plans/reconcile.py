@@ -59,10 +59,16 @@ def joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking,
     return tracking.join_tracking(left, replies)
 
 
+def tracked_lines_multi(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:
+    """Order lines with all their columns and the replies of the multi profile, per-unit fees added."""
+    joined = joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking)
+    return tracking.unit_handling_fee(joined, P.MULTI)
+
+
 def reconcile_multi(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:
     """Tracked orders of the multi profile: replies joined, per-unit fees added."""
-    joined = joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking)
-    return tracking.unit_handling_fee(joined, P.MULTI).select(*RECONCILED_MULTI)
+    tracked = tracked_lines_multi(sheets, lines, catalog, zips, label_tracking, water_tracking)
+    return tracked.select(*RECONCILED_MULTI)
 
 
 def joined_single(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Each ``{query}.sql`` file beside this module reads the desk's tables as views
 named after them; the tests run it in DuckDB and compare with the Spark query.
+``{accepted}`` in a file stands for the common table expressions in ``_accepted.sql``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ _HERE = Path(__file__).parent
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return text.replace("{accepted}", (_HERE / "_accepted.sql").read_text(encoding="utf-8"))
 
 
 def load_all() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
+    return {p.stem: load(p.stem) for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,7 +52,7 @@ def ship_code(spark: SparkSession) -> None:
         for f in sorted(pkg.rglob("*")):
             if f.is_file() and "__pycache__" not in f.parts:
                 z.write(f, f"{pkg.name}/{f.relative_to(pkg)}")
-    target = run_folder(spark, "code") + f"/{pkg.name}.zip"
+    target = qualified(spark, run_folder(spark, "code")) + f"/{pkg.name}.zip"
     fs, path = filesystem(target)
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(path) as out:
@@ -58,6 +61,22 @@ def ship_code(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme; one without is completed as Spark would, by the cluster's default file system."""
+    if "://" in path or path.startswith("file:"):
+        return path
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
+def in_parallel(spark: SparkSession, jobs: list[Callable[[], object]], most: int = 8) -> None:
+    """Run independent Spark jobs side by side, so that small ones do not wait for each other's last tasks."""
+    with ThreadPoolExecutor(most) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            done.result()
+
+
 def filesystem(path: str):
     """(pyarrow file system, path inside it) for a local path or a URI such as hdfs://..."""
     import pyarrow.fs as pafs

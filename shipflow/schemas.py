@@ -68,6 +68,12 @@ SURCHARGE_ZIPS = T.StructType(
     ]
 )
 
+# How the two lookups changed: a row holds from valid_from to the day before
+# valid_to, or still does where that is null.
+PERIOD = [T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType())]
+SKU_CATALOG_PERIODS = T.StructType(SKU_CATALOG.fields + PERIOD)
+SURCHARGE_ZIP_PERIODS = T.StructType(SURCHARGE_ZIPS.fields + PERIOD)
+
 LABEL_TRACKING = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -113,6 +119,8 @@ TABLES = {
     "order_lines": ORDER_LINES,
     "sku_catalog": SKU_CATALOG,
     "surcharge_zips": SURCHARGE_ZIPS,
+    "sku_catalog_periods": SKU_CATALOG_PERIODS,
+    "surcharge_zip_periods": SURCHARGE_ZIP_PERIODS,
     "label_tracking": LABEL_TRACKING,
     "water_tracking": WATER_TRACKING,
 }

@@ -13,35 +13,28 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipflow.runs import kept
 
-# A partition value (one batch date, say) is written by up to this many tasks,
-# so a date holding a large share of the rows is not written by one task.
-WRITERS_PER_PARTITION = 32
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      fmt: str = "parquet", sort_cols: Sequence[str] = (), one_file: bool = False) -> None:
+                      fmt: str = "parquet", sort_cols: Sequence[str] = ()) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it has rows for.
 
     With ``sort_cols`` (the pick order) rows are range-partitioned on the
     partition and sort columns and sorted inside each task, so every file
     holds a contiguous, ordered run and a large partition is split across
-    tasks.  Otherwise rows are spread over (partition columns, a hash salt)
-    so each partition value has a bounded number of writers.  With ``one_file``
-    each partition has one writer, for files that leave the desk as a whole;
-    it streams its rows, so its memory does not grow with them.  Files are
-    capped at ``MAX_RECORDS_PER_FILE`` rows.
+    tasks.  Otherwise Spark rebalances the rows by partition value: a value with
+    few rows gets one file, and one with a large share of all rows is split over
+    many tasks.  Files are capped at ``MAX_RECORDS_PER_FILE`` rows.
     """
     out = df
-    if one_file:
-        out = df.repartition(*[F.col(c) for c in partition_cols])
-    elif sort_cols:
+    if sort_cols:
         keys = [*partition_cols, *sort_cols]
         out = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     elif partition_cols:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITERS_PER_PARTITION))
-        out = df.repartition(*[F.col(c) for c in partition_cols], salt)
+        out = df.hint("rebalance", *partition_cols)
     writer = (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -54,39 +47,39 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
 
 def write_replacing_dates(df: DataFrame, dates: DataFrame, path: str, fmt: str = "parquet",
                           partition_cols: Sequence[str] = ("batch_date",),
-                          sort_cols: Sequence[str] = (), one_file: bool = False) -> None:
+                          sort_cols: Sequence[str] = ()) -> None:
     """Write a table so that every date in ``dates`` is replaced as a whole.
 
     A dynamic overwrite only touches partitions that receive rows, so a
-    merchant or upload group that was withdrawn would keep its old rows.  Each
-    stored partition of the dates, and each date itself where the table is cut
-    by date alone, therefore gets one marker row with ``entry_present`` false;
+    merchant that was withdrawn would keep its old rows.  Each stored partition of
+    the dates, and each date itself where the table is cut by date alone,
+    therefore gets one marker row with ``entry_present`` false;
     :func:`read_present` leaves the markers out.
     """
-    spark, days = df.sparkSession, dates.select("batch_date").distinct()
-    markers = days
-    if len(partition_cols) > 1:
-        stored = _read_stored(spark, path, fmt)
-        markers = None if stored is None else (
-            stored.select(*partition_cols).distinct().join(days, "batch_date", "left_semi")
-        )
     out = df.withColumn("entry_present", F.lit(True))
-    if markers is not None:
+    markers = dates.select("batch_date").distinct()
+    if len(partition_cols) > 1:
+        stored = _stored_partitions(out, path, fmt, partition_cols)
         # The stored partitions are listed before any of them is replaced.
-        listed = markers.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in partition_cols])
-        listed = spark.createDataFrame(listed.toArrow())
-        out = out.unionByName(listed.withColumn("entry_present", F.lit(False)), allowMissingColumns=True)
-    write_partitioned(out, path, partition_cols, fmt, sort_cols, one_file)
+        markers = None if stored is None else kept(stored.join(markers, "batch_date", "left_semi"), "stored")
+    if markers is not None:
+        out = out.unionByName(markers.withColumn("entry_present", F.lit(False)), allowMissingColumns=True)
+    write_partitioned(out, path, partition_cols, fmt, sort_cols)
+
 
+def _stored_partitions(table: DataFrame, path: str, fmt: str, partition_cols: Sequence[str]) -> DataFrame | None:
+    """The partitions of a stored table, or None where nothing has been written yet.
 
-def _read_stored(spark, path: str, fmt: str) -> DataFrame | None:
-    """The table as stored, or None where nothing has been written yet."""
+    They are read with the types of the new rows: left to guess, Spark takes a
+    merchant called 007 for the number 7.
+    """
     try:
-        return spark.read.format(fmt).load(path)
+        stored = table.sparkSession.read.schema(table.schema).format(fmt).load(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+    return stored.select(*partition_cols).distinct()
 
 
 def read_present(spark, path: str, fmt: str = "parquet", like: DataFrame | None = None) -> DataFrame:

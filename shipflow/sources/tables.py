@@ -62,7 +62,7 @@ def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The six tables of one data folder, read lazily."""
+    """The tables of one data folder, read lazily."""
 
     spark: SparkSession
     root: str
@@ -87,6 +87,14 @@ class Tables:
     def surcharge_zips(self) -> DataFrame:
         return self._read("surcharge_zips")
 
+    @property
+    def sku_catalog_periods(self) -> DataFrame:
+        return self._read("sku_catalog_periods")
+
+    @property
+    def surcharge_zip_periods(self) -> DataFrame:
+        return self._read("surcharge_zip_periods")
+
     @property
     def label_tracking(self) -> DataFrame:
         return self._read("label_tracking")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sheet_files", "order_lines", "sku_catalog", "surcharge_zips", "label_tracking",
+TABLES = ("sheet_files", "order_lines", "sku_catalog", "surcharge_zips", "sku_catalog_periods", "surcharge_zip_periods", "label_tracking",
           "water_tracking")
 
 

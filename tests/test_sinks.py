@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from shipflow.plans import prepare
 from shipflow.plans.rerun import rerun_prepare
 from shipflow.sinks.files import read_present, read_sorted_orders, write_replacing_dates
-from shipflow.sinks.workbooks import decode_workbook, encode_workbook, read_workbooks, write_workbooks
+from shipflow.sinks.workbooks import read_workbooks, write_workbooks
 from shipflow.sources.tables import Tables
+from shipflow.xlsx import decode_workbook, encode_workbook
 
 
 def test_workbook_cells_round_trip():
@@ -44,7 +45,7 @@ def test_write_and_read_workbooks(spark, scratch):
     assert sorted((r.file_name, r.rows) for r in written) == [
         ("g0.xlsx", 17), ("g1.xlsx", 17), ("g2.xlsx", 16)]
     back = read_workbooks(spark, out)
-    got = sorted((r.file_name, r.row_no, r.cells["Label"], r.cells["Weight"]) for r in back.collect())
+    got = sorted((r.file_name, r.row_no, r.cells["Label"], r.cells["Weight"]) for r in back.where("row_no > 0").collect())
     want = []
     for g in range(3):
         ids = [i for i in range(50) if i % 3 == g]

@@ -11,13 +11,13 @@ A '/' in a name is written as %2F.  Every run replaces all files of its dates
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
 from shipflow.functions import labels as L
 from shipflow.operators.enrich import LABEL_HEADERS_MULTI, LABEL_HEADERS_SINGLE, WATER_HEADERS
-from shipflow.sinks.workbooks import file_part, publish_workbooks
+from shipflow.sinks.workbooks import current_workbooks, file_part, publish_workbooks, read_workbooks
 
 # The order columns under their original headers; the typed broker hint gives way to what was assigned.
 ORDER_HEADERS = tuple((column, title) for title, column in P.HEADER_TO_COLUMN.items() if column != "broker_hint")
@@ -55,6 +55,16 @@ def publish_sorted_orders(lines: DataFrame, dates: DataFrame, root: str) -> None
     publish_workbooks(lines.withColumn("_name", _per_merchant("_订单排序.xlsx")), dates, root, "_name", SORTED_HEADERS, ["pick_seq"])
 
 
+def read_sorted_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The current sorted workbooks read back, one row per line; ``pick_seq`` is its place below the header."""
+    current = current_workbooks(spark, root).select(F.col("path").alias("_path"))
+    cells = read_workbooks(spark, root).where("row_no > 0")
+    cells = cells.join(current, F.substring_index("path", "/", -3) == F.col("_path"), "left_semi")
+    typed = {"quantity": "int", "order_time": "timestamp_ntz", "ship_by_time": "timestamp_ntz"}
+    values = [F.nullif(F.col("cells").getItem(title), F.lit("")).cast(typed.get(c, "string")).alias(c) for c, title in SORTED_HEADERS if c != "tracking_number"]
+    return cells.select("file_name", F.col("row_no").cast("int").alias("pick_seq"), *values)
+
+
 def publish_tracked_orders(tracked: DataFrame, dates: DataFrame, root: str) -> None:
     """Orders with their tracking numbers and costs per date and merchant, with every order column."""
     named = tracked.withColumn("_name", _per_merchant("_订单_with_tracking.xlsx"))

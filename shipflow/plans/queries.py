@@ -18,7 +18,7 @@ from shipflow.operators import clean, costs, enrich, ordering, quality, reports,
 from shipflow.plans import exports, prepare, reconcile, replay
 from shipflow.plans.ingest import ingest
 from shipflow.plans.rerun import rerun_prepare
-from shipflow.runs import in_parallel, run_folder
+from shipflow.runs import in_parallel, kept, run_folder
 from shipflow.sinks.files import read_present, read_sorted_orders
 from shipflow.sinks.workbooks import current_workbooks
 from shipflow.sources.tables import Tables
@@ -431,9 +431,27 @@ def _reconciled(spark, t: Tables, tracked: DataFrame) -> DataFrame:
 
 
 def reconcile_tracking_multi(spark, root):
-    """Run the multi-profile reconcile job; its tracked orders."""
-    t = _t(spark, root)
-    return _reconciled(spark, t, reconcile.reconcile_multi(*_reconcile_inputs(t)))
+    """Run the multi-profile reconcile job against the stored file index; its tracked orders."""
+    t, out = _t(spark, root), run_folder(spark, "index")
+    reconcile.store_index(_index(t), t.sheet_files, out)
+    index = reconcile.stored_index(spark, out)
+    return _reconciled(spark, t, reconcile.reconcile_multi(*_reconcile_inputs(t), index))
+
+
+def reconcile_stored_index(spark, root):
+    """Reconcile all sheets against the index stored when labels were bought, before late sheets arrived.
+
+    The tracked orders go to one workbook per date and merchant, with every order column.
+    """
+    t, out = _t(spark, root), run_folder(spark, "reconcile-stored")
+    bought = reconcile.index_when_bought(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips)
+    reconcile.store_index(bought, t.sheet_files, out)
+    tracked = kept(reconcile.tracked_lines_multi(*_reconcile_inputs(t), reconcile.stored_index(spark, out)), "tracked")
+    exports.publish_tracked_orders(tracked, t.sheet_files, f"{out}/tracked_workbooks")
+    return tracked.select(
+        "row_id", "batch_date", "merchant", *[c for c, _ in exports.ORDER_HEADERS],
+        "tracking_number", "cost", "trk_broker", "trk_rubber_stamp_1", "trk_file_name",
+    )
 
 
 def reconcile_tracking_single(spark, root):
@@ -591,6 +609,14 @@ def carrier_cost_by_zone(spark, root):
     return costs.carrier_cost_by_zone(t.label_tracking, t.surcharge_zips)
 
 
+def sorted_order_workbooks(spark, root):
+    """Write the clerk's sorted order workbook of each merchant's day; the current workbooks read back."""
+    t, out = _t(spark, root), run_folder(spark, "sorted-workbooks")
+    job = prepare.prepare_multi(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips)
+    exports.publish_sorted_orders(job.sorted_lines, t.sheet_files, out)
+    return exports.read_sorted_workbooks(spark, out)
+
+
 def merchant_invoice(spark, root):
     """Monthly invoice per merchant: each usable label once, plus handling."""
     return costs.merchant_invoice(assign_labels_to_orders(spark, root), _accepted(_t(spark, root)))

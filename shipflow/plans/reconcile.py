@@ -8,13 +8,13 @@ one side turns out small; null keys bypass it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
 from shipflow.operators import clean, enrich, tracking
 from shipflow.plans import prepare
-from shipflow.sinks.files import write_replacing_dates
+from shipflow.sinks.files import read_present, write_replacing_dates
 
 RECONCILED_MULTI = (
     "row_id", "batch_date", "merchant", "order_id", "sku", "quantity", "tracking_number",
@@ -41,15 +41,34 @@ def multi_replies(label_tracking: DataFrame, water_tracking: DataFrame,
     return tracking.union_tracking(label_rows, water_rows)
 
 
+def store_index(index: DataFrame, dates: DataFrame, out_root: str) -> None:
+    """Keep the index of the files that labels were bought for, replacing that of every date in ``dates``."""
+    write_replacing_dates(index, dates, f"{out_root}/file_index")
+
+
+def stored_index(spark: SparkSession, out_root: str) -> DataFrame:
+    """The file index as the latest prepare run or :func:`store_index` left it."""
+    return read_present(spark, f"{out_root}/file_index")
+
+
+def index_when_bought(sheets, lines, catalog, zips) -> DataFrame:
+    """The file index of each date as of the midnight that ends it, from the sheets that had arrived by then."""
+    end_of_day = F.to_timestamp_ntz(F.date_add("batch_date", 1).cast("string"))
+    there = sheets.where(F.col("received_at") < end_of_day)
+    known = lines.join(there.select("sheet_id"), "sheet_id", "left_semi")
+    return multi_index(clean.accepted_lines(known, there, P.MULTI), catalog, zips)
+
+
 def joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking,
-                 with_lanes: bool = False) -> DataFrame:
+                 with_lanes: bool = False, index: DataFrame | None = None) -> DataFrame:
     """Accepted lines with their replies, label cost before fees.
 
     With ``with_lanes`` the lines carry their routing (lane, broker, carrier)
-    through the join, for reports by lane.
+    through the join, for reports by lane.  Label replies are read from the
+    files that ``index`` names, by default those that today's orders would name.
     """
     accepted = clean.accepted_lines(lines, sheets, P.MULTI)
-    index = multi_index(accepted, catalog, zips)
+    index = multi_index(accepted, catalog, zips) if index is None else index
     replies = multi_replies(label_tracking, water_tracking, index)
     left = (
         prepare.route_multi(accepted, zips).drop("tracking_number")
@@ -59,15 +78,17 @@ def joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking,
     return tracking.join_tracking(left, replies)
 
 
-def tracked_lines_multi(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:
+def tracked_lines_multi(sheets, lines, catalog, zips, label_tracking, water_tracking,
+                        index: DataFrame | None = None) -> DataFrame:
     """Order lines with all their columns and the replies of the multi profile, per-unit fees added."""
-    joined = joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking)
+    joined = joined_multi(sheets, lines, catalog, zips, label_tracking, water_tracking, index=index)
     return tracking.unit_handling_fee(joined, P.MULTI)
 
 
-def reconcile_multi(sheets, lines, catalog, zips, label_tracking, water_tracking) -> DataFrame:
+def reconcile_multi(sheets, lines, catalog, zips, label_tracking, water_tracking,
+                    index: DataFrame | None = None) -> DataFrame:
     """Tracked orders of the multi profile: replies joined, per-unit fees added."""
-    tracked = tracked_lines_multi(sheets, lines, catalog, zips, label_tracking, water_tracking)
+    tracked = tracked_lines_multi(sheets, lines, catalog, zips, label_tracking, water_tracking, index)
     return tracked.select(*RECONCILED_MULTI)
 
 

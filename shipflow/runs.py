@@ -78,11 +78,15 @@ def in_parallel(spark: SparkSession, jobs: list[Callable[[], object]], most: int
 
 
 def filesystem(path: str):
-    """(pyarrow file system, path inside it) for a local path or a URI such as hdfs://..."""
+    """(pyarrow file system, path inside it) for a local path or a URI such as hdfs://...
+
+    The path is taken as it is: a '%2F' in a file's name stays one.
+    """
     import pyarrow.fs as pafs
 
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return pafs.LocalFileSystem(), path
+    scheme, found, rest = path.partition("://")
+    if found and scheme != "file":
+        host, _, inside = rest.partition("/")
+        fs, base = pafs.FileSystem.from_uri(f"{scheme}://{host}/")
+        return fs, f"{base.rstrip('/')}/{inside}"
+    return pafs.LocalFileSystem(), rest if found else path.removeprefix("file:")

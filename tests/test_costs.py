@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shipflow.functions.text import parse_quantity, parse_sheet_time
 from shipflow.operators import costs, quality
 from shipflow.operators.sheets import validate_sheet_headers
+from shipflow.operators.timeline import nearest_day, value_spans, with_values_on
 from shipflow.operators.tracking import join_tracking_of_merchant
 from shipflow import profiles as P
 
@@ -81,3 +82,31 @@ def test_water_replies_match_any_merchant_and_labels_their_own(spark):
     got = sorted((r.row_id, r.tracking_number) for r in join_tracking_of_merchant(lines, replies).where("tracking_number is not null").collect())
     assert got == [(1, "a"), (1, "w"), (2, "w")]
     assert join_tracking_of_merchant(lines, replies).count() == 4
+
+
+def test_an_invoice_charges_each_usable_label_once_and_one_fee_per_line(spark):
+    april = dt.date(2026, 4, 1)
+    lines = spark.createDataFrame([(1, D1, "DCZ", "1", "MY-FYY-01", 3), (2, D1, "DCZ", "2", "QYJ", 1), (3, D1, "A", "3", "MY-FYY-01", 2)], LINE)
+    c = Decimal("5.00")
+    replies = [(april, "g", "1", "t2", c, None, "x"), (D2, "f", "1", "t1", c, "Success", "x"), (D2, "f", "2", "t3", c, "Voided", "x"),
+               (D2, "f", "2", None, c, "Success", "x"), (D2, "f", "3", "t4", c, "Success", "x"), (D2, "f", "9", "t5", c, "Success", "x")]
+    labels = costs.assign_labels_to_orders(spark.createDataFrame(replies * 2, REPLY), spark.createDataFrame([], WATER), lines)
+    got = {tuple(r) for r in costs.merchant_invoice(labels, lines).collect()}
+    zero, fee = Decimal("0.00"), Decimal("1.50")
+    assert got == {(D1, "DCZ", 1, c, fee, c + fee), (april, "DCZ", 1, c, zero, c), (D1, "A", 1, c, zero, c), (D1, None, 1, c, zero, c)}
+
+
+def test_the_nearest_day_of_a_key(spark):
+    asked = spark.createDataFrame([("k", D2), ("k", D2), ("k", D1), ("n", D2), (None, D1)], "key string, day date")
+    events = spark.createDataFrame([("k", D2, 5), ("k", D3, 4), ("k", D3, 9), (None, D1, 1)], "key string, day date, v int")
+    assert {tuple(r) for r in nearest_day(asked, events, "v").collect()} == {("k", D2, 5)}
+    assert {tuple(r) for r in nearest_day(asked, events, "v", later=True).collect()} == {("k", D2, 4), ("k", D1, 4)}
+
+
+def test_values_that_held_on_a_day(spark):
+    d = [dt.date(2026, 3, i) for i in range(1, 10)]
+    periods = spark.createDataFrame([("a", d[0], None, 1), ("a", d[2], d[4], 2), ("a", d[2], d[4], 3), ("a", d[6], d[5], 9), ("b", d[3], d[4], 7)], "key string, valid_from date, valid_to date, v int")
+    spans = value_spans(periods, "key", ["v"])
+    rows = spark.createDataFrame([(k, day) for k in ("a", "b", None) for day in d], "key string, batch_date date")
+    got = {(r.key, r.batch_date.day): r.v for r in with_values_on(rows, spans, "key").collect() if r.held}
+    assert got == {**{("a", i): 3 if i in (3, 4) else 1 for i in range(1, 10)}, ("b", 4): 7}

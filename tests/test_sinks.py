@@ -149,11 +149,12 @@ def test_order_sheets_round_trip_through_workbooks(spark, data_dir, scratch):
                     ["line_no", "row_id"], sheet_name="Sheet1").collect()
     sheets_back, lines_back = read_order_workbooks(spark, out)
     names = {r.sheet_id: r.file_name for r in t.sheet_files.collect()}
-    want = sorted((names[r.sheet_id], r.line_no, r.batch_date, r.merchant,
-                   *[r[c] for c in SHEET_COLUMNS]) for r in t.order_lines.collect())
+    # an empty cell reads as null
+    want = sorted(((names[r.sheet_id], r.line_no, r.batch_date, r.merchant,
+                    *[r[c] or None for c in SHEET_COLUMNS]) for r in t.order_lines.collect()), key=str)
     file_of = {r.sheet_id: r.file_name for r in sheets_back.collect()}
-    got = sorted((file_of[r.sheet_id], r.line_no, r.batch_date, r.merchant,
-                  *[r[c] for c in SHEET_COLUMNS]) for r in lines_back.collect())
+    got = sorted(((file_of[r.sheet_id], r.line_no, r.batch_date, r.merchant,
+                   *[r[c] for c in SHEET_COLUMNS]) for r in lines_back.collect()), key=str)
     assert got == want
     assert lines_back.select("row_id").distinct().count() == lines_back.count()
 
@@ -224,3 +225,59 @@ def test_prepare_writes_every_output(spark, data_dir, scratch, profile):
         expected |= {"water_manifest", "label_manifest", "file_index", "totals"}
     assert expected <= written
     assert read_sorted_orders(spark, f"{out}/sorted_orders").count() == job.sorted_orders.count()
+
+
+def test_order_workbooks_of_one_name_in_two_folders(spark, scratch):
+    from shipflow import profiles as P
+    from shipflow.plans.ingest import ingest_workbooks
+
+    titles = [*P.REQUIRED_HEADERS, "备注", "最晚发货时间"]
+    when = dt.datetime(2026, 3, 2, 8, 5, 59)
+
+    def line(order, quantity):
+        return [order, when, "store", "name", "YS-10", quantity, "Ann", "1 Road", "", "Town", "FL", 1234, "note", dt.datetime(2026, 3, 4)]
+
+    books = {
+        "a/2026_03_02_007.xlsx": encode_workbook(titles, [line(7000123456, 2), [None] * 14, line("X-1", "one"), line("X-2", 3.0)]),
+        "b/2026_03_02_007.xlsx": encode_workbook(titles, [line("Y-1", 1)]),
+        "b/2026_03_02_Two_Words_12 (1).xlsx": encode_workbook(titles[::-1], [line("Z-1", 1)[::-1]]),
+        "b/2026_03_02_Lacks.xlsx": encode_workbook(titles[1:], [line("W-1", 1)[1:]]),
+        "b/notes.xlsx": encode_workbook([], []),
+    }
+    for name, data in books.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "wb") as f:
+            f.write(data)
+    got = ingest_workbooks(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    day = dt.date(2026, 3, 2)
+    assert sorted((r.batch_date, r.merchant, r.sheet_row, r.order_id, r.quantity, r.zip) for r in got) == [
+        (day, "007", 1, "7000123456", 2, "1234"), (day, "007", 1, "Y-1", 1, "1234"), (day, "007", 4, "X-2", 3, "1234"), (day, "Two_Words", 1, "Z-1", 1, "1234")]
+    assert {(r.order_time, r.ship_by_time, r.address2, r.broker_hint) for r in got} == {(when, dt.datetime(2026, 3, 4), None, None)}
+    rejects = read_present(spark, f"{scratch}/out/rejects").collect()
+    assert [(r.order_id, r.reason) for r in rejects] == [("X-1", "bad_quantity")]
+
+
+def test_a_merchant_named_by_a_number_can_be_withdrawn(spark, scratch):
+    day, other = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    rows = spark.createDataFrame([(day, "007", 1), (day, "A", 2), (other, "007", 3)], "batch_date date, merchant string, n int")
+    dates = rows.select("batch_date").where(F.col("batch_date") == day)
+    write_replacing_dates(rows, rows, f"{scratch}/t", partition_cols=["batch_date", "merchant"])
+    write_replacing_dates(rows.where("n = 2"), dates, f"{scratch}/t", partition_cols=["batch_date", "merchant"])
+    assert sorted(r.n for r in read_present(spark, f"{scratch}/t", like=rows).collect()) == [2, 3]
+
+
+def test_published_workbooks_are_replaced_per_date(spark, scratch):
+    from shipflow.sinks.workbooks import current_workbooks, publish_workbooks
+
+    day, other = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    rows = spark.createDataFrame([(day, "KT-01A%2FKT-02B.xlsx", 1), (day, "b.xlsx", 2), (day, "b.xlsx", 3), (other, "b.xlsx", 4)], "batch_date date, name string, n int")
+    publish_workbooks(rows, rows, scratch, "name", [("n", "N")], ["n"])
+    first = {(r.batch_date, r.file_name, r.rows): r.path for r in current_workbooks(spark, scratch).collect()}
+    assert set(first) == {(day, "KT-01A%2FKT-02B.xlsx", 1), (day, "b.xlsx", 2), (other, "b.xlsx", 1)}
+    for (_, name, _), path in first.items():
+        assert path.endswith(f"/{name}") and os.path.isfile(f"{scratch}/{path}")
+    # The day is run again without one file, and a day without rows has none.
+    dates = spark.createDataFrame([(day,), (dt.date(2026, 3, 4),)], "batch_date date")
+    publish_workbooks(rows.where("n = 3"), dates, scratch, "name", [("n", "N")], ["n"])
+    after = {(r.batch_date, r.file_name, r.rows) for r in current_workbooks(spark, scratch).collect()}
+    assert after == {(day, "b.xlsx", 1), (other, "b.xlsx", 1)}

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,31 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`kept` writes within the block when it ends.
+
+    For work that has written its results by then, such as one batch of a stream.
+    """
+    paths: list[str] = []
+    token = _TEMPORARY.set(paths)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+        for path in map(hadoop.Path, paths):
+            path.getFileSystem(conf).delete(path, True)
+
+
 def kept(table: DataFrame, name: str) -> DataFrame:
     """The table, written to a new shared folder and read again, so that later steps never recompute it."""
     path = run_folder(table.sparkSession, name)
+    if _TEMPORARY.get() is not None:
+        _TEMPORARY.get().append(path)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
@@ -73,7 +97,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 def in_parallel(spark: SparkSession, jobs: list[Callable[[], object]], most: int = 8) -> None:
     """Run independent Spark jobs side by side, so that small ones do not wait for each other's last tasks."""
     with ThreadPoolExecutor(most) as pool:
-        for done in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+        for done in [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]:
             done.result()
 
 

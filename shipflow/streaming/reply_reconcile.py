@@ -5,8 +5,8 @@ replies under ``{landing}/water/``; one stream reads both, stacked in one
 layout.  The tracked-orders table ``{out}/tracked/`` starts as every accepted
 line with empty reply columns.  Each micro-batch:
 
-1. records its reply rows under ``{out}/_state/replies/epoch=N/`` (overwritten
-   if the epoch is replayed);
+1. records its reply rows under ``{out}/_state/replies/epoch=N/``, cut by date
+   (overwritten if the epoch is replayed);
 2. recomputes reconciliation for the batch dates of those rows from all reply
    rows of those dates received so far, and replaces those dates' partitions.
 
@@ -26,9 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shipflow import profiles as P
 from shipflow.operators import tracking
 from shipflow.plans.reconcile import RECONCILED_MULTI
-from shipflow.runs import filesystem
+from shipflow.runs import filesystem, kept, qualified, temporary_tables
 from shipflow.schemas import LABEL_TRACKING, WATER_TRACKING
 from shipflow.sinks.files import write_partitioned
+from shipflow.streaming.sheet_ingest import days_of
 
 REPLY_STATE = (
     "batch_date", "file_name", "order_id", "tracking_number", "item_label", "cost",
@@ -86,15 +87,19 @@ def seed_tracked(accepted: DataFrame, index: DataFrame, out: str) -> None:
 
 def process_reply_batch(batch: DataFrame, epoch: int, out: str, accepted: DataFrame,
                         index: DataFrame) -> None:
-    """Apply one micro-batch of reply rows (idempotent per epoch)."""
+    """Apply one micro-batch of reply rows (idempotent per epoch).
+
+    The filter on the few dates of the batch reaches the scans of the stored
+    replies and of what ``accepted`` and ``index`` read, so other dates are not.
+    """
     spark = batch.sparkSession
-    batch.select(*REPLY_STATE).write.mode("overwrite").parquet(
-        f"{out}/_state/replies/epoch={epoch}")
-    dates = batch.select("batch_date").distinct()
-    stored = spark.read.parquet(f"{out}/_state/replies/*").join(dates, "batch_date", "left_semi")
-    lines = accepted.join(dates, "batch_date", "left_semi")
-    write_partitioned(_reconcile_dates(lines, index, stored), f"{out}/tracked",
-                      ["batch_date", "merchant"])
+    with temporary_tables(spark):
+        new = kept(batch.select(*REPLY_STATE), "new-replies")
+        new.write.mode("overwrite").partitionBy("batch_date").parquet(f"{out}/_state/replies/epoch={epoch}")
+        touched = F.col("batch_date").isin(*days_of(new))
+        stored = spark.read.schema(new.schema).parquet(f"{out}/_state/replies").where(touched)
+        write_partitioned(_reconcile_dates(accepted.where(touched), index.where(touched), stored), f"{out}/tracked",
+                          ["batch_date", "merchant"])
 
 
 def start_reply_reconcile(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -115,7 +120,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system pyarrow reaches (local, HDFS, object stores)."""
     import pyarrow.fs as pafs
 
-    fs, p = filesystem(path)
+    fs, p = filesystem(qualified(spark, path))
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 

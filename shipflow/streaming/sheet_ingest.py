@@ -5,7 +5,7 @@ Sheets land in a folder as they are received: each sheet's rows first under
 ``{landing}/sheets/``, which is what the stream watches.  Each micro-batch:
 
 1. records the newly arrived sheet records under ``{out}/_state/sheets/``,
-   one folder per epoch, overwritten if the epoch is replayed;
+   one folder per epoch, cut by date, and overwritten if the epoch is replayed;
 2. quarantines the rejects of the new sheets' rows under ``{out}/rejects/``,
    one folder per epoch likewise;
 3. recomputes the prepare job for the batch dates those sheets belong to, from
@@ -22,18 +22,27 @@ result once every sheet has arrived equals the batch prepare job.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shipflow.operators import clean
 from shipflow.plans.prepare import MultiPrepare
+from shipflow.runs import kept, temporary_tables
 from shipflow.schemas import ORDER_LINES, SHEET_FILES
 from shipflow.sinks.files import read_sorted_orders, write_partitioned
 
 
+def days_of(batch: DataFrame) -> list[date]:
+    """The batch dates that a micro-batch touches: a few days, as a stream takes a few files at a time."""
+    return [row[0] for row in batch.select("batch_date").distinct().collect()]
+
+
 def arrived_sheets(spark: SparkSession, out: str) -> DataFrame:
-    """Every sheet record the stream has taken in so far."""
-    return spark.read.schema(SHEET_FILES).parquet(f"{out}/_state/sheets/*")
+    """Every sheet record the stream has taken in so far, stored by epoch and batch date."""
+    return spark.read.schema(SHEET_FILES).parquet(f"{out}/_state/sheets").select(*[f.name for f in SHEET_FILES.fields])
 
 
 def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -45,23 +54,23 @@ def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 def process_sheet_batch(batch: DataFrame, epoch: int, landing: str, out: str,
                         catalog: DataFrame, zips: DataFrame) -> None:
-    """Apply one micro-batch of newly arrived sheets (idempotent per epoch)."""
+    """Apply one micro-batch of newly arrived sheets (idempotent per epoch).
+
+    Only files of the dates that the batch touches are read.
+    """
     spark = batch.sparkSession
-    new = batch.select(*[f.name for f in SHEET_FILES.fields])
-    new.write.mode("overwrite").parquet(f"{out}/_state/sheets/epoch={epoch}")
-    new_ids = new.select("batch_date", "sheet_id")
-    lines = landed_lines(spark, landing)
-    new_lines = lines.join(new_ids, ["batch_date", "sheet_id"], "left_semi")
-    rejects = clean.order_rejects(clean.drop_blank_rows(new_lines))
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
-
-    dates = new.select("batch_date").distinct()
-    sheets = arrived_sheets(spark, out).join(dates, "batch_date", "left_semi")
-    date_lines = lines.join(sheets.select("batch_date", "sheet_id"), ["batch_date", "sheet_id"],
-                            "left_semi")
-    job = MultiPrepare(sheets, date_lines, zips, catalog)
-    write_partitioned(job.sorted_orders, f"{out}/sorted_orders", ["batch_date", "merchant"],
-                      sort_cols=["pick_seq"])
+    with temporary_tables(spark):
+        new = kept(batch.select(*[f.name for f in SHEET_FILES.fields]), "new-sheets")
+        new.write.mode("overwrite").partitionBy("batch_date").parquet(f"{out}/_state/sheets/epoch={epoch}")
+        touched = F.col("batch_date").isin(*days_of(new))
+        keys = ["batch_date", "sheet_id"]
+        lines = landed_lines(spark, landing).where(touched)
+        rejects = clean.order_rejects(clean.drop_blank_rows(lines.join(new.select(*keys), keys, "left_semi")))
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
+
+        sheets = arrived_sheets(spark, out).where(touched)
+        job = MultiPrepare(sheets, lines.join(sheets.select(*keys), keys, "left_semi"), zips, catalog)
+        write_partitioned(job.sorted_orders, f"{out}/sorted_orders", ["batch_date", "merchant"], sort_cols=["pick_seq"])
 
 
 def start_sheet_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,

@@ -93,3 +93,24 @@ def test_late_reply_replaces_the_empty_row(spark, scratch):
         seen.append(sorted((r.row_id, r.tracking_number) for r in tracked_orders(spark, out).collect()))
     assert seen[0] == [(1, None), (2, "W1")]
     assert seen[1] == [(1, "T1"), (2, "W1")]
+
+
+def test_a_batch_reads_only_the_dates_that_it_changes(spark, scratch):
+    """The files of another date are damaged on purpose: reading them would fail."""
+    import os
+
+    from shipflow.streaming.sheet_ingest import process_sheet_batch
+
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    catalog = spark.createDataFrame([], "sku string, weight decimal(10,3), length decimal(10,3), width decimal(10,3), height decimal(10,3)")
+    zips = spark.createDataFrame([], "zipcode string, list_name string")
+    _line(spark, 1, 1, None).write.partitionBy("batch_date", "sheet_id").parquet(f"{landing}/lines")
+    for folder in (f"{landing}/lines/batch_date=2026-03-01/sheet_id=9", f"{out}/_state/sheets/epoch=0/batch_date=2026-03-01"):
+        os.makedirs(folder)
+        with open(f"{folder}/part-0.parquet", "w") as f:
+            f.write("no table")
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")))
+    process_sheet_batch(_sheet(spark, 1, list(P.REQUIRED_HEADERS), dt.datetime(2026, 3, 2, 8)), 1, landing, out, catalog, zips)
+    assert [r.row_id for r in sorted_orders(spark, out).collect()] == [1]
+    # What the batch kept for itself is gone again.
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))) == before

@@ -22,8 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     trees = language_id.ContextTrees.fit(docs)
     if not trees.langs:
         return docs.where(language_id.has_letters())
-    known = language_id.identify(docs, trees, most_bits=language_id.PLAIN_BITS)
-    return known.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # whole, as documents may have columns named like the answer's
+    known = language_id.identify(rows, trees, ["row"], most_bits=language_id.PLAIN_BITS)
+    return known.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

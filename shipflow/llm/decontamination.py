@@ -32,6 +32,7 @@ MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 3, 5, 7, 8), (0, 1, 4, 6, 9, 10), (0, 6, 7,
 OVERLAP_WORDS = 13
 AGREEMENT = 0.8
 EXACT_WORDS = 7  # items of fewer words must agree in all of them
+EVIDENCE_WORDS = 8  # equal words that it takes to drop a document
 #: Characters of scripts without spaces, and the punctuation used with them.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]"
 _MARGIN = 32  # words kept on each side of a hit
@@ -201,6 +202,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without benchmark passages, with their columns as they were."""
-    leaked = find_leaks(docs, benchmark).select(F.col("digest").alias("_digest")).distinct()
-    return docs.withColumn("_own_digest", text_digest()).join(leaked, F.col("_own_digest") == F.col("_digest"), "left_anti").select(*[docs[c] for c in docs.columns])
+    """The documents without benchmark passages, with their columns as they were.
+
+    An overlap of fewer than ``EVIDENCE_WORDS`` equal words is no evidence of a
+    leak: an item such as "yes" stands in many clean documents.
+    """
+    leaks = find_leaks(docs, benchmark).where(F.col("equal_words") >= EVIDENCE_WORDS).select("digest").distinct()
+    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("own_digest"))
+    return rows.join(leaks, F.col("own_digest") == F.col("digest"), "left_anti").select("row.*")

@@ -71,10 +71,17 @@ class DigestIndex:
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents that stay, with their columns as they were; rows that repeat id and text leave one row."""
-    verdict = index.admit(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("repeats").alias("_repeats"))
-    verdict = verdict.dropDuplicates(["_id", "_digest"])
-    marked = docs.withColumn("_text_digest", text_digest())
-    stay = marked.join(verdict, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.col("_text_digest") == F.col("_digest")))
-    once = stay.where("_repeats = 1")
-    again = stay.where("_repeats > 1").dropDuplicates(["_id", "_digest"])
-    return once.unionByName(again).select(*[docs[c] for c in docs.columns])
+    verdict = index.admit(docs).where("kept").select("doc_id", "digest", "repeats").dropDuplicates(["doc_id", "digest"])
+    return one_row_each(docs, text_digest(), verdict)
+
+
+def one_row_each(docs: DataFrame, digest: Column, verdict: DataFrame) -> DataFrame:
+    """The documents that ``verdict`` names by doc_id and digest, one row of each, with their columns as they were.
+
+    ``repeats`` says how many rows of ``docs`` share both. The rows travel whole
+    in one column, so no column of theirs can clash with another.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("own_id"), digest.alias("own_digest"))
+    stay = rows.join(verdict, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_digest") == F.col("digest")))
+    again = stay.where("repeats > 1").dropDuplicates(["own_id", "own_digest"])
+    return stay.where("repeats = 1").unionByName(again).select("row.*")

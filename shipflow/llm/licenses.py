@@ -121,6 +121,12 @@ RULES = {
 }
 RULES |= {licence: RULES[licence] + tuple((name,) for name in notices) for licence, notices in _SHORT.items()}
 
+#: Every licence sentence has one of these, however its lines are wrapped or marked as comments; only texts with one are cut into sentences.
+HINT = "(?i)" + "|".join(
+    phrase.replace(" ", r"[^\p{L}\p{N}]+")
+    for phrase in ("licen[sc]", "permi[ts]", "copyright", "free software", "redistribut", "rights reserved", "public domain", "under (?:[al]?gpl|mpl|cc)")
+)
+
 #: A sentence ends at a closing mark before white space, or with its line.
 SENTENCE_END = r"(?<=[.!?;:])\s+|\n"
 
@@ -144,8 +150,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     # Of sentences that begin alike, the longest is tried first.
     known = "|".join(text.replace(" ", "[ \n]") for text in sorted(plain, key=len, reverse=True))
     found = F.regexp_extract_all(marked_words(text_or_empty()), F.lit(rf"(?<=\n)(?:{known})(?=\n)"), F.lit(0))
-    # Only texts with a word that all licence sentences share are cut at all.
-    hint = text_or_empty().rlike(r"(?i)licen[sc]|permi[ts]|copyright|free software|redistribut|rights reserved|public domain|under (?:[al]?gpl|mpl|cc)")
+    hint = text_or_empty().rlike(HINT)
     seen = docs.where(hint).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.transform(found, lambda s: names[F.translate(s, "\n", " ")]).alias("sentences"))
     seen = seen.where(F.size("sentences") > 0)
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))

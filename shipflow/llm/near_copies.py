@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shipflow.llm.arrays import BYTE_VALUES, POSITION_VALUES, mix, ngrams, slices, words
 from shipflow.llm.components import components
+from shipflow.llm.exact_copies import one_row_each
 from shipflow.llm.tables import kept, text_or_empty
 from shipflow.runs import ship_code
 
@@ -188,8 +189,5 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """
     heads = link_near_copies(docs, similarity).where("digest = class_digest").groupBy("digest", "doc_id").agg(F.count("*").alias("n"))
     first = heads.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "n")).alias("first"))
-    first = kept(first.select(F.col("digest").alias("_digest"), F.col("first.doc_id").alias("_id"), F.col("first.n").alias("_repeats")), "near-firsts")
-    marked = docs.withColumn("_own_digest", F.unhex(F.md5(F.lower(text_or_empty()).cast("binary"))))
-    stay = marked.join(first, (F.col("_own_digest") == F.col("_digest")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")))
-    again = stay.where("_repeats > 1").dropDuplicates(["_digest"])
-    return stay.where("_repeats = 1").unionByName(again).select(*[docs[c] for c in docs.columns])
+    first = kept(first.select("digest", F.col("first.doc_id").alias("doc_id"), F.col("first.n").alias("repeats")), "near-firsts")
+    return one_row_each(docs, F.unhex(F.md5(F.lower(text_or_empty()).cast("binary"))), first)

@@ -27,8 +27,6 @@ from shipflow.runs import ship_code
 
 #: Labelled documents that the lexicon is learned from, about; taken by the hash of their id.
 MAX_LABELLED = 20_000
-#: Words and beginnings in the lexicon, at most.
-MAX_ENTRIES = 5_000
 #: Labelled toxic documents an entry needs, and its least log-odds.
 LEAST_SUPPORT, LEAST_WEIGHT = 8, 4.0
 PREFIX_SIZES = (4, 5, 6)
@@ -86,10 +84,8 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     totals = texts.agg(F.sum("toxic"), F.count("*")).first()
     toxic, clean = float(totals[0] or 0), float(totals[1] - (totals[0] or 0))
     odds = F.log((F.col("n_toxic") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("n_toxic") + 0.5) / (clean + 1))
-    rows = (
-        entries.where(F.col("n_toxic") >= LEAST_SUPPORT).withColumn("weight", odds).where(F.col("weight") >= LEAST_WEIGHT)
-        .orderBy(F.desc("weight"), "entry").limit(MAX_ENTRIES).collect()
-    )
+    # The sample bounds the number of entries, as each needs several toxic documents of it.
+    rows = entries.where(F.col("n_toxic") >= LEAST_SUPPORT).withColumn("weight", odds).where(F.col("weight") >= LEAST_WEIGHT).collect()
     support = {r["entry"]: r["n_toxic"] for r in rows}
     # A beginning that owes its weight to one word says nothing about other words.
     single = {w[:k] + "*" for w, n in support.items() if not w.endswith("*") for k in PREFIX_SIZES if len(w) > k and support.get(w[:k] + "*", 0) < 1.5 * n}

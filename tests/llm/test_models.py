@@ -161,3 +161,15 @@ def test_documents_are_found_across_blocks(spark, scratch, block):
                 start, n = i + 1, n + 1
     got = token_files.find_documents(token_files.list_files(spark, scratch), 0, block_bytes=block).collect()
     assert sorted(want) == sorted((r.file.rpartition("/")[2], r.document, r.first_token, r.n_tokens) for r in got)
+
+
+def test_licence_notices_are_found_wherever_their_lines_are_wrapped(spark):
+    texts, want = [], {}
+    for licence, options in licenses.RULES.items():
+        for rule in options:
+            notice = "\n".join(licenses.SENTENCES[name] for name in rule)
+            for place in [i for i, c in enumerate(notice) if c == " "]:
+                want[len(texts)] = licence
+                texts.append("Intro.\n" + notice[:place] + "\n// " + notice[place + 1 :])
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert [texts[i] for i, licence in want.items() if licence not in found.get(i, [])] == []

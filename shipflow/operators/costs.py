@@ -72,6 +72,11 @@ def usable() -> Column:
     return ~F.coalesce(F.col("status").isin(VOIDED, ERROR), F.lit(False))
 
 
+def charged() -> Column:
+    """Whether a label is billed: usable, with a tracking number and a cost."""
+    return usable() & F.col("tracking_number").isNotNull() & F.col("cost").isNotNull()
+
+
 def merchant_invoice(assigned: DataFrame, accepted: DataFrame) -> DataFrame:
     """What each merchant owes per month: every usable label once, and one handling fee per order line.
 
@@ -79,11 +84,11 @@ def merchant_invoice(assigned: DataFrame, accepted: DataFrame) -> DataFrame:
     without an order are billed to no merchant and have no fee.
     """
     money = "decimal(22,2)"
-    charged = assigned.where(usable() & F.col("tracking_number").isNotNull() & F.col("cost").isNotNull())
+    billed = assigned.where(charged())
     month = F.trunc("batch_date", "month").alias("month")
-    labels = charged.select(month, "merchant", F.lit(1).alias("labels"), F.col("cost").cast(money).alias("label_cost"))
+    labels = billed.select(month, "merchant", F.lit(1).alias("labels"), F.col("cost").cast(money).alias("label_cost"))
 
-    first = charged.where("row_id is not null").groupBy("row_id").agg(F.min("batch_date").alias("batch_date"))
+    first = billed.where("row_id is not null").groupBy("row_id").agg(F.min("batch_date").alias("batch_date"))
     lines = accepted.select("row_id", "merchant", "sku", "quantity").join(first, "row_id")
     fee = unit_handling_fee(F.lit(0).cast("decimal(12,2)"), F.col("merchant"), F.col("sku"), F.col("quantity"))
     fees = lines.select(month, "merchant", fee.alias("handling_fee"))

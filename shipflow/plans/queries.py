@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shipflow import profiles as P
 from shipflow.functions.labels import destination_country
-from shipflow.operators import clean, costs, enrich, ordering, quality, reports, routing, sheets, tracking
-from shipflow.plans import exports, prepare, reconcile, replay
+from shipflow.operators import clean, costs, enrich, label_checks, ordering, parcels, quality, reports, routing, sheets, tracking
+from shipflow.plans import exports, feed, prepare, reconcile, replay
 from shipflow.plans.ingest import ingest
 from shipflow.plans.rerun import rerun_prepare
 from shipflow.runs import in_parallel, kept, run_folder
@@ -640,6 +640,43 @@ def replay_past_dates(spark, root):
     return replay.replay_past_dates(_accepted(t), t.sku_catalog, t.surcharge_zips, t.sku_catalog_periods, t.surcharge_zip_periods)
 
 
+def combine_parcels(spark, root):
+    """Lines that go to one recipient on a day packed into one parcel."""
+    return parcels.combine_parcels(_weighed_multi(_t(spark, root)))
+
+
+def cheapest_carrier(spark, root):
+    """What each upload line would cost by USPS and by UPS, judged by past labels."""
+    t = _t(spark, root)
+    weighed = _weighed_multi(t)
+    return parcels.cheapest_carrier(enrich.label_manifest(weighed, P.MULTI), weighed, t.label_tracking, t.surcharge_zips)
+
+
+def misaddressed_labels(spark, root):
+    """Labels made out to another recipient or address than their order."""
+    t = _t(spark, root)
+    return label_checks.misaddressed_labels(assign_labels_to_orders(spark, root), t.label_tracking, _accepted(t))
+
+
+def trace_unknown_labels(spark, root):
+    """Paid labels whose order ID matches none, with the order line found by recipient and address."""
+    t = _t(spark, root)
+    return label_checks.trace_unknown_labels(assign_labels_to_orders(spark, root), t.label_tracking, _accepted(t))
+
+
+def order_line_status(spark, root):
+    """Where every sheet row stands, from the sheet to delivery."""
+    t = _t(spark, root)
+    return label_checks.order_line_status(t.order_lines, t.sheet_files, assign_labels_to_orders(spark, root), t.label_tracking)
+
+
+def send_tracking_numbers(spark, root):
+    """Send merchants their tracking numbers and recalls, one file per day and merchant; what was sent."""
+    t = _t(spark, root)
+    news = label_checks.tracking_feed(assign_labels_to_orders(spark, root), t.label_tracking, t.water_tracking, t.order_lines, t.sheet_files)
+    return feed.send_feed(news, run_folder(spark, "feed"))
+
+
 # ---- exports and reruns ---------------------------------------------------
 
 def workbook_export(spark, root):

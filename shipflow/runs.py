@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import pathlib
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -54,6 +58,7 @@ def kept(table: DataFrame, name: str) -> DataFrame:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()  # jobs that run side by side ship the code once
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -63,26 +68,23 @@ def ship_code(spark: SparkSession) -> None:
     the package there; it is zipped once per Spark application into the
     shared checkpoint folder and added with ``addPyFile``.
     """
-    import io
-    import pathlib
-    import zipfile
-
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    pkg = pathlib.Path(__file__).resolve().parent
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for f in sorted(pkg.rglob("*")):
-            if f.is_file() and "__pycache__" not in f.parts:
-                z.write(f, f"{pkg.name}/{f.relative_to(pkg)}")
-    target = qualified(spark, run_folder(spark, "code")) + f"/{pkg.name}.zip"
-    fs, path = filesystem(target)
-    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(path) as out:
-        out.write(buf.getvalue())
-    sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    with _SHIPPING:
+        if sc.applicationId in _SHIPPED:
+            return
+        package = pathlib.Path(__file__).resolve().parent
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for f in sorted(package.rglob("*")):
+                if f.is_file() and "__pycache__" not in f.parts:
+                    z.write(f, f"{package.name}/{f.relative_to(package)}")
+        target = qualified(spark, run_folder(spark, "code")) + f"/{package.name}.zip"
+        fs, path = filesystem(target)
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(archive.getvalue())
+        sc.addPyFile(target)
+        _SHIPPED.add(sc.applicationId)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -281,3 +281,33 @@ def test_published_workbooks_are_replaced_per_date(spark, scratch):
     publish_workbooks(rows.where("n = 3"), dates, scratch, "name", [("n", "N")], ["n"])
     after = {(r.batch_date, r.file_name, r.rows) for r in current_workbooks(spark, scratch).collect()}
     assert after == {(day, "b.xlsx", 1), (other, "b.xlsx", 1)}
+
+
+@pytest.mark.parametrize("profile", ["multi", "single"])
+def test_uploads_have_the_index_names_and_the_brokers_headers(spark, data_dir, scratch, profile):
+    from shipflow.operators.enrich import LABEL_HEADERS_MULTI, LABEL_HEADERS_SINGLE, WATER_HEADERS
+    from shipflow.sinks.workbooks import current_workbooks
+
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    make = prepare.prepare_multi if profile == "multi" else prepare.prepare_single
+    job = make(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips)
+    prepare.write_prepare(job, scratch)
+
+    listed = [(r.batch_date, r.file_name) for r in current_workbooks(spark, f"{scratch}/uploads/labels").collect()]
+    assert sorted(listed) == sorted((r.batch_date, r.upload_name.replace("/", "%2F")) for r in job.file_index.collect())
+    water = {r.batch_date: r.file_name for r in current_workbooks(spark, f"{scratch}/uploads/water").collect()}
+    assert water == {r[0]: f"usps_order_{r[0]:%Y_%m_%d}.xlsx" for r in job.water_manifest.select("batch_date").distinct().collect()}
+
+    labels = [title for _, title in (LABEL_HEADERS_MULTI if profile == "multi" else LABEL_HEADERS_SINGLE)]
+    for folder, titles, manifest in (("labels", labels, job.label_manifest), ("water", [title for _, title in WATER_HEADERS], job.water_manifest)):
+        cells = read_workbooks(spark, f"{scratch}/uploads/{folder}")
+        assert {tuple(r.header) for r in cells.where("row_no = 0").collect()} == {tuple(titles)}
+        assert cells.where("row_no > 0").count() == manifest.count()
+
+
+def test_long_workbooks_go_on_in_further_sheets(monkeypatch):
+    from shipflow import xlsx
+
+    monkeypatch.setattr(xlsx, "MAX_SHEET_ROWS", 4)
+    rows = [[str(i)] for i in range(10)]
+    assert decode_workbook(encode_workbook(["n"], rows)) == [["n"], *rows]

@@ -121,12 +121,17 @@ def manifest_file_index(manifest: DataFrame) -> DataFrame:
     The names keep the label's text as is; a path separator in a label is
     escaped only when a name becomes a file path.
     """
-    groups = manifest.select(
+    return upload_groups(manifest).drop("lines")
+
+
+def upload_groups(manifest: DataFrame) -> DataFrame:
+    """The file index with the number of lines in each group."""
+    groups = manifest.groupBy(
         "batch_date",
         F.col("order_items").alias("item_label"),
         F.col("shipping").alias("carrier"),
         "country",
-    ).distinct()
+    ).agg(F.count("*").alias("lines"))
     stem = L.manifest_stem(F.col("batch_date"), F.col("item_label"), F.col("carrier"),
                            F.col("country"))
     return groups.withColumns(

@@ -29,9 +29,9 @@ LABEL_BROKER = "pirateship"
 NULL_SALTS = 1024
 
 
-def with_null_salt(df: DataFrame, spread_col: str, key: str = "order_key") -> DataFrame:
-    """Add ``_salt``: 0 for rows with a key, a hash bucket of ``spread_col`` for null keys."""
-    salt = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(NULL_SALTS)).cast("int")
+def with_null_salt(df: DataFrame, spread_by: str = "*", key: str = "order_key") -> DataFrame:
+    """Add ``_salt``: 0 for rows with a key, a hash bucket of ``spread_by`` (by default the whole row) for null keys."""
+    salt = F.pmod(F.xxhash64(*(df.columns if spread_by == "*" else [spread_by])), F.lit(NULL_SALTS)).cast("int")
     return df.withColumn("_salt", F.when(F.col(key).isNull(), salt).otherwise(F.lit(0)))
 
 
@@ -146,7 +146,7 @@ def orphan_tracking_rows(replies: DataFrame, lines: DataFrame) -> DataFrame:
     keys = cast_order_key(lines).select("batch_date", "order_key").filter(
         F.col("order_key").isNotNull()
     ).distinct().withColumn("_salt", F.lit(0))
-    r = with_null_salt(cast_order_key(replies), "tracking_number")
+    r = with_null_salt(cast_order_key(replies))
     return r.join(keys, ["batch_date", "order_key", "_salt"], "left_anti").drop("order_key", "_salt")
 
 

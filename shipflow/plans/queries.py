@@ -1,8 +1,9 @@
 """Named queries of the shipping desk, each a function of (spark, root).
 
 ``root`` is a folder holding the desk's tables as ``{name}.parquet``.  Each
-function reads the whole tables it needs and returns a lazy DataFrame with a
-fixed column list; nothing is collected.
+function reads the whole tables it needs and returns a DataFrame with a fixed
+column list.  The jobs, exports and pick lists write when they are called; the
+other queries are lazy.
 """
 
 from __future__ import annotations
@@ -575,13 +576,7 @@ def unindexed_reply_files(spark, root):
 def missing_reply_files(spark, root):
     """Expected reply files that have not arrived, with their line counts."""
     t = _t(spark, root)
-    manifest = enrich.label_manifest(_weighed_multi(t), P.MULTI)
-    index = enrich.manifest_file_index(manifest)
-    per_group = manifest.groupBy(
-        "batch_date", F.col("order_items").alias("item_label"),
-        F.col("shipping").alias("carrier"), "country",
-    ).agg(F.count("*").alias("lines"))
-    index_lines = index.join(per_group, ["batch_date", "item_label", "carrier", "country"])
+    index_lines = enrich.upload_groups(enrich.label_manifest(_weighed_multi(t), P.MULTI))
     return tracking.missing_reply_files(index_lines, t.label_tracking).select(
         "batch_date", "reply_name", "lines"
     )

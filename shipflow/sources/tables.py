@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 
 def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan that would leave most of the cluster's cores idle.
 
     A large table arrives in many splits and is left alone; a single
     unsplittable file (one Parquet row group) would otherwise run every
@@ -55,7 +55,7 @@ def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     repartition needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 2 * df.rdd.getNumPartitions() <= cores:
         return df.repartition(cores, *by) if by else df.repartition(cores)
     return df
 

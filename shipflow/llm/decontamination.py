@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipflow.llm.arrays import POSITION_VALUES, mix, slices, words
-from shipflow.llm.tables import kept, text_or_empty
+from shipflow.llm.tables import as_before, kept, text_or_empty, with_own
 from shipflow.runs import ship_code
 
 #: Word positions that each mask looks at; the others may differ.
@@ -208,5 +208,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     leak: an item such as "yes" stands in many clean documents.
     """
     leaks = find_leaks(docs, benchmark).where(F.col("equal_words") >= EVIDENCE_WORDS).select("digest").distinct()
-    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("own_digest"))
-    return rows.join(leaks, F.col("own_digest") == F.col("digest"), "left_anti").select("row.*")
+    rows = with_own(docs, own_digest=text_digest())
+    return as_before(rows.join(leaks, F.col("own_digest") == F.col("digest"), "left_anti"), docs)

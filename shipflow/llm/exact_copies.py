@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.llm.tables import kept, text_or_empty
+from shipflow.llm.tables import as_before, kept, text_or_empty, with_own
 from shipflow.runs import run_folder
 
 BUCKETS = 64
@@ -78,10 +78,9 @@ def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 def one_row_each(docs: DataFrame, digest: Column, verdict: DataFrame) -> DataFrame:
     """The documents that ``verdict`` names by doc_id and digest, one row of each, with their columns as they were.
 
-    ``repeats`` says how many rows of ``docs`` share both. The rows travel whole
-    in one column, so no column of theirs can clash with another.
+    ``repeats`` says how many rows of ``docs`` share both.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("own_id"), digest.alias("own_digest"))
+    rows = with_own(docs, own_id=F.col("doc_id").cast("bigint"), own_digest=digest)
     stay = rows.join(verdict, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_digest") == F.col("digest")))
     again = stay.where("repeats > 1").dropDuplicates(["own_id", "own_digest"])
-    return stay.where("repeats = 1").unionByName(again).select("row.*")
+    return as_before(stay.where("repeats = 1").unionByName(again), docs)

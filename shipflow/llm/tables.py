@@ -20,6 +20,16 @@ def kept(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def with_own(docs: DataFrame, **own: Column) -> DataFrame:
+    """The documents with columns named c0, c1 ... and the given ones, so that none can clash; see :func:`as_before`."""
+    return docs.select("*", *own.values()).toDF(*[f"c{i}" for i in range(len(docs.columns))], *own)
+
+
+def as_before(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that :func:`with_own` made of it, under their names."""
+    return rows.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(docs.columns)])
+
+
 def fold(parts: int) -> Column:
     """The part of 0 to ``parts`` - 1 that a document falls in, by the CRC-32 of its id as text."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow.llm import bpe, decontamination, exact_copies, language_id, near_copies
-from shipflow.llm.tables import kept, read_table
+from shipflow.llm.tables import as_before, kept, read_table, with_own
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,9 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     trees = language_id.ContextTrees.fit(docs)
     if not trees.langs:
         return docs.where(language_id.has_letters())
-    rows = docs.select(F.struct("*").alias("row"), "text")  # whole, as documents may have columns named like the answer's
-    known = language_id.identify(rows, trees, ["row"], most_bits=language_id.PLAIN_BITS)
-    return known.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
+    rows = with_own(docs, text=F.col("text"))  # documents may have columns named like the answer's
+    known = language_id.identify(rows, trees, rows.columns[:-1], most_bits=language_id.PLAIN_BITS)
+    return as_before(known.where(F.col("lang_pred") != language_id.UNDETERMINED), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -127,7 +127,9 @@ def _links_in_unit(unit: pa.Table, similarity: float) -> pa.Table:
         found = _compare([sets[i] for i in first], [sets[i] for i in second], similarity)
         linked[np.ix_(first, second)], linked[np.ix_(second, first)] = found, found.T
     digest = unit.column("digest").combine_chunks()
-    return pa.table({"digest": digest, "links": pa.array(linked.sum(1), pa.int64()), "root": digest.take(pa.array(_roots(linked)))})
+    links = pa.table({"digest": digest, "links": pa.array(linked.sum(1), pa.int64()), "root": digest.take(pa.array(_roots(linked)))})
+    pa.default_memory_pool().release_unused()  # workers live on, and later steps need the memory
+    return links
 
 
 def link_near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:

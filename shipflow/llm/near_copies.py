@@ -73,6 +73,7 @@ def _sign(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
                     digest = batch.column("digest").slice(row, len(some)).filter(pa.array(some))
                     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(hashes) + 1) * bands, pa.int32()), pa.array(hashes.reshape(-1).view(np.int64)))
                     yield pa.record_batch([digest, lists], ["digest", "bands"])
+            pa.default_memory_pool().release_unused()
 
     return docs.select("digest", F.lower("text").alias("text")).mapInArrow(run, "digest binary, bands array<bigint>")
 

@@ -2,8 +2,10 @@
 
 MinHash signatures are cut into bands, and texts that agree on a band meet in a
 shuffle on its hash. Texts that meet, directly or through others, form a
-candidate group. Inside a group all pairs are compared on their full n-gram
-sets. A large group is cut into blocks, and each pair of blocks is one unit of
+candidate group. Inside a group texts are compared on their full n-gram sets.
+A large group is cut by set size into levels, such that similar texts lie in one
+level or in neighbouring ones, and each level into blocks of a bounded number of
+texts and bytes. A pair of blocks that may hold similar texts is one unit of
 work, so no task holds a whole group and no table lists all pairs: a unit
 returns the number of links of each text and one link per text to join it up.
 
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipflow.llm.arrays import BYTE_VALUES, POSITION_VALUES, mix, ngrams, slices, words
@@ -28,7 +30,9 @@ from shipflow.runs import ship_code
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-BLOCK_TEXTS = 512
+#: A block has about this many texts and bytes at most; a longer text has a block to itself or shares it with few.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 4 << 20
+_SLICE_BYTES = 1 << 20  # text worked on at once; its arrays take some 100 times as much
 _COLUMNS = 4096
 
 
@@ -59,12 +63,12 @@ def band_hashes(grams: np.ndarray, at: np.ndarray, bands: int, rows: int) -> np.
 
 
 def _sign(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Text digests with their band hashes, one row per document that has a word."""
+    """Text digests with their numbers of distinct n-grams and bytes, and band hashes; one row per document that has a word."""
     bands, rows = choose_bands(similarity, recall)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, at in slices(batch.column("text")):
+            for row, data, at in slices(batch.column("text"), _SLICE_BYTES):
                 found = words(data, at)
                 grams, ends = ngrams(found.hashes, found.rows, SHINGLE_WORDS)
                 some = np.diff(ends) > 0
@@ -72,10 +76,44 @@ def _sign(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
                     hashes = band_hashes(grams, np.append(ends[:-1][some], len(grams)), bands, rows)
                     digest = batch.column("digest").slice(row, len(some)).filter(pa.array(some))
                     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(hashes) + 1) * bands, pa.int32()), pa.array(hashes.reshape(-1).view(np.int64)))
-                    yield pa.record_batch([digest, lists], ["digest", "bands"])
+                    distinct = [len(np.unique(grams[a:b])) for a, b in zip(ends[:-1][some], ends[1:][some])]
+                    yield pa.record_batch([digest, pa.array(distinct, pa.int64()), pa.array(np.diff(at)[some], pa.int64()), lists], ["digest", "grams", "bytes", "bands"])
             pa.default_memory_pool().release_unused()
 
-    return docs.select("digest", F.lower("text").alias("text")).mapInArrow(run, "digest binary, bands array<bigint>")
+    return docs.select("digest", F.lower("text").alias("text")).mapInArrow(run, "digest binary, grams bigint, bytes bigint, bands array<bigint>")
+
+
+def _units(groups: DataFrame, similarity: float, most_texts: int, most_bytes: int) -> DataFrame:
+    """Which blocks each text of a candidate group is compared with: digest, root, block, low, high.
+
+    ``groups`` has digest, root, grams and bytes. A unit is named by its two
+    blocks, low and high. Sets whose sizes differ by more than a factor of
+    1 / ``similarity`` cannot be similar, so a text meets the blocks of its own
+    level and the two beside it. A group that fits one block has one unit.
+    """
+    step = max(-np.log(similarity), 0.01) * (1 + 1e-9)
+    groups = groups.withColumn("level", F.floor(F.log(F.col("grams").cast("double")) / step))
+    levels = groups.groupBy("root", "level").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / most_texts, size / most_bytes))
+
+    # A group has some hundred levels at most, as their sizes grow geometrically.
+    by_level = F.map_from_entries(F.collect_list(F.struct("level", blocks(F.col("n"), F.col("bytes")))))
+    plans = levels.groupBy("root").agg(by_level.alias("blocks"), blocks(F.sum("n"), F.sum("bytes")).alias("all"))
+    own = groups.join(plans, "root").withColumn("level", F.when(F.col("all") > 1, F.col("level")).otherwise(0))
+    own = own.withColumn("blocks", F.when(F.col("all") > 1, F.col("blocks")).otherwise(F.create_map(F.lit(0).cast("bigint"), F.lit(1).cast("bigint"))))
+
+    def named(level: Column, number: Column) -> Column:
+        return F.shiftleft(level, 32) + number
+
+    def blocks_of(level: Column) -> Column:
+        return F.when(F.col("blocks")[level] > 0, F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks")[level] - 1), lambda i: named(level, i)))
+
+    beside = [F.coalesce(blocks_of(F.col("level") + i), F.array().cast("array<bigint>")) for i in (-1, 0, 1)]
+    block = named(F.col("level"), F.pmod(F.xxhash64("digest"), F.col("blocks")[F.col("level")]))
+    met = own.select("digest", "root", block.alias("block"), F.explode(F.concat(*beside)).alias("other"))
+    return met.select("digest", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
 def _compare(first: list[np.ndarray], second: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -113,7 +151,7 @@ def _links_in_unit(unit: pa.Table, similarity: float) -> pa.Table:
     """Links between the two blocks of a unit, or within its only block."""
     unit = unit.sort_by("digest")
     sets: list[np.ndarray] = []
-    for _, data, at in slices(unit.column("text").combine_chunks()):
+    for _, data, at in slices(unit.column("text").combine_chunks(), _SLICE_BYTES):
         found = words(data, at)
         grams, ends = ngrams(found.hashes, found.rows, SHINGLE_WORDS)
         sets += [np.unique(grams[a:b]) for a, b in zip(ends[:-1], ends[1:])]
@@ -151,20 +189,17 @@ def link_near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: fl
     ids = kept(docs.select("doc_id", "digest"), "digests")
     texts = ids.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
 
-    signed = _sign(docs, similarity, recall).groupBy("digest").agg(F.first("bands").alias("bands"))
-    banded = kept(signed.select("digest", F.explode("bands").alias("band")), "bands")
+    signed = _sign(docs, similarity, recall).groupBy("digest").agg(*[F.first(c).alias(c) for c in ("grams", "bytes", "bands")])
+    signed = kept(signed, "signatures")
+    banded = signed.select("digest", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("digest").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
     met = banded.join(heads, "band").select(F.col("digest").alias("a"), F.col("head").alias("b"))
-    groups = kept(_with_roots(components(met)), "groups")
+    groups = kept(_with_roots(components(met)).join(signed.drop("bands"), "digest"), "groups")
 
-    blocks = groups.join(groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks")), "root")
-    block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
     # One document per text carries it to the comparison.
     once = docs.join(texts.select("digest", "first_id"), "digest").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("digest", "text")
-    members = once.join(blocks.select("root", "blocks", F.col("digest"), block.alias("block")), "digest").dropDuplicates(["digest"])
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    units = members.select("digest", "text", "root", "block", "blocks", partner.alias("partner"))
-    units = units.select("digest", "text", "block", "root", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    once = once.join(groups.select("digest"), "digest").dropDuplicates(["digest"])
+    units = once.join(_units(groups, similarity, BLOCK_TEXTS, BLOCK_BYTES), "digest")
     found = units.groupBy("root", "low", "high").applyInArrow(lambda t: _links_in_unit(t, similarity), "digest binary, links bigint, root binary")
     found = kept(found, "found")
 

@@ -59,7 +59,8 @@ def test_near_copies_equal_brute_force_across_blocks(spark, odd_rows, monkeypatc
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 4)
     base = prose(11, 120).split()
     edited = [(100 + i, " ".join(base[:i] + ["zz"] + base[i + 1 :])) for i in range(0, 120, 9)]
-    rows = [(i, t) for i, t, *_ in odd_rows] + edited + [(300, " ".join(base[:60]) + " " + prose(12, 60))]
+    grown = [(200 + i, " ".join(base[:i])) for i in range(20, 120, 4)]  # similar to the next ones only
+    rows = [(i, t) for i, t, *_ in odd_rows] + edited + grown + [(300, " ".join(base[:60]) + " " + prose(12, 60))]
     got = near_copies.link_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     texts = sorted({(t or "").lower() for _, t in rows})
     sets = {t: shingles(t) for t in texts}

@@ -1,19 +1,21 @@
 """Language identification by prediction by partial matching (PPM).
 
-Every language has a context tree over text symbols: how often each symbol
-followed each context of up to three symbols. The frozen tree gives a symbol's
-probability after its longest known context and escapes to shorter ones for
-symbols not seen there. The language whose tree codes a text in the fewest bits
-is the prediction.
-
-Symbols are the bytes of the lower-cased UTF-8 text, folded to 64: each letter
-a-z, space, digits, other ASCII, four kinds of lead byte and the low five bits
-of continuation bytes.
+Every language has a context tree over the bytes of its lower-cased texts: how
+often each byte followed each context of up to four bytes. The frozen tree gives
+a byte's probability after its longest known context, and escapes to shorter
+ones for bytes not seen there. The language whose tree codes a text in the
+fewest bits is the prediction.
+
+All labelled text is counted. A tree keeps the strings that make up at least a
+certain share of its language, so the trees of all languages together have a
+bounded size, whatever the corpus, and a rare language has as large a tree as a
+common one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +28,14 @@ from shipflow.llm.tables import kept, text_or_empty
 from shipflow.runs import ship_code
 
 UNDETERMINED = "und"
-_SIZE = 64
-#: Bits per byte that symbols take without any knowledge of a language.
-PLAIN_BITS = 6.0
-_SLICE_BYTES = 1 << 20  # text worked on at once; the trees need some bytes per language for each
-_PAD = "   "  # a text's first symbols follow three spaces
-
-
-def _symbol_table() -> np.ndarray:
-    table = np.full(256, 28, np.uint8)
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    table[ord("0") : ord("9") + 1] = 27
-    table[0x80:0xC0] = 32 + (np.arange(0x80, 0xC0) & 31)
-    table[0xC0:0xC4], table[0xC4:0xE0], table[0xE0:] = 29, 30, 31
-    return table
-
-
-SYMBOLS = _symbol_table()
+#: Length of the longest strings: a context and the byte after it.
+STRING_BYTES = 5
+#: Strings of each length that the trees of all languages keep together, at most.
+MAX_STRINGS = 1_000_000
+#: Bits per byte without any knowledge of a language.
+PLAIN_BITS = 8.0
+_SLICE_BYTES = 1 << 20  # text worked on at once
+_PAD = " " * (STRING_BYTES - 1)  # a text's first bytes follow spaces
 
 
 def padded_text() -> Column:
@@ -51,103 +43,133 @@ def padded_text() -> Column:
     return F.concat(F.lit(_PAD), F.lower(text_or_empty()))
 
 
-def _strings(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """At each byte from the fourth on, the code of its context and symbol; and which bytes belong to texts."""
-    symbols = SYMBOLS[data].astype(np.int32)
-    codes = np.zeros(len(symbols), np.int32)
-    codes[3:] = (symbols[:-3] << 18) | (symbols[1:-2] << 12) | (symbols[2:-1] << 6) | symbols[3:]
-    own = np.ones(len(symbols), bool)
+def _strings(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each byte of the padded texts but the padding, the number that it and the bytes before it spell."""
+    codes = np.zeros(len(data), np.int64)
+    for back in range(STRING_BYTES):
+        codes[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
+    own = np.ones(len(data), bool)
     for i in range(len(_PAD)):
         own[at[:-1] + i] = False
-    return codes, own
+    return codes[own]
 
 
 def count_strings(docs: DataFrame) -> DataFrame:
-    """How often each four-symbol string occurs in each language: lang, code, n.
+    """How often each string of the full length occurs in each language: lang, code, n.
 
-    ``docs`` has text and lang; rows with a null lang are ignored. A task counts
-    one language of a batch at a time, so its memory does not grow with the
-    number of languages, and Spark adds up each task's counts before the shuffle.
+    ``docs`` has text and lang; rows with a null lang are ignored. Spark adds up
+    each task's counts before the shuffle.
     """
     ship_code(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SIZE**4, np.int32)
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs):
-                texts = batch.column("text").filter(pa.array(langs == lang))
-                for _, data, at in slices(texts, _SLICE_BYTES):
-                    codes, own = _strings(data, at)
-                    np.add.at(counts, codes[own], 1)
-                seen = np.flatnonzero(counts)
-                for a in range(0, len(seen), 100_000):
-                    part = seen[a : a + 100_000]
-                    yield pa.record_batch([pa.array([lang] * len(part), pa.string()), pa.array(part, pa.int32()), pa.array(counts[part], pa.int64())], ["lang", "code", "n"])
-                counts[seen] = 0
+                for _, data, at in slices(batch.column("text").filter(pa.array(langs == lang)), 4 * _SLICE_BYTES):
+                    codes, n = np.unique(_strings(data, at), return_counts=True)
+                    for a in range(0, len(codes), 100_000):
+                        part = slice(a, a + 100_000)
+                        yield pa.record_batch([pa.array([lang] * len(codes[part]), pa.string()), pa.array(codes[part]), pa.array(n[part], pa.int64())], ["lang", "code", "n"])
 
     known = docs.where("lang is not null").select("lang", padded_text().alias("text"))
-    return known.mapInArrow(run, "lang string, code int, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    return known.mapInArrow(run, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+
+
+def frequent_strings(counts: DataFrame, max_strings: int = MAX_STRINGS) -> DataFrame:
+    """The strings of every length that are frequent in their language: lang, size, code, n.
+
+    A string stays if it makes up at least the share (languages / ``max_strings``)
+    of its language's strings. At most ``max_strings`` of one length can.
+    """
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    totals = totals.withColumn("langs", F.lit(totals.count()))
+    sizes = F.explode(F.array(*[F.struct(F.lit(k).alias("size"), F.col("code").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("code")) for k in range(1, STRING_BYTES + 1)]))
+    every = counts.select("lang", sizes.alias("s"), "n").groupBy("lang", "s.size", "s.code").agg(F.sum("n").alias("n"))
+    return every.join(totals, "lang").where(F.col("n") * max_strings >= F.col("total") * F.col("langs")).select("lang", "size", "code", "n")
+
+
+class Level(NamedTuple):
+    """A tree's strings of one length with the bits of their last byte, and their contexts with the bits of an escape."""
+
+    codes: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each wanted value's place among the sorted known ones, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return place, known[place] == wanted
+
+
+def code_bits(tree: list[Level], codes: np.ndarray) -> np.ndarray:
+    """Bits that the tree needs for the last byte of each string, after the bytes before it."""
+    bits, left = np.zeros(len(codes)), np.arange(len(codes))
+    for size in range(len(tree), 0, -1):
+        level, wanted = tree[size - 1], codes[left] & ((1 << 8 * size) - 1)
+        place, known = _find(level.codes, wanted)
+        bits[left[known]] += level.bits[place[known]]
+        left, wanted = left[~known], wanted[~known]
+        place, known = _find(level.contexts, wanted >> 8)
+        bits[left[known]] += level.escapes[place[known]]
+    bits[left] += PLAIN_BITS
+    return bits
+
+
+def build_tree(size: np.ndarray, code: np.ndarray, n: np.ndarray) -> list[Level]:
+    """One language's tree from its strings: their lengths, codes and counts.
+
+    A context seen ``total`` times with ``distinct`` different bytes gives a byte
+    its count out of total + distinct, and the rest to the escape. The escape
+    shares it out among the bytes not seen there, as the shorter context would.
+    """
+    tree: list[Level] = []
+    for k in range(1, STRING_BYTES + 1):
+        own = np.flatnonzero(size == k)
+        own = own[np.argsort(code[own])]
+        codes, counts = code[own], n[own].astype(float)
+        contexts, of = np.unique(codes >> 8, return_inverse=True)
+        total, distinct = np.bincount(of, counts, len(contexts)), np.bincount(of, minlength=len(contexts))
+        unseen = 1 - np.bincount(of, np.exp2(-code_bits(tree, codes)), len(contexts))
+        escapes = np.log2(np.maximum(unseen, 1e-12)) - np.log2(distinct / (total + distinct))
+        tree.append(Level(codes, -np.log2(counts / (total + distinct)[of]).astype(np.float32), contexts, escapes.astype(np.float32)))
+    return tree
 
 
 class ContextTrees:
-    """Bits that each language's tree gives each symbol after each context."""
+    """The context tree of each language."""
 
-    def __init__(self, langs: list[str], rows: np.ndarray, bits: np.ndarray):
-        self.langs, self.rows, self.bits = langs, rows, bits
+    def __init__(self, langs: list[str], trees: list[list[Level]]):
+        self.langs, self.trees = langs, trees
 
     @classmethod
     def fit(cls, docs: DataFrame) -> ContextTrees:
-        """Learn from text and lang.
-
-        Every count is used, so a rare language has its whole tree beside large
-        ones. There are at most 64^4 strings, whatever the corpus, and a tree
-        takes at most 67 MB.
-        """
-        counts = kept(count_strings(docs), "strings").toArrow()
-        lang = counts.column("lang").combine_chunks().dictionary_encode()
-        if isinstance(lang, pa.ChunkedArray):
-            lang = lang.combine_chunks()
-        names = np.array(lang.dictionary.to_pylist(), object)
-        return cls.from_counts(names[lang.indices.to_numpy()], counts.column("code").to_numpy(), counts.column("n").to_numpy())
-
-    @classmethod
-    def from_counts(cls, lang: np.ndarray, code: np.ndarray, n: np.ndarray) -> ContextTrees:
-        langs = sorted(set(lang))
-        contexts = np.unique(code >> 6)
-        # One row of bits for each context of three symbols that occurs, then one for each of two.
-        rows = np.arange(_SIZE**3, dtype=np.int32) % _SIZE**2 + len(contexts)
-        rows[contexts] = np.arange(len(contexts))
-        bits = np.empty((len(contexts) + _SIZE**2, _SIZE, len(langs)), np.float32)
-        for k, name in enumerate(langs):
-            own, weight = code[lang == name], n[lang == name].astype(float)
-            shorter = np.full((1, _SIZE), 1 / _SIZE)
-            for order in range(3):
-                size = _SIZE ** (order + 1)
-                counts = np.bincount(own % size, weight, size).reshape(-1, _SIZE)
-                shorter = _with_escape(counts, np.tile(shorter, (len(counts) // len(shorter), 1)))
-            longest = np.zeros((len(contexts), _SIZE))
-            np.add.at(longest, (rows[own >> 6], own % _SIZE), weight)
-            bits[: len(contexts), :, k] = -np.log2(_with_escape(longest, shorter[contexts % _SIZE**2]))
-            bits[len(contexts) :, :, k] = -np.log2(shorter)
-        return cls(langs, rows, bits.reshape(len(bits) * _SIZE, len(langs)))
+        """Learn from text and lang of all rows whose lang is not null."""
+        found = frequent_strings(kept(count_strings(docs), "strings"))
+        strings = found.select(F.col("lang"), F.col("size").cast("tinyint").alias("size"), "code", "n").toArrow()
+        lang = pa.chunked_array(strings.column("lang").chunks, pa.string()).combine_chunks().dictionary_encode()
+        lang = lang.combine_chunks() if isinstance(lang, pa.ChunkedArray) else lang
+        names, of = lang.dictionary.to_pylist(), lang.indices.to_numpy()
+        size, code, n = (strings.column(c).to_numpy() for c in ("size", "code", "n"))
+        order = sorted(range(len(names)), key=names.__getitem__)
+        return cls([names[i] for i in order], [build_tree(size[of == i], code[of == i], n[of == i]) for i in order])
 
     def code_lengths(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Bits of each padded text under each language's tree."""
-        codes, own = _strings(data, at)
-        cost = self.bits[self.rows[codes >> 6] * _SIZE + (codes & (_SIZE - 1))]
-        cost[~own] = 0
-        return np.add.reduceat(cost, at[:-1], axis=0, dtype=np.float64)
-
-
-def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities in each context: its own for symbols seen there, else the escape's share of the shorter context's."""
-    total, distinct = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-    unseen = np.where(counts > 0, 0, shorter)
-    escape = distinct / np.maximum(total + distinct, 1)
-    rest = np.maximum(unseen.sum(1, keepdims=True), 1e-12)
-    own = np.where(counts > 0, counts / np.maximum(total + distinct, 1), escape * unseen / rest)
-    return np.maximum(np.where(total > 0, own, shorter), 1e-12)
+        """Bits of each padded text under each language's tree, shape (texts, languages)."""
+        codes = _strings(data, at)
+        distinct = np.sort(codes)
+        distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])] if len(codes) else codes
+        place = np.searchsorted(distinct, codes)
+        ends = at - len(_PAD) * np.arange(len(at))
+        out = np.zeros((len(at) - 1, len(self.langs)))
+        some = np.diff(ends) > 0
+        for k, tree in enumerate(self.trees if some.any() else []):
+            out[some, k] = np.add.reduceat(code_bits(tree, distinct)[place], ends[:-1][some])
+        return out
 
 
 def has_letters() -> Column:
@@ -161,14 +183,16 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None
     The score is the probability of the predicted language if all were equally
     likely beforehand. A text that is null or has no letter is ``und`` with
     score 0, and so is every text if the trees know no language, and a text that
-    even the best tree codes in more than ``most_bits`` per byte.
+    even the best tree codes in more than ``most_bits`` per byte. Of languages
+    that code a text equally well, the first in alphabetical order is taken.
+    Repeated rows get the same answer each; texts of any length are read whole.
     """
     ship_code(docs.sparkSession)
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("lang_pred", "score")]
     rest = docs.select(*keep)
     if not trees.langs:
         return rest.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast((trees.langs, trees.rows, trees.bits))
+    shared = docs.sparkSession.sparkContext.broadcast((trees.langs, trees.trees))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ContextTrees(*shared.value)

@@ -46,11 +46,53 @@ def test_a_rare_language_keeps_its_tree_beside_a_large_one(spark):
     assert trees.langs == ["large", "rare"] and language_id.identify(new, trees).first().lang_pred == "rare"
 
 
-def test_a_tree_gives_probabilities_that_add_up_to_one():
-    rng = np.random.default_rng(1)
-    code = np.unique(rng.integers(0, 64**4, 500))
-    trees = language_id.ContextTrees.from_counts(np.array(["aa"] * len(code), object), code, rng.integers(1, 9, len(code)))
-    assert np.allclose(np.exp2(-trees.bits.reshape(-1, 64)).sum(1), 1, atol=1e-4)
+def plain_bits(counts: dict[bytes, int], context: bytes, byte: int) -> float:
+    """Bits of a byte after a context by partial matching, one context at a time."""
+
+    def chance(context: bytes | None, byte: int) -> float:
+        if context is None:
+            return 1 / 256
+        shorter = context[1:] if context else None
+        seen = {b: counts[context + bytes([b])] for b in range(256) if context + bytes([b]) in counts}
+        if not seen:
+            return chance(shorter, byte)
+        total = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return seen[byte] / total
+        return len(seen) / total * chance(shorter, byte) / (1 - sum(chance(shorter, b) for b in seen))
+
+    return -math.log2(chance(context, byte))
+
+
+def test_code_lengths_are_those_of_plain_partial_matching(spark):
+    learned = ["der die das ñu", "das der du", "漢字 du", ""]
+    trees = language_id.ContextTrees.fit(spark.createDataFrame([(t, "aa") for t in learned] + [("xyz", "bb"), ("zzz", None)], "text string, lang string"))
+    counts: dict[bytes, int] = {}
+    for text in learned:
+        data = b"    " + text.encode()
+        for end in range(5, len(data) + 1):
+            for size in range(1, 6):
+                counts[data[end - size : end]] = counts.get(data[end - size : end], 0) + 1
+    texts = ["das die", "", "ñandú 漢", "der du das"]
+    padded = [b"    " + t.encode() for t in texts]
+    at = np.cumsum([0, *map(len, padded)])
+    got = trees.code_lengths(np.frombuffer(b"".join(padded), np.uint8), at)[:, trees.langs.index("aa")]
+    assert got == pytest.approx([sum(plain_bits(counts, d[i - 4 : i], d[i]) for i in range(4, len(d))) for d in padded], rel=1e-5)
+
+
+def test_a_tree_gives_probabilities_that_add_up_to_one(spark):
+    trees = language_id.ContextTrees.fit(spark.createDataFrame([(prose(i, 50), "aa") for i in range(9)], "text string, lang string"))
+    for context in (b"    ", b"ab c", b"zzzz", "é".encode() * 2):
+        codes = (int.from_bytes(context, "big") << 8) + np.arange(256)
+        assert np.exp2(-language_id.code_bits(trees.trees[0], codes)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_trees_stay_bounded_and_every_language_has_a_share(spark):
+    rows = [(prose(i, 300), "aa") for i in range(20)] + [("mno mno mno", "bb")]
+    counts = language_id.count_strings(spark.createDataFrame(rows, "text string, lang string"))
+    kept = language_id.frequent_strings(counts, 500).groupBy("lang", "size").count().collect()
+    assert {(r.lang, r["size"]) for r in kept} >= {(lang, k) for lang in ("aa", "bb") for k in range(1, 4)}
+    assert all(r["count"] <= 250 for r in kept)
 
 
 def test_every_coded_bit_has_two_probabilities_that_add_up_to_one():

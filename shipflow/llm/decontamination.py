@@ -35,6 +35,7 @@ EXACT_WORDS = 7  # items of fewer words must agree in all of them
 EVIDENCE_WORDS = 8  # equal words that it takes to drop a document
 #: Characters of scripts without spaces, and the punctuation used with them.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]"
+_SLICE_BYTES = 1 << 20  # text worked on at once; the seeds of its words take some 100 times as much
 _MARGIN = 32  # words kept on each side of a hit
 _FILTER_BITS = 24
 
@@ -122,7 +123,7 @@ def _stretches(docs: DataFrame, bits: np.ndarray, sizes: list[int]) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value.view(np.uint8), bitorder="little").view(bool)
         for batch in batches:
-            for row, data, at in slices(batch.column("text")):
+            for row, data, at in slices(batch.column("text"), _SLICE_BYTES):
                 found = words(data, at)
                 seeds, places, _ = _seeds(found.hashes, found.rows, sizes)
                 hit = np.flatnonzero(known[seeds >> np.uint64(64 - _FILTER_BITS)])
@@ -142,6 +143,7 @@ def _stretches(docs: DataFrame, bits: np.ndarray, sizes: list[int]) -> DataFrame
                 yield pa.record_batch(
                     [batch.column("doc_id").take(rows), batch.column("digest").take(rows), _lists(near.view(np.int64), size), _lists(seeds.view(np.int64), cuts), _lists(own.astype(np.int32), cuts)], names
                 )
+            pa.default_memory_pool().release_unused()  # workers live on, and later steps need the memory
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_digest().alias("digest"), separate_words().alias("text"))
     return rows.mapInArrow(run, "doc_id bigint, digest binary, words array<bigint>, seeds array<bigint>, places array<int>")

@@ -66,11 +66,12 @@ def count_strings(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs):
-                for _, data, at in slices(batch.column("text").filter(pa.array(langs == lang)), 4 * _SLICE_BYTES):
+                for _, data, at in slices(batch.column("text").filter(pa.array(langs == lang)), _SLICE_BYTES):
                     codes, n = np.unique(_strings(data, at), return_counts=True)
                     for a in range(0, len(codes), 100_000):
                         part = slice(a, a + 100_000)
                         yield pa.record_batch([pa.array([lang] * len(codes[part]), pa.string()), pa.array(codes[part]), pa.array(n[part], pa.int64())], ["lang", "code", "n"])
+            pa.default_memory_pool().release_unused()  # workers live on, and later steps need the memory
 
     known = docs.where("lang is not null").select("lang", padded_text().alias("text"))
     return known.mapInArrow(run, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
@@ -206,6 +207,7 @@ def identify(docs: DataFrame, trees: ContextTrees, keep: list[str] | None = None
                 best = np.where(letters, names[lengths.argmin(1)], UNDETERMINED)
                 score = 1 / np.exp2(np.maximum(lengths.min(1, keepdims=True) - lengths, -1000)).sum(1)
                 yield pa.record_batch([*part.columns[: len(keep)], pa.array(best, pa.string()), pa.array(np.where(letters, score, 0.0))], [*keep, "lang_pred", "score"])
+            pa.default_memory_pool().release_unused()
 
     schema = T.StructType([*rest.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return docs.select(*keep, padded_text().alias("_padded"), has_letters().alias("_letters")).mapInArrow(run, schema)

@@ -103,6 +103,17 @@ def test_every_coded_bit_has_two_probabilities_that_add_up_to_one():
     assert np.exp2(-two[0]).sum() + np.exp2(-two[1]).sum() <= 1.001
 
 
+def test_mixing_weights_are_learned_from_every_word(spark):
+    words = spark.createDataFrame([(prose(i, 1).encode() + str(i).encode(), i % 5) for i in range(500)], "word binary, n bigint")
+    mixer = context_mixing.fit(words, 100)
+    known = words.where("n > 0").selectExpr("word", "pmod(xxhash64(word), 4) as learner").collect()
+    learned = [context_mixing._learn(mixer.counts, sorted(bytes(r.word) for r in known if r.learner == k)) for k in range(4)]
+    seen = sum(gate for _, gate, _ in learned)
+    assert seen.sum() == 8 * sum(len(r.word) + 1 for r in known)
+    average = sum(weights * gate[:, None] for weights, gate, _ in learned)[seen > 0] / seen[seen > 0, None]
+    assert mixer.weights[seen > 0] == pytest.approx(average)
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_unseen_texts(spark, odd, none):
     rows = [(i, " ".join(prose(int(j), 1, lang) for j in np.random.default_rng(i).integers(0, 60, 50)), lang, i % 10 != 0) for i in range(200) for lang in (["aa", "bb"][i % 2],)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, learn boolean")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shipflow.plans import prepare
 from shipflow.plans.rerun import rerun_prepare
 from shipflow.sinks.files import read_present, read_sorted_orders, write_replacing_dates
-from shipflow.sinks.workbooks import read_workbooks, write_workbooks
+from shipflow.sinks.workbooks import decode_files, read_workbooks, write_workbooks
 from shipflow.sources.tables import Tables
 from shipflow.xlsx import decode_workbook, encode_workbook
 
@@ -311,3 +311,15 @@ def test_long_workbooks_go_on_in_further_sheets(monkeypatch):
     monkeypatch.setattr(xlsx, "MAX_SHEET_ROWS", 4)
     rows = [[str(i)] for i in range(10)]
     assert decode_workbook(encode_workbook(["n"], rows)) == [["n"], *rows]
+
+
+def test_cells_lie_under_the_first_of_equal_headers_in_rows_of_any_length(spark):
+    """Rows may be shorter or longer than the header, and longer than one batch of rows read at once."""
+    book = encode_workbook(["a", "b", "a", ""], [["1"], ["2", None, "x", "y", "z"], []] + [["3", "4", "5", "6"]] * 12_000)
+    files = spark.createDataFrame([("f/one.xlsx", bytearray(book)), ("f/none.xlsx", bytearray(encode_workbook([], [])))], "path string, content binary")
+    rows = {(r.file_name, r.row_no): r for r in decode_files(files).collect()}
+    assert len(rows) == 12_005 and rows["none.xlsx", 0].header == [] and rows["one.xlsx", 0].cells is None
+    assert rows["one.xlsx", 1].cells == {"a": "1", "b": None, "": None}
+    assert rows["one.xlsx", 2].cells == {"a": "2", "b": None, "": "y"}
+    assert rows["one.xlsx", 3].cells == {"a": None, "b": None, "": None}
+    assert rows["one.xlsx", 12_003].cells == {"a": "3", "b": "4", "": "6"} and rows["one.xlsx", 12_003].header == ["a", "b", "a", ""]

@@ -74,3 +74,15 @@ def test_top_k_within_matches_brute_force(spark):
         groups.setdefault((r[1], r[2]), []).append(r[0])
     want = {rid: i for ids in groups.values() for i, rid in enumerate(sorted(ids)[:5], start=1)}
     assert got == want
+
+
+def test_numbering_does_not_shuffle_the_placed_rows_again(spark):
+    """The limit for broadcasts lies above the size of the group counts and below that of the rows."""
+    df = spark.range(60_000).select(F.col("id").alias("row_id"), (F.col("id") % 5).alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        plan = sequence_within(df, ["g"], ["row_id"], "seq")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

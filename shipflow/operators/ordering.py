@@ -4,7 +4,7 @@ SKU and order time, nulls last, ties by row_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
@@ -31,6 +31,12 @@ def pick_sequence(routed: DataFrame, profile: P.Profile = P.MULTI) -> DataFrame:
     return out.drop("_lane_order")
 
 
+def picking_order(profile: P.Profile = P.MULTI) -> list[Column]:
+    """Sort keys that bring a merchant's day into the order of ``pick_seq``, where no number is needed."""
+    nullable = [F.col(k) for k in PICKING_KEYS]
+    return [lane_rank(profile), *[key for k in nullable for key in (k.isNull(), k)]]
+
+
 def preview(accepted: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` lines with the smallest row_id of each merchant's day, numbered ``position``."""
     return top_k_within(

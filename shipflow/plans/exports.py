@@ -11,7 +11,9 @@ A '/' in a name is written as %2F.  Every run replaces all files of its dates
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow import profiles as P
@@ -46,13 +48,15 @@ def _per_merchant(suffix: str):
     return file_part(F.concat(day, F.lit("_"), F.coalesce("merchant", F.lit("")), F.lit(suffix)))
 
 
-def publish_sorted_orders(lines: DataFrame, dates: DataFrame, root: str) -> None:
-    """The clerk's sorted orders per date and merchant, from lines numbered by ``pick_seq``."""
+def publish_sorted_orders(lines: DataFrame, dates: DataFrame, root: str, order: Sequence[Column]) -> None:
+    """The clerk's sorted orders per date and merchant, from routed lines and their ``picking_order``."""
+    keys = {f"_key{i}": key for i, key in enumerate(order)}
+    lines = lines.withColumns(keys)
     # An empty text is an empty cell, and no label has been bought yet.
     lines = lines.withColumn("tracking_number", F.lit(None).cast("string"))
-    texts = [c for c, t in lines.dtypes if t == "string" and c != "merchant"]
+    texts = [c for c, t in lines.dtypes if t == "string" and c != "merchant" and c not in keys]
     lines = lines.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
-    publish_workbooks(lines.withColumn("_name", _per_merchant("_订单排序.xlsx")), dates, root, "_name", SORTED_HEADERS, ["pick_seq"])
+    publish_workbooks(lines.withColumn("_name", _per_merchant("_订单排序.xlsx")), dates, root, "_name", SORTED_HEADERS, list(keys))
 
 
 def read_sorted_workbooks(spark: SparkSession, root: str) -> DataFrame:

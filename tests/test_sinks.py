@@ -323,3 +323,19 @@ def test_cells_lie_under_the_first_of_equal_headers_in_rows_of_any_length(spark)
     assert rows["one.xlsx", 2].cells == {"a": "2", "b": None, "": "y"}
     assert rows["one.xlsx", 3].cells == {"a": None, "b": None, "": None}
     assert rows["one.xlsx", 12_003].cells == {"a": "3", "b": "4", "": "6"} and rows["one.xlsx", 12_003].header == ["a", "b", "a", ""]
+
+
+def test_sorted_workbooks_need_no_numbers_to_be_in_pick_order(spark, scratch):
+    """Quantities and times are null and SKUs empty on some lines; routed lines are published as they are."""
+    from shipflow.operators import ordering
+    from shipflow.plans import exports
+
+    when = dt.datetime(2026, 3, 2, 8)
+    rows = [(i, dt.date(2026, 3, 2), "A", ("default", "postal", "signature")[i % 3], (None, 2, 1)[i // 3 % 3], ("", None, "b")[i // 9 % 3], None if i % 2 else when, str(i)) for i in range(54)]
+    lines = spark.createDataFrame(rows, "row_id long, batch_date date, merchant string, lane string, quantity int, sku string, order_time timestamp_ntz, order_id string")
+    others = [c for c, _ in exports.SORTED_HEADERS if c not in (*lines.columns, "tracking_number")]
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in others})
+    profile = prepare.SignaturePrepare.profile
+    exports.publish_sorted_orders(lines, lines, scratch, ordering.picking_order(profile))
+    got = {int(r.order_id): r.pick_seq for r in exports.read_sorted_workbooks(spark, scratch).collect()}
+    assert got == {r.row_id: r.pick_seq for r in ordering.pick_sequence(lines, profile).collect()}

@@ -25,6 +25,7 @@ from shipflow.functions.text import (
 )
 from shipflow.functions.memo import cached_column
 from shipflow.operators.common import join_on_keys
+from shipflow.runs import kept
 
 ORDER_KEY = ("batch_date", "order_id")
 RECIPIENT_KEY = ("batch_date", "store", "recipient", "address1", "zip")
@@ -94,6 +95,42 @@ def duplicate_recipients(accepted: DataFrame, per_merchant: bool = False) -> Dat
     return with_copies(once, _keys(RECIPIENT_KEY, per_merchant))
 
 
+def repeats_in_kept(lines: DataFrame, per_merchant: bool = False) -> dict[str, DataFrame]:
+    """The rows of both duplicate checks for a kept table whose rows are numbered by ``_line``.
+
+    Only keys are shuffled to find the repeats.  One bit per line then tells which
+    lines they are, a table small enough to be broadcast for many millions of
+    lines, so that of the whole lines only the repeated ones are shuffled.
+    """
+    ids, id_marks = _kept_copies(lines, _keys(ORDER_KEY, per_merchant))
+    once = _with_mark(lines, id_marks).filter(~F.col("_marked"))
+    recipients, recipient_marks = _kept_copies(once, _keys(RECIPIENT_KEY, per_merchant))
+    found = {"duplicate_order_ids": (ids, id_marks), "duplicate_recipients": (recipients, recipient_marks)}
+    return {
+        name: _with_mark(lines, marks).filter("_marked").drop("_marked").join(copies, "_line").drop("_line")
+        for name, (copies, marks) in found.items()
+    }
+
+
+def _kept_copies(lines: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``copies`` by ``_line`` of the lines whose key repeats, and a bit for each of them in bitmaps by ``_bucket``."""
+    narrow = lines.select(F.col("_line").alias("row_id"), *keys)
+    copies = kept(with_copies(narrow, keys).select(F.col("row_id").alias("_line"), "copies"), "copies")
+    marks = copies.groupBy(F.bitmap_bucket_number("_line").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_line")).alias("_bits")
+    )
+    return copies, kept(marks, "marks")
+
+
+def _with_mark(lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add ``_marked``: is the bit of the row's ``_line`` set?"""
+    place = F.bitmap_bit_position("_line").cast("int")
+    byte = F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))
+    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place % 8)
+    joined = lines.withColumn("_bucket", F.bitmap_bucket_number("_line")).join(marks, "_bucket", "left")
+    return joined.withColumn("_marked", F.coalesce(bit == 1, F.lit(False))).drop("_bucket", "_bits")
+
+
 def run_findings(accepted: DataFrame) -> DataFrame:
     """What one merchant's day reports before labels are bought: one row per line and finding.
 
@@ -182,11 +219,17 @@ def audit_addresses(accepted: DataFrame) -> DataFrame:
     )
 
 
-def validation_summary(sheets: DataFrame, accepted: DataFrame) -> DataFrame:
+def validation_summary(sheets: DataFrame, accepted: DataFrame, repeats: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per batch date of the sheets: line count and the flags read before buying labels.
 
-    Each flag is an aggregate per date, so only small tables are joined.
+    Each flag is an aggregate per date, so only small tables are joined.  With
+    ``repeats``, the rows of both duplicate checks, these are not searched again.
     """
+    if repeats is None:
+        repeats = {
+            "duplicate_order_ids": repeated_keys(accepted, ORDER_KEY),
+            "duplicate_recipients": repeated_keys(drop_repeated_order_ids(accepted), RECIPIENT_KEY),
+        }
     dates = sheets.select("batch_date").distinct()
     per_date = accepted.groupBy("batch_date").agg(
         F.count("*").alias("orders"),
@@ -195,11 +238,11 @@ def validation_summary(sheets: DataFrame, accepted: DataFrame) -> DataFrame:
                        F.lit(False))
         ).alias("has_address_without_space"),
     )
-    dup_ids = repeated_keys(accepted, ORDER_KEY).select("batch_date").distinct().withColumn(
+    dup_ids = repeats["duplicate_order_ids"].select("batch_date").distinct().withColumn(
         "has_duplicate_ids", F.lit(True)
     )
     dup_rcpt = (
-        repeated_keys(drop_repeated_order_ids(accepted), RECIPIENT_KEY)
+        repeats["duplicate_recipients"]
         .select("batch_date").distinct().withColumn("has_duplicate_recipients", F.lit(True))
     )
     out = (

@@ -259,3 +259,18 @@ def test_late_sheets_and_the_first_broker_column(spark):
     got = {r.sheet_id: (r.hours_late, r.lines, r.adds_broker_column)
            for r in sheet_checks.late_order_sheets(sh, df).collect()}
     assert got == {2: (0.0, 1, False), 3: (30.0, 1, True), 4: (48.0, 0, False)}
+
+
+def test_repeats_in_kept_lines_are_those_of_the_duplicate_checks(spark):
+    """Row IDs come twice, and the lines fill many bitmaps; the whole lines are not shuffled to find their repeats."""
+    rows = [{"order_id": f"U{i}", "recipient": f"R{i}", "merchant": "A"} for i in range(40)]
+    rows += [{"order_id": o, "merchant": m} for o in (None, "A", "B") for m in ("A", "C", None)]
+    df = lines(spark, rows)
+    df = df.unionByName(df.where("order_id = 'U3'"))
+    kept = df.withColumn("_line", F.monotonically_increasing_id() * 9000)
+    for per_merchant in (False, True):
+        found = quality.repeats_in_kept(kept, per_merchant)
+        for name, want in {"duplicate_order_ids": quality.duplicate_order_ids(df, per_merchant), "duplicate_recipients": quality.duplicate_recipients(df, per_merchant)}.items():
+            assert found[name].columns == want.columns
+            assert sorted(map(str, found[name].collect())) == sorted(map(str, want.collect()))
+        assert len(quality.duplicate_order_ids(df, per_merchant).collect()) == (2 if per_merchant else 11)

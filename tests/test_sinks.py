@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+import io
 import os
 from decimal import Decimal
+import zipfile
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -339,3 +343,23 @@ def test_sorted_workbooks_need_no_numbers_to_be_in_pick_order(spark, scratch):
     exports.publish_sorted_orders(lines, lines, scratch, ordering.picking_order(profile))
     got = {int(r.order_id): r.pick_seq for r in exports.read_sorted_workbooks(spark, scratch).collect()}
     assert got == {r.row_id: r.pick_seq for r in ordering.pick_sequence(lines, profile).collect()}
+
+
+def test_rows_written_by_column_equal_rows_written_one_by_one(spark, scratch, monkeypatch):
+    """Texts to escape, numbers, times and nulls; one file goes on over several batches and sheets."""
+    from shipflow import xlsx
+
+    monkeypatch.setattr(xlsx, "MAX_SHEET_ROWS", 9)
+    rows = [["a & b", 3, None, True, Decimal("1.250"), dt.datetime(2026, 3, 2, 8, 5, 7)], ["_x0041_ \x01", -1, "", None, None, None], [None] * 6] * 5
+    columns = [pa.array(values) for values in zip(*rows)]
+    out = io.BytesIO()
+    writer = xlsx.WorkbookWriter(out, list("abcdef"))
+    for start, end in ((0, 3), (3, 8), (8, 15)):
+        lines = xlsx.RowLines(columns, np.arange(15) - start + writer.next_row)
+        if not writer.add_lines(lines.between(start, end), end - start):
+            writer.add(rows[start:end])
+    writer.close()
+    one_by_one = zipfile.ZipFile(io.BytesIO(encode_workbook(list("abcdef"), rows)))
+    by_column = zipfile.ZipFile(out)
+    assert {n: by_column.read(n) for n in by_column.namelist()} == {n: one_by_one.read(n) for n in one_by_one.namelist()}
+    assert "xl/worksheets/sheet2.xml" in by_column.namelist()

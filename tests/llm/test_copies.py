@@ -7,7 +7,9 @@ import hashlib
 import itertools
 import re
 
-from shipflow.llm import components, decontamination, exact_copies, near_copies, repeated_passages
+from pyspark.sql import functions as F
+
+from shipflow.llm import components, decontamination, exact_copies, near_copies, repeated_passages, tables
 
 from llm.conftest import SCHEMA, prose
 
@@ -82,6 +84,26 @@ def test_near_copies_equal_brute_force_across_blocks(spark, odd_rows, monkeypatc
     assert max(n for *_, n in want) > 4
 
 
+def test_rows_are_thinned_out_by_key_without_a_shuffle(spark):
+    rows = spark.range(40_000).select(F.expr("nullif(id, 7)").alias("doc_id"), F.expr("unhex(md5(string(id)))").alias("digest"), F.repeat(F.lit("x"), 50).alias("text"))
+    wanted = rows.where("doc_id is null or doc_id % 40 = 0").select("digest", "doc_id")
+    left = tables.likely_in(rows, wanted, "digest", "doc_id")
+    assert left.columns == rows.columns
+    assert wanted.exceptAll(left.select("digest", "doc_id")).count() == 0
+    assert left.count() < 1_100
+    assert tables.likely_in(rows, wanted.limit(0), "digest", "doc_id").count() == 0
+
+
+def test_near_copies_shuffle_no_text_that_met_no_other(spark, monkeypatch):
+    thinned = []
+    monkeypatch.setattr(near_copies, "likely_in", lambda *a: thinned.append(tables.likely_in(*a)) or thinned[-1])
+    base = prose(24, 60)
+    rows = [(i, prose(1000 + i, 30)) for i in range(50)] + [(60, base), (61, base + " end"), (62, base)]
+    got = near_copies.link_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in got.where("n_links > 0").collect()} == {60, 61, 62}
+    assert sorted(r.doc_id for r in thinned[0].collect()) == [60, 61]
+
+
 def test_dropping_near_copies_leaves_one_of_a_group(spark, odd, none):
     base = prose(21, 100)
     docs = spark.createDataFrame([(i, f"{base} end{i}", None, None, 1, "", "", 1) for i in range(6)], SCHEMA)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from shipflow.plans import prepare
 from shipflow.plans import queries as Q
+from shipflow.sources.tables import Tables
 
 WORKBOOK_QUERIES = {"workbook_export"}
 
@@ -31,6 +34,20 @@ def test_lookups_are_broadcast(spark, root):
     assert text.count("BroadcastHashJoin") >= 3  # per-date flags, ZIP prefixes, catalog
 
 
+def test_generated_methods_of_the_prepare_job_can_be_compiled(spark, root):
+    t = Tables(spark, root)
+    job = prepare.prepare_multi(t.sheet_files, t.order_lines, t.sku_catalog, t.surcharge_zips)
+    out = io.StringIO()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(out):
+            job.weighed.explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods for good
+
+
 @pytest.mark.parametrize("name", ["label_manifest_multi", "manifest_file_index", "unit_handling_fee", "flat_handling_fee",
                                   "audit_addresses", "duplicate_recipients", "preview_orders"])
 def test_no_python_in_the_hot_path(spark, root, name):

@@ -63,6 +63,12 @@ def test_time_layouts(spark):
     assert got[3:] == [None] * 5
 
 
+def test_long_digit_runs_are_no_times(spark):
+    got = one_col(spark, ["99999999999", "2026/3/2 8:05 99999999999", " 2026/3/2 8:05 "],
+                  lambda c: X.parse_sheet_times((c, c))[1])
+    assert got == [None, None, dt.datetime(2026, 3, 2, 8, 5)]
+
+
 def test_order_key(spark):
     got = one_col(spark, ["7000123456.0", " 7000123456 ", "CR-000012.0", None, "12.00"],
                   X.order_key)
